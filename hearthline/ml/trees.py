@@ -1,0 +1,190 @@
+"""The array arithmetic that a task does for the forest: grow a tree, and route rows down it.
+
+Features are sparse and non-negative, so a split only ever *moves* rows: those whose value exceeds
+the threshold leave their node for a new one, and all others, every zero among them, stay. The work
+per level thus follows the non-zero entries of a few columns, however wide the vectors are.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+
+class Entries(NamedTuple):
+    """Non-zero entries, grouped by feature and with descending values inside each feature."""
+
+    feature: np.ndarray
+    row: np.ndarray
+    value: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Entries:
+        """The entries at some positions, or under a mask."""
+        return Entries(*(part[chosen] for part in self))
+
+
+class Block:
+    """A batch of sparse vectors, laid out for reading a few features of all rows."""
+
+    def __init__(self, vectors: pa.StructArray):
+        indices, values = vectors.flatten()
+        self.rows = len(vectors)
+        entries = Entries(
+            indices.flatten().to_numpy(),
+            np.repeat(np.arange(self.rows), indices.value_lengths()),
+            values.flatten().to_numpy().astype(np.float32),
+        )
+        if not (entries.value >= 0).all():
+            raise ValueError("forest features must be numbers that are not negative")
+        entries = entries.take(entries.value > 0)
+        self._entries = entries.take(np.lexsort((-entries.value, entries.feature)))
+        self.features = np.unique(entries.feature)
+
+    def entries(self, features: np.ndarray) -> Entries:
+        """The entries of some distinct features, which need not occur in the block."""
+        first = np.searchsorted(self._entries.feature, features, side="left")
+        sizes = np.searchsorted(self._entries.feature, features, side="right") - first
+        shift = np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+        return self._entries.take(np.arange(len(shift)) + shift)
+
+
+class Tree(NamedTuple):
+    """One decision tree for each label, as arrays over their nodes in the order they were made.
+
+    The first nodes are the labels' roots, at level 0. Each later node took the rows of ``parent``
+    whose ``feature`` exceeds ``threshold``. ``rows`` and ``positives`` count who stayed in a node.
+    """
+
+    level: np.ndarray
+    parent: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    rows: np.ndarray
+    positives: np.ndarray
+
+    def route(self, block: Block) -> np.ndarray:
+        """The node that each row ends in, with a column per label."""
+        roots, *levels = np.split(np.arange(len(self.level)), _run_starts(self.level)[1:])
+        node = _at_roots(block.rows, len(roots))
+        for made in levels:
+            split = self.parent[made], self.feature[made], self.threshold[made]
+            _move_rows(node, block.entries(np.unique(self.feature[made])), *split, made[0])
+        return node
+
+    def shares(self, depth: int) -> np.ndarray:
+        """For each node, the share of positives in its leaf of the tree cut off at ``depth``."""
+        leaf = np.arange(len(self.level))
+        while (too_deep := self.level[leaf] > depth).any():
+            leaf[too_deep] = self.parent[leaf[too_deep]]
+        return np.bincount(leaf, self.positives)[leaf] / np.bincount(leaf, self.rows)[leaf]
+
+
+def grow_tree(block: Block, targets: np.ndarray, depth: int, random: np.random.Generator) -> Tree:
+    """Grow a tree per column of ``targets`` on a bootstrap sample, by Gini impurity.
+
+    The nodes of a level share one random draw of sqrt(features) candidates. A row passes one node
+    per level, so it still meets an independent draw at each of its splits. A node that no
+    candidate improves tries again with the next level's.
+    """
+    labels = targets.shape[1]
+    weight = np.bincount(random.integers(block.rows, size=block.rows), minlength=block.rows)
+    hits = weight[:, None] * targets
+    node = _at_roots(block.rows, labels)
+    rows, positives = np.full(labels, block.rows), hits.sum(axis=0)
+    unset = np.zeros(labels, dtype=np.int64)
+    made = [(unset, unset, unset, unset.astype(np.float32))]
+    for level in range(1, depth + 1):
+        candidates = random.choice(block.features, int(len(block.features) ** 0.5), replace=False)
+        entries = block.entries(candidates)
+        entries = entries.take(weight[entries.row] > 0)
+        best = _best_splits(entries, node, weight, hits, rows, positives)
+        if best is None:
+            continue
+        parent, feature, threshold, moved_rows, moved_positives = best
+        _move_rows(node, entries, parent, feature, threshold, len(rows))
+        made.append((np.full(len(parent), level), parent, feature, threshold))
+        rows[parent] -= moved_rows
+        positives[parent] -= moved_positives
+        rows, positives = np.append(rows, moved_rows), np.append(positives, moved_positives)
+    return Tree(*map(np.concatenate, zip(*made)), rows, positives)
+
+
+def _best_splits(
+    entries: Entries,
+    node: np.ndarray,
+    weight: np.ndarray,
+    hits: np.ndarray,
+    rows: np.ndarray,
+    positives: np.ndarray,
+) -> tuple[np.ndarray, ...] | None:
+    """For each mixed node that can be improved: itself, feature, threshold and what moves out."""
+    nodes = node[entries.row].ravel()
+    cell = np.flatnonzero(((positives > 0) & (positives < rows))[nodes])
+    if not len(cell):
+        return None
+    # A stable sort by node leaves a run for each node and feature, with its values descending.
+    cell = cell[np.argsort(nodes[cell].astype(np.min_scalar_type(len(rows))), kind="stable")]
+    nodes, entry = nodes[cell], cell // node.shape[1]
+    feature, value = entries.feature[entry], entries.value[entry]
+    runs = _run_starts(nodes, feature)
+    moved_rows = _cumsum_in_runs(weight[entries.row][entry], runs)
+    moved_positives = _cumsum_in_runs(hits[entries.row].ravel()[cell], runs)
+    next_value = np.roll(value, -1)
+    next_value[runs - 1] = 0
+
+    # The drop in Gini impurity, up to a factor that is the same throughout a node.
+    node_rows = rows[nodes]
+    contrast = (moved_positives * node_rows - moved_rows * positives[nodes]).astype(float)
+    gain = contrast**2 / np.maximum(moved_rows * (node_rows - moved_rows), 1) * (value > next_value)
+
+    best = _argmax_in_runs(gain, _run_starts(nodes))
+    best = best[gain[best] > 0]
+    middle = (value[best] + next_value[best]) / 2
+    threshold = np.where(middle < value[best], middle, next_value[best])
+    return nodes[best], feature[best], threshold, moved_rows[best], moved_positives[best]
+
+
+def _move_rows(
+    node: np.ndarray,
+    entries: Entries,
+    parent: np.ndarray,
+    feature: np.ndarray,
+    threshold: np.ndarray,
+    first_child: int,
+) -> None:
+    """Apply one level's splits to ``node``. Their children are numbered from ``first_child``."""
+    split_of, feature_of = np.full((2, first_child), -1)
+    split_of[parent], feature_of[parent] = np.arange(len(parent)), feature
+    nodes = node[entries.row]
+    cell = np.flatnonzero(feature_of[nodes] == entries.feature[:, None])
+    split = split_of[nodes.ravel()[cell]]
+    entry, label = np.divmod(cell, node.shape[1])
+    moves = entries.value[entry] > threshold[split]
+    node[entries.row[entry[moves]], label[moves]] = first_child + split[moves]
+
+
+def _at_roots(rows: int, labels: int) -> np.ndarray:
+    return np.tile(np.arange(labels), (rows, 1))
+
+
+def _run_starts(*keys: np.ndarray) -> np.ndarray:
+    is_start = np.zeros(len(keys[0]), dtype=bool)
+    is_start[0] = True
+    for key in keys:
+        is_start[1:] |= key[1:] != key[:-1]
+    return np.flatnonzero(is_start)
+
+
+def _cumsum_in_runs(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Running totals that restart with each run. ``amounts`` is used up."""
+    amounts[starts[1:]] -= np.add.reduceat(amounts, starts)[:-1]
+    return np.cumsum(amounts, out=amounts)
+
+
+def _argmax_in_runs(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The position of each run's first highest score."""
+    highest = np.repeat(np.maximum.reduceat(scores, starts), np.diff(starts, append=len(scores)))
+    winners = np.flatnonzero(scores == highest)
+    return winners[np.searchsorted(winners, starts)]
