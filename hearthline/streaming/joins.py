@@ -1,0 +1,22 @@
+"""Joins for streams, whose hot keys cannot be known in advance."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthline.operators.columns import atomic_columns
+from hearthline.operators.sizing import is_small
+
+
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, salts: int) -> DataFrame:
+    """An inner join that spreads every key's rows over ``salts`` tasks.
+
+    The partners, a table or a second stream, are copied that many times, so they should be the
+    narrow side. A table that is small enough to broadcast is simply joined.
+    """
+    if is_small(partners):
+        return rows.join(partners, key)
+    scattered = rows.withColumn("_salt", F.pmod(F.hash(*atomic_columns(rows)), F.lit(salts)))
+    copied = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return scattered.join(copied, [key, "_salt"]).drop("_salt")
