@@ -118,8 +118,3 @@ def pivot_table(
     if levels is None:
         cells = materialize(cells)
     return widen(cells, index, across, cells.columns[-1], levels)
-
-
-def transpose_row(row: DataFrame, name: str, value: str) -> DataFrame:
-    """Turn a one-row table on its side: a row for each column, holding its name and value."""
-    return row.unpivot([], columns(row.columns), name, value)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.operators import profile
-from hearthline.operators.aggregate import aggregate, pivot_table, transpose_row
+from hearthline.operators.aggregate import aggregate, pivot_table
 from hearthline.operators.ranking import percent_of_total
 from hearthline.operators.rows import recode_values
 from hearthline.rentals.fields import FLAG_WORDS, MONTH, NEIGHBOURHOOD
 from hearthline.rentals.hosts import HOST_FLAG, HOST_TYPES, with_host_type
 from hearthline.rentals.market import Market, typed_listings
+from hearthline.rentals.prices import listing_counts
 from hearthline.sources.datasets import load
 from hearthline.stats.distribution import Distribution
 from hearthline.stats.ttest import two_sample_t_test
@@ -83,10 +84,9 @@ def listings_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def policy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct priced listings per policy: a one-row pivot table turned on its side."""
+    """Distinct priced listings with a row per policy, as a one-row pivot reads on its side."""
     folded = Market.load(spark, data_dir).folded_prices("cancellation_policy")
-    row = pivot_table(folded, [], ["cancellation_policy"], "listing_id", "nunique")
-    return transpose_row(row, "cancellation_policy", "listings")
+    return listing_counts(folded, ["cancellation_policy"])
 
 
 def day_states_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:

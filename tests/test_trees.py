@@ -1,0 +1,87 @@
+"""The tree arithmetic, against a search of every split on dense data."""
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from hearthline.ml.trees import Block, grow_tree
+
+
+def block_of(dense: np.ndarray) -> Block:
+    vectors = [{"indices": np.flatnonzero(row), "values": row[row != 0]} for row in dense]
+    kind = pa.struct({"indices": pa.list_(pa.int64()), "values": pa.list_(pa.float64())})
+    return Block(pa.array(vectors, kind))
+
+
+@pytest.fixture(params=range(4))
+def data(request):
+    random = np.random.default_rng(request.param)
+    dense = random.integers(1, 6, (120, 16)) * (random.random((120, 16)) < 0.3) / 4
+    targets = np.column_stack(
+        [dense[:, 0] + dense[:, 1] > 0.6, random.random(120) < 0.3, np.zeros(120, dtype=bool)]
+    )
+    return dense, targets
+
+
+def impurity(weight: np.ndarray, target: np.ndarray, moves: np.ndarray) -> float:
+    sides = [(weight[side].sum(), weight[side & target].sum()) for side in (moves, ~moves)]
+    return sum(hits * (rows - hits) / rows for rows, hits in sides if rows)
+
+
+def test_every_split_is_the_best_among_its_levels_candidates(data):
+    dense, targets = data
+    block, depth = block_of(dense), 6
+    tree = grow_tree(block, targets, depth, np.random.default_rng(9))
+
+    replay = np.random.default_rng(9)
+    weight = np.bincount(replay.integers(len(dense), size=len(dense)), minlength=len(dense))
+    members = {label: (np.ones(len(dense), dtype=bool), targets[:, label]) for label in range(3)}
+    for level in range(1, depth + 1):
+        candidates = replay.choice(block.features, 4, replace=False)
+        children = {tree.parent[child]: child for child in np.flatnonzero(tree.level == level)}
+        for node, (inside, target) in list(members.items()):
+            own = weight * inside
+            best = min(
+                impurity(own, target, dense[:, feature] > cut)
+                for feature in candidates
+                for cut in np.unique(dense[:, feature])
+            )
+            moves = np.zeros(len(dense), dtype=bool)
+            if node in children:
+                child = children[node]
+                moves = dense[:, tree.feature[child]] > tree.threshold[child]
+                members[node], members[child] = (inside & ~moves, target), (inside & moves, target)
+            assert impurity(own, target, moves) == pytest.approx(best)
+
+    routed = tree.route(block)
+    for node, (inside, target) in members.items():
+        assert ((routed == node).any(axis=1) == inside).all()
+        assert (tree.rows[node], tree.positives[node]) == (weight @ inside, weight @ (inside & target))
+
+
+def test_a_cut_tree_equals_a_shallow_one(data):
+    block, targets = block_of(data[0]), data[1]
+    deep, shallow = (grow_tree(block, targets, d, np.random.default_rng(2)) for d in (12, 3))
+    cut = deep.shares(3)[deep.route(block)]
+    np.testing.assert_array_equal(cut, shallow.shares(3)[shallow.route(block)])
+    assert not cut[:, 2].any()
+
+
+def test_neighbouring_values_can_be_split():
+    low = np.nextafter(np.float32(1), np.float32(2))
+    dense = np.array([[low], [np.nextafter(low, np.float32(2))]] * 20, dtype=float)
+    block, targets = block_of(dense), dense > low
+    tree = grow_tree(block, targets, 1, np.random.default_rng(0))
+    np.testing.assert_array_equal(tree.shares(1)[tree.route(block)], targets)
+
+
+def test_rows_without_features_get_the_base_rate():
+    block = block_of(np.zeros((10, 3)))
+    tree = grow_tree(block, np.ones((10, 1), dtype=bool), 5, np.random.default_rng(0))
+    assert (tree.shares(5)[tree.route(block)] == 1).all()
+
+
+@pytest.mark.parametrize("value", [-1.0, np.nan])
+def test_negative_and_missing_features_are_refused(value):
+    with pytest.raises(ValueError, match="not negative"):
+        block_of(np.array([[value]]))
