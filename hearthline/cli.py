@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.jobs import message_classifier, message_intake, rental_inputs, rental_studies
 from hearthline.session import build_session
+from hearthline.sources.reports import ReportFolder
 
 RENTAL_PATHS = {
     "calendar_csv": "CSV file or folder with a row per listing and day",
@@ -18,6 +21,26 @@ RENTAL_PATHS = {
 SHOWN_ROWS = 40
 
 
+def find_query(name: str) -> Callable[..., DataFrame]:
+    """The query in :mod:`hearthline.plans` that ``module.function`` names."""
+    try:
+        query = resolve_name(f"hearthline.plans.{name}")
+    except (ImportError, AttributeError, ValueError):
+        query = None
+    if not inspect.isfunction(query):
+        raise argparse.ArgumentTypeError(f"there is no query {name!r} in hearthline.plans")
+    return query
+
+
+def run_query(
+    spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, output: str
+) -> DataFrame:
+    """Run a ready-made query, audit, upsert or stream, and store what it returns as 'result'."""
+    stores_more = "output" in inspect.signature(query).parameters
+    result = query(spark, data_dir, output=output) if stores_more else query(spark, data_dir)
+    return ReportFolder(spark, output).write("result", result)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser. A subcommand's arguments have the names of its job's parameters."""
     parser = argparse.ArgumentParser(prog="hearthline", description="Run a job on Spark.")
@@ -61,6 +84,10 @@ def build_parser() -> argparse.ArgumentParser:
         table="table with delivery_id, id and message: a folder or a catalog name",
         output="folder for the scored messages",
     )
+    query = add("query", run_query)
+    query.add_argument("query", type=find_query, help="such as popularity.top_neighbourhoods")
+    query.add_argument("data_dir", help="folder with a <table>.parquet for each input")
+    query.add_argument("output", help="folder for the result tables")
     return parser
 
 

@@ -54,6 +54,11 @@ def nan_as_null(field: StructField) -> Column:
     return F.when(~F.isnan(value), value) if is_floating(field) else value
 
 
+def presence_mark(field: StructField) -> Column:
+    """True where the field has a value and null elsewhere: all that a missing profile needs."""
+    return F.when(nan_as_null(field).isNotNull(), True)
+
+
 def finite(value: Column) -> Column:
     """The value as a double, null where it is NaN or infinite."""
     number = value.cast("double")

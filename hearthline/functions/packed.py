@@ -29,13 +29,9 @@ def digits(packed: Column, labels: int) -> Column:
 
     This short text is what gets deduplicated and shuffled, not the packed text itself.
     """
-
-    def digit(item: Column) -> Column:
-        last = last_character(item)
-        return F.when(last.between("0", "9"), last).otherwise(UNKNOWN)
-
-    found = F.array_join(F.transform(F.slice(items(packed), 1, labels), digit), "")
-    return F.rpad(F.coalesce(found, F.lit("")), labels, UNKNOWN)
+    ends = F.transform(items(packed), lambda item: F.rpad(last_character(item), 1, UNKNOWN))
+    one_each = F.rpad(F.concat_ws("", ends), labels, UNKNOWN)
+    return F.regexp_replace(one_each, "[^0-9]", UNKNOWN)
 
 
 def is_complete(label_digits: Column) -> Column:
@@ -43,15 +39,12 @@ def is_complete(label_digits: Column) -> Column:
     return ~label_digits.contains(UNKNOWN)
 
 
-def _as_number(character: Column) -> Column:
-    return F.when(character != UNKNOWN, F.ascii(character) - ord("0"))
-
-
 def digit_at(label_digits: Column, position: int) -> Column:
     """The value of one label, counted from 0; null if unknown."""
-    return _as_number(F.substring(label_digits, position + 1, 1))
+    character = F.substring(label_digits, position + 1, 1)
+    return F.when(character != UNKNOWN, character.cast("int"))
 
 
-def digit_list(label_digits: Column) -> Column:
-    """The values of all labels as an array; null where unknown."""
-    return F.transform(F.split(label_digits, ""), _as_number)
+def digit_list(complete_digits: Column) -> Column:
+    """The values of all labels, none of them unknown, as an array."""
+    return F.split(complete_digits, "").cast("array<int>")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 PLAIN_NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
+FULL_DATE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 
 
 def _number_without(text: Column, symbols: str) -> Column:
@@ -32,16 +33,8 @@ def parse_percent(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real date written exactly as ``YYYY-MM-DD``."""
-    # The cast alone also takes padded, signed, shortened and timestamp-like text. These checks
-    # rule all of that out at a fraction of the cost of a regular expression.
-    well_shaped = (
-        (F.octet_length(text) == 10)
-        & (text >= "0001")
-        & (F.substring(text, 5, 1) == "-")
-        & (F.substring(text, 8, 1) == "-")
-        & F.substring(text, 10, 1).between("0", "9")
-    )
-    return F.when(well_shaped, text.try_cast("date"))
+    # The cast alone would also take padded, signed, shortened and timestamp-like text.
+    return F.when(text.rlike(FULL_DATE), text.try_cast("date"))
 
 
 def date_parts(date: Column) -> dict[str, Column]:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 TOKEN = r"[\p{L}\p{N}]+|\P{IsWhite_Space}"
 # A run of two or more letters, numbers or underscores.
 WORD = r"[\p{L}\p{N}_]{2,}"
-# What keyword extraction blanks out: everything but ASCII letters and digits.
-SYMBOL = r"[^a-zA-Z0-9]"
+# What keywords are made of: ASCII letters and digits.
+PLAIN_CHARACTERS = "a-zA-Z0-9"
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -39,12 +39,13 @@ def ngrams(items: Column, longest: int) -> Column:
     if longest == 1:
         return items
 
-    def runs(known: Column, size: int) -> Column:
-        starts = F.slice(known, 1, F.greatest(F.array_size(known) - size + 1, F.lit(0)))
-        return F.transform(starts, lambda _, at: F.array_join(F.slice(known, at + 1, size), " "))
-
     def all_runs(known: Column) -> Column:
-        return F.concat(known, *(runs(known, size) for size in range(2, longest + 1)))
+        runs = [known]
+        for size in range(2, longest + 1):
+            count = F.greatest(F.array_size(known) - size + 1, F.lit(0))
+            shorter, last = F.slice(runs[-1], 1, count), F.slice(known, size, count)
+            runs.append(F.zip_with(shorter, last, lambda a, b: F.concat(a, F.lit(" "), b)))
+        return F.concat(*runs)
 
     # Passing the items through a one-element array evaluates them once instead of once per run.
     return F.transform(F.array(items), all_runs)[0]
@@ -57,12 +58,12 @@ def ngram_size(term: Column) -> Column:
 
 def blank_symbols(text: Column) -> Column:
     """Replace everything but ASCII letters and digits by a space."""
-    return F.regexp_replace(text, SYMBOL, " ")
+    return F.regexp_replace(text, f"[^{PLAIN_CHARACTERS}]", " ")
 
 
 def plain_tokens(text: Column) -> Column:
-    """What is left between the spaces once symbols are blanked out."""
-    return F.array_remove(F.split(blank_symbols(text), " "), "")
+    """What :func:`blank_symbols` would leave between the spaces, found in one step."""
+    return _matches(text, f"[{PLAIN_CHARACTERS}]+")
 
 
 def lower_trim(token: Column) -> Column:

@@ -38,7 +38,7 @@ def store_message_table(messages: DataFrame, categories: DataFrame, target: str)
 
 
 def ingest_uploads(uploads: DataFrame, output: str | None = None) -> DataFrame:
-    """Store the good records of uploaded message files, and set the bad ones aside with a reason."""
+    """Store the good records of uploaded message files, and quarantine the rest with a reason."""
     records = materialize(parse_records(uploads, "messages", schemas.MESSAGES))
     details = ["record_no", "reason", "record"]
     is_bad = F.col("reason").isNotNull()

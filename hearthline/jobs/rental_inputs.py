@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.concurrency import map_concurrently
+from hearthline.functions.columns import column, presence_mark
 from hearthline.operators.profile import missing_profile
 from hearthline.operators.rows import stack
 from hearthline.rentals.cleaning import listing_days, prune_listings
-from hearthline.rentals.market import CALENDAR_COLUMNS, Market
+from hearthline.rentals.market import CALENDAR_COLUMNS, Market, typed_calendar, typed_listings
+from hearthline.rentals.quality import joined_missing_profile
 from hearthline.scratch import materialize
 from hearthline.sources import schemas
 from hearthline.sources.csv_files import read_csv
@@ -20,26 +22,44 @@ from hearthline.sources.reports import ReportFolder
 
 @dataclass(frozen=True)
 class RentalInputs:
-    """The raw calendar and listings, read from CSV once and held as Parquet from then on."""
+    """The calendar and listings, read from CSV and parsed once, and held as Parquet from then on.
+
+    Attributes:
+        calendar: The typed calendar.
+        calendar_as_read: The same rows with a mark in place of each date and price that the file
+            had, whether or not it parsed.
+        listings: The raw listings.
+    """
 
     calendar: DataFrame
+    calendar_as_read: DataFrame
     listings: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, calendar_csv: str, listings_csv: str) -> RentalInputs:
-        """Read both inputs, failing before any work is done if an essential column is absent."""
-        calendar = read_csv(spark, calendar_csv, schemas.CALENDAR, required=CALENDAR_COLUMNS)
+        """Read both inputs, failing before anything is written if an essential column is absent."""
+        raw = read_csv(spark, calendar_csv, schemas.CALENDAR, required=CALENDAR_COLUMNS)
         listings = read_csv(spark, listings_csv, schemas.LISTINGS, required=["id"])
-        return cls(*map_concurrently(spark, materialize, [calendar, listings]))
+        marks = {name: f"_had_{name}" for name in ("date", "price")}
+        marked = raw.withColumns({marks[name]: presence_mark(raw.schema[name]) for name in marks})
+        typed = typed_calendar(marked)
+        calendar, listings = map_concurrently(spark, materialize, [typed, listings])
+        as_read = calendar.select([column(marks.get(n, n)).alias(n) for n in raw.columns])
+        return cls(calendar.drop(*marks.values()), as_read, listings)
 
     def missing_values(self) -> DataFrame:
         """The percent missing in every column of both inputs."""
-        tables = {"calendar": self.calendar, "listings": self.listings}
+        tables = {"calendar": self.calendar_as_read, "listings": self.listings}
         return stack({name: missing_profile(df) for name, df in tables.items()}, "table_name")
 
+    def joined_missing_values(self) -> DataFrame:
+        """The percent missing in every column once the inputs are joined."""
+        return joined_missing_profile(self.calendar_as_read, self.listings)
+
     def cleaned(self, keep: Collection[str] = ()) -> Market:
         """Both inputs typed, and the listings pruned except for the columns in ``keep``."""
-        return Market.from_raw(self.calendar, prune_listings(self.calendar, self.listings, keep))
+        pruned = prune_listings(self.calendar, self.listings, keep)
+        return Market(self.calendar, materialize(typed_listings(pruned)))
 
 
 def build_listing_days(

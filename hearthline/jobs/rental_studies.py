@@ -22,7 +22,6 @@ from hearthline.rentals.fields import (
     NEIGHBOURHOOD,
 )
 from hearthline.rentals.market import Market, bookings
-from hearthline.rentals.quality import joined_missing_profile
 from hearthline.rentals.reporting import round_p_values
 from hearthline.scratch import materialize
 from hearthline.sources.reports import ReportFolder
@@ -47,8 +46,7 @@ class _Study:
 
     @cached_property
     def market(self) -> Market:
-        cleaned = self.inputs.cleaned(keep=STUDIED_COLUMNS)
-        return Market(materialize(cleaned.calendar), materialize(cleaned.listings))
+        return self.inputs.cleaned(keep=STUDIED_COLUMNS)
 
     @cached_property
     def prices(self) -> DataFrame:
@@ -62,7 +60,8 @@ class _Study:
 
     def write(self, *groups: Tables) -> dict[str, DataFrame]:
         """Write the missing-value report and the given tables, and return them as stored."""
-        tables = reduce(lambda a, b: {**a, **b}, groups, {"missing_values": self.inputs.missing_values})
+        tables = {name: build for group in groups for name, build in group.items()}
+        tables["missing_values"] = self.inputs.missing_values
         stored = map_concurrently(
             self.reports.spark, lambda name: self.reports.write(name, tables[name]()), tables
         )
@@ -194,10 +193,9 @@ def run_full_report(
 ) -> DataFrame:
     """Answer all three questions over one cleaning of the inputs, and return the main figures."""
     study = _Study(spark, calendar_csv, listings_csv, output)
-    inputs = study.inputs
     stored = study.write(
         study.host_tables(),
-        {"joined_missing_values": lambda: joined_missing_profile(inputs.calendar, inputs.listings)},
+        {"joined_missing_values": study.inputs.joined_missing_values},
         study.price_tables(),
         study.daily_price_tables(),
         _regression_tables(price_models.fit_through_origin(study.prices)),

@@ -23,7 +23,7 @@ from hearthline.operators.joins import merge
 from hearthline.operators.ordered import running_total
 from hearthline.operators.rows import count_copies, drop_missing
 from hearthline.scratch import materialize
-from hearthline.sources.datasets import load
+from hearthline.sources.datasets import load_all
 from hearthline.sources.feeds import ChangeFeed
 
 DOCUMENT_KEY = ("id", "variant")
@@ -47,7 +47,8 @@ def join_coverage(messages: DataFrame, categories: DataFrame) -> DataFrame:
 
     def counts(side: DataFrame, name: str) -> DataFrame:
         per_id = count_copies(side).groupBy("id")
-        return per_id.agg(F.sum("copies").alias(f"{name}_rows"), F.count("*").alias(f"{name}_versions"))
+        rows, versions = F.sum("copies"), F.count("*")
+        return per_id.agg(rows.alias(f"{name}_rows"), versions.alias(f"{name}_versions"))
 
     both = counts(messages, "message").join(counts(categories, "category"), "id", "full").fillna(0)
     message_rows, category_rows = F.col("message_rows"), F.col("category_rows")
@@ -114,7 +115,7 @@ class Examples:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Examples:
         """From the ``messages`` and ``categories`` tables of a data folder."""
-        return cls.from_packed(load(spark, data_dir, "messages"), load(spark, data_dir, "categories"))
+        return cls.from_packed(**load_all(spark, data_dir, "messages", "categories"))
 
     def materialized(self) -> Examples:
         """The same examples, stored for the many passes of training."""

@@ -1,64 +1,60 @@
-"""What labelled messages report, and in which words."""
+"""What labelled messages report, and in which words.
 
-from __future__ import annotations
+An id with many texts and many versions of its labels has their product in examples. So the versions
+are counted per id first, and each text is joined to those counts and not to every version.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import words
-from hearthline.messages.corpus import Examples
-from hearthline.ml.metrics import (
-    PairedLabels,
-    as_flags,
-    per_label,
-    positive_counts,
-    with_label_names,
-)
+from hearthline.messages.labels import LABEL_COUNT, usable_digits, usable_names, with_targets
+from hearthline.ml.metrics import PairedLabels, count_labels, per_label, sum_each, with_label_names
 from hearthline.operators.ranking import by_value, top_k
-from hearthline.operators.rows import drop_missing, evaluate_once
-from hearthline.operators.skew import skew_join
+from hearthline.operators.rows import drop_missing
+from hearthline.operators.skew import lookup_join
+from hearthline.scratch import materialize
 
 
-def _with_flags(examples: Examples) -> DataFrame:
-    return evaluate_once(examples.rows.withColumn("flags", as_flags(F.col("targets"))), "flags")
+def _counted_texts(messages: DataFrame, categories: DataFrame, labels: int) -> DataFrame:
+    """Each distinct labelled message with its id's ``examples`` and ``positives`` per label."""
+    per_id = count_labels(with_targets(usable_digits(categories, labels)), labels, "id")
+    texts = drop_missing(messages, ["message"]).distinct()
+    return lookup_join(texts, per_id, ["id"], probe=messages)
 
 
-def _count_labels(flagged: DataFrame, labels: int, by: Sequence[str]) -> DataFrame:
-    counts = flagged.groupBy(*by).agg(
-        F.count("*").alias("examples"), positive_counts(F.col("flags"), labels).alias("positives")
+def _add_up(counted: DataFrame, labels: int, *by: str) -> DataFrame:
+    totals = counted.groupBy(*by).agg(
+        F.sum("examples").alias("examples"), sum_each("positives", labels).alias("positives")
     )
-    return per_label(counts, "positives").select(*by, "label_no", "examples", "positives")
-
+    return per_label(totals, "positives").select(*by, "label_no", "examples", "positives")
 
-def label_totals(examples: Examples, by: Sequence[str] = ()) -> DataFrame:
-    """``examples`` and ``positives`` of each label, overall or per group."""
-    flagged = drop_missing(_with_flags(examples), by)
-    return _count_labels(flagged, len(examples.label_names), by).fillna({"positives": 0})
 
+def prevalence_by_genre(
+    messages: DataFrame, categories: DataFrame, labels: int = LABEL_COUNT
+) -> DataFrame:
+    """How often each label is set among the examples of each genre."""
+    counted = _counted_texts(drop_missing(messages, ["genre"]), categories, labels)
+    named = with_label_names(_add_up(counted, labels, "genre"), usable_names(categories, labels))
+    return named.withColumn("positive_share", F.col("positives") / F.col("examples"))
 
-def prevalence_by_genre(examples: Examples) -> DataFrame:
-    """How often each label is set in each genre."""
-    counts = with_label_names(label_totals(examples, ["genre"]), examples.label_names)
-    return counts.withColumn("positive_share", F.col("positives") / F.col("examples"))
 
-
-def telling_words(examples: Examples, count: int = 10) -> DataFrame:
+def telling_words(
+    messages: DataFrame, categories: DataFrame, count: int = 10, labels: int = LABEL_COUNT
+) -> DataFrame:
     """Per label, the words whose share of positive examples most exceeds that of negative ones."""
-    held = _with_flags(examples).select(
-        "flags", F.explode(F.array_distinct(words(F.col("message")))).alias("word")
-    )
-    negatives = F.col("examples") - F.col("positives")
-    hits = _count_labels(held, len(examples.label_names), ["word"]).select(
-        "label_no",
-        "word",
-        F.col("positives").alias("positive_hits"),
-        negatives.alias("negative_hits"),
+    counted = _counted_texts(messages, categories, labels)
+    texts = materialize(counted.select("message", "examples", "positives"))
+    held = texts.withColumn("word", F.explode(F.array_distinct(words(F.col("message")))))
+    positives, negatives = F.col("positives"), F.col("examples") - F.col("positives")
+    hits = _add_up(held, labels, "word").where(positives > 0).select(
+        "label_no", "word", positives.alias("positive_hits"), negatives.alias("negative_hits")
     )
-    totals = F.broadcast(label_totals(examples).where(negatives > 0))  # one row per label
-    gap = F.col("positive_hits") / F.col("positives") - F.col("negative_hits") / negatives
-    gaps = hits.where(F.col("positive_hits") > 0).join(totals, "label_no").withColumn("share_gap", gap)
+    one_row_per_label = F.broadcast(_add_up(texts, labels).where(negatives > 0))
+    gap = F.col("positive_hits") / positives - F.col("negative_hits") / negatives
+    gaps = hits.join(one_row_per_label, "label_no").withColumn("share_gap", gap)
     ranked = top_k(gaps, count, by_value("share_gap", descending=True), "word", per=["label_no"])
     return ranked.select("label_no", "place", "word", "positive_hits", "negative_hits", "share_gap")
 
@@ -67,7 +63,7 @@ def agreement_by_genre(paired: PairedLabels, messages: DataFrame) -> DataFrame:
     """How often predictions get every label right, under each genre that their id has."""
     genres = drop_missing(messages.select("id", "genre"), ["genre"]).distinct()
     return (
-        skew_join(genres, paired.agreement(), ["id"])
+        lookup_join(genres, paired.agreement(), ["id"], probe=messages)
         .groupBy("genre")
         .agg(
             F.sum("pairs").alias("pairs"),

@@ -90,16 +90,15 @@ def grow_tree(block: Block, targets: np.ndarray, depth: int, random: np.random.G
     """
     labels = targets.shape[1]
     weight = np.bincount(random.integers(block.rows, size=block.rows), minlength=block.rows)
-    hits = weight[:, None] * targets
     node = _at_roots(block.rows, labels)
-    rows, positives = np.full(labels, block.rows), hits.sum(axis=0)
+    rows, positives = np.full(labels, block.rows), weight @ targets
     unset = np.zeros(labels, dtype=np.int64)
     made = [(unset, unset, unset, unset.astype(np.float32))]
     for level in range(1, depth + 1):
         candidates = random.choice(block.features, int(len(block.features) ** 0.5), replace=False)
         entries = block.entries(candidates)
         entries = entries.take(weight[entries.row] > 0)
-        best = _best_splits(entries, node, weight, hits, rows, positives)
+        best = _best_splits(entries, node, weight, targets, rows, positives)
         if best is None:
             continue
         parent, feature, threshold, moved_rows, moved_positives = best
@@ -115,35 +114,53 @@ def _best_splits(
     entries: Entries,
     node: np.ndarray,
     weight: np.ndarray,
-    hits: np.ndarray,
+    targets: np.ndarray,
     rows: np.ndarray,
     positives: np.ndarray,
 ) -> tuple[np.ndarray, ...] | None:
     """For each mixed node that can be improved: itself, feature, threshold and what moves out."""
-    nodes = node[entries.row].ravel()
-    cell = np.flatnonzero(((positives > 0) & (positives < rows))[nodes])
+    nodes = node.take(entries.row, axis=0).ravel()
+    cell = np.flatnonzero(((positives > 0) & (positives < rows)).take(nodes))
     if not len(cell):
         return None
     # A stable sort by node leaves a run for each node and feature, with its values descending.
-    cell = cell[np.argsort(nodes[cell].astype(np.min_scalar_type(len(rows))), kind="stable")]
-    nodes, entry = nodes[cell], cell // node.shape[1]
-    feature, value = entries.feature[entry], entries.value[entry]
-    runs = _run_starts(nodes, feature)
-    moved_rows = _cumsum_in_runs(weight[entries.row][entry], runs)
-    moved_positives = _cumsum_in_runs(hits[entries.row].ravel()[cell], runs)
-    next_value = np.roll(value, -1)
-    next_value[runs - 1] = 0
-
+    nodes = nodes.astype(np.min_scalar_type(len(rows)))
+    cell = cell.take(np.argsort(nodes.take(cell), kind="stable"))
+    nodes, entry = nodes.take(cell), cell // node.shape[1]
+    value, hit = entries.value.take(entry), targets.take(entries.row, axis=0).take(cell)
+    ends_run = _changes_after(nodes) | _changes_after(entries.feature.take(entry))
+    cut = _promising_cuts(value, hit, ends_run)
+
+    weights = weight.take(entries.row).take(entry)
+    moved_rows = _sums_within_runs(weights, cut, ends_run)
+    moved_positives = _sums_within_runs(weights * hit, cut, ends_run)
+    parent = nodes.take(cut).astype(np.intp)
     # The drop in Gini impurity, up to a factor that is the same throughout a node.
-    node_rows = rows[nodes]
-    contrast = (moved_positives * node_rows - moved_rows * positives[nodes]).astype(float)
-    gain = contrast**2 / np.maximum(moved_rows * (node_rows - moved_rows), 1) * (value > next_value)
+    parent_rows = rows.take(parent)
+    contrast = (moved_positives * parent_rows - moved_rows * positives.take(parent)).astype(float)
+    gain = contrast**2 / np.maximum(moved_rows * (parent_rows - moved_rows), 1)
 
-    best = _argmax_in_runs(gain, _run_starts(nodes))
+    best = _argmax_in_runs(gain, _run_starts(parent))
     best = best[gain[best] > 0]
-    middle = (value[best] + next_value[best]) / 2
-    threshold = np.where(middle < value[best], middle, next_value[best])
-    return nodes[best], feature[best], threshold, moved_rows[best], moved_positives[best]
+    at = cut[best]
+    below = np.where(ends_run[at], 0, value.take(at + 1, mode="clip"))
+    middle = (value[at] + below) / 2
+    threshold = np.where(middle < value[at], middle, below)
+    feature = entries.feature[entry[at]]
+    return parent[best], feature, threshold, moved_rows[best], moved_positives[best]
+
+
+def _promising_cuts(value: np.ndarray, hit: np.ndarray, ends_run: np.ndarray) -> np.ndarray:
+    """The entries after which a run may best be cut.
+
+    A cut cannot part equal values, and the best one never lies between two lone values of the
+    same class (Fayyad and Irani, 1992).
+    """
+    possible = ends_run | _changes_after(value)
+    promising = ends_run | _changes_after(hit)
+    promising[1:] |= ~possible[:-1]
+    promising[:-1] |= ~possible[1:]
+    return np.flatnonzero(possible & promising)
 
 
 def _move_rows(
@@ -157,30 +174,33 @@ def _move_rows(
     """Apply one level's splits to ``node``. Their children are numbered from ``first_child``."""
     split_of, feature_of = np.full((2, first_child), -1)
     split_of[parent], feature_of[parent] = np.arange(len(parent)), feature
-    nodes = node[entries.row]
-    cell = np.flatnonzero(feature_of[nodes] == entries.feature[:, None])
-    split = split_of[nodes.ravel()[cell]]
-    entry, label = np.divmod(cell, node.shape[1])
-    moves = entries.value[entry] > threshold[split]
-    node[entries.row[entry[moves]], label[moves]] = first_child + split[moves]
+    nodes, labels = node.take(entries.row, axis=0), node.shape[1]
+    cell = np.flatnonzero(feature_of.take(nodes) == entries.feature[:, None])
+    split, entry = split_of.take(nodes.take(cell)), cell // labels
+    moves = np.flatnonzero(entries.value.take(entry) > threshold.take(split))
+    node[entries.row[entry[moves]], cell[moves] % labels] = first_child + split[moves]
 
 
 def _at_roots(rows: int, labels: int) -> np.ndarray:
     return np.tile(np.arange(labels), (rows, 1))
 
 
-def _run_starts(*keys: np.ndarray) -> np.ndarray:
-    is_start = np.zeros(len(keys[0]), dtype=bool)
-    is_start[0] = True
-    for key in keys:
-        is_start[1:] |= key[1:] != key[:-1]
-    return np.flatnonzero(is_start)
+def _changes_after(keys: np.ndarray) -> np.ndarray:
+    """Whether each key differs from the next; the last one does."""
+    changes = np.ones(len(keys), dtype=bool)
+    np.not_equal(keys[:-1], keys[1:], out=changes[:-1])
+    return changes
+
+
+def _run_starts(keys: np.ndarray) -> np.ndarray:
+    return np.concatenate(([0], np.flatnonzero(keys[1:] != keys[:-1]) + 1))
 
 
-def _cumsum_in_runs(amounts: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Running totals that restart with each run. ``amounts`` is used up."""
-    amounts[starts[1:]] -= np.add.reduceat(amounts, starts)[:-1]
-    return np.cumsum(amounts, out=amounts)
+def _sums_within_runs(amounts: np.ndarray, cut: np.ndarray, ends_run: np.ndarray) -> np.ndarray:
+    """The total from the start of its run through each cut. Every run must end in a cut."""
+    through = np.cumsum(amounts).take(cut)
+    through[1:] -= np.maximum.accumulate(through * ends_run.take(cut))[:-1]
+    return through
 
 
 def _argmax_in_runs(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from hearthline.functions.columns import column, columns
 from hearthline.operators.columns import rename_columns
 from hearthline.operators.pruning import drop_sparse_columns
-from hearthline.operators.skew import plain_join, skew_join
+from hearthline.operators.skew import Side, skew_join
 
 # Appended to a name that both sides of a join have: the left side's, then the right side's.
 SUFFIXES = ("_x", "_y")
@@ -22,7 +22,7 @@ def merge(
     on: Sequence[str] | Mapping[str, str],
     how: str = "inner",
     match_nulls: bool = True,
-    balance: bool = True,
+    skewed: Side = "either",
 ) -> DataFrame:
     """Join two tables, the left columns first. Repeated keys multiply.
 
@@ -31,7 +31,7 @@ def merge(
             column; a key with two names keeps both.
         how: ``inner``, ``left`` or ``full``.
         match_nulls: Whether null keys match one another, and so multiply like any other key.
-        balance: Whether to look for hot keys. Switch it off if both sides have few rows per key.
+        skewed: The side that may have hot keys: ``left``, ``either`` or ``neither``.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     shared = [name for name, other in pairs.items() if name == other]
@@ -43,8 +43,8 @@ def merge(
         return rename_columns(keyed, {name: name + SUFFIXES[side] for name in clashes})
 
     keys = [*shared, *aliased]
-    join = skew_join if balance else plain_join
-    return join(prepared(left, 0), prepared(right, 1), keys, how, match_nulls).drop(*aliased)
+    joined = skew_join(prepared(left, 0), prepared(right, 1), keys, how, match_nulls, skewed)
+    return joined.drop(*aliased)
 
 
 def prune_and_merge(left: DataFrame, right: DataFrame, on: Mapping[str, str]) -> DataFrame:
@@ -72,5 +72,5 @@ def attach_aggregates(
 
 
 def side_by_side(tables: Sequence[DataFrame], row_key: Sequence[str]) -> DataFrame:
-    """Place tables next to one another, aligned on a row key and padded with nulls."""
-    return reduce(lambda left, right: merge(left, right, row_key, "full"), tables)
+    """Place tables next to one another, aligned on a unique row key and padded with nulls."""
+    return reduce(lambda left, right: merge(left, right, row_key, "full", skewed="neither"), tables)

@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import columns
-from hearthline.operators.sizing import is_small
+from hearthline.operators.sizing import is_small, shuffle_partitions
 from hearthline.scratch import materialize
 
 ROWS_PER_TASK = 1_000_000
+# A group with less than this share of those rows is never worth slicing.
+NEGLIGIBLE_SHARE = 0.01
 
 
 def running_total(
@@ -26,7 +28,7 @@ def running_total(
 ) -> DataFrame:
     """Add the sum of a non-null ``amount`` over each group's rows up to and including this one.
 
-    A plain window is used if every group fits one task. Otherwise the table is cut into sorted
+    A plain window is used if no group exceeds an even share. Otherwise the table is cut into sorted
     slices, each is summed on its own, and a group that spans slices carries its total forward.
 
     Args:
@@ -68,9 +70,10 @@ def running_total(
 
 
 def _slices_needed(df: DataFrame, by: Sequence[str], rows_per_task: int) -> int:
-    """1 if every group fits a task, and otherwise enough slices that each of them does."""
+    """1 if no group would overload or hold up its task, and otherwise enough even slices."""
     if is_small(df):
         return 1
     sizes = df.groupBy(columns(by)).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
-    return math.ceil(total / rows_per_task) if largest and largest > rows_per_task else 1
+    largest, total = (count or 0 for count in sizes.agg(F.max("_rows"), F.sum("_rows")).first())
+    slices = max(math.ceil(total / rows_per_task), shuffle_partitions(df))
+    return slices if largest > max(total / slices, rows_per_task * NEGLIGIBLE_SHARE) else 1

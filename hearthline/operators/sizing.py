@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+MIN_SPREAD_BYTES = 8 * 1024
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimiser's estimate of the size of ``df``. It starts no job."""
@@ -16,6 +18,22 @@ def is_small(df: DataFrame) -> bool:
     return not df.isStreaming and estimated_bytes(df) <= threshold
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a small table out over all cores, ahead of work that is costly for every row.
+
+    Spark sizes tasks by bytes and would leave it to one or two. A large table is left as it is.
+    """
+    if not is_small(df):
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(min(cores, estimated_bytes(df) // MIN_SPREAD_BYTES + 1))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """How many tasks a shuffle spreads rows over."""
     return df.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def input_splits(scan: DataFrame) -> int:
+    """How many tasks read a plain scan of files. It starts no job."""
+    return scan._jdf.queryExecution().toRdd().getNumPartitions()

@@ -8,6 +8,7 @@ meet, never which rows come out.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from hearthline.functions.columns import all_of, column, columns
 from hearthline.operators.columns import atomic_columns
 from hearthline.operators.sizing import is_small, shuffle_partitions
 
+Side = Literal["left", "either", "neither"]
+
 FILTER_JOINS = ("semi", "anti")
 JOIN_TYPES = ("inner", "left", "full", *FILTER_JOINS)
 
@@ -31,35 +34,41 @@ def skew_join(
     on: Sequence[str],
     how: str = "inner",
     match_nulls: bool = False,
+    skewed: Side = "either",
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join on like-named keys, returning the left columns and then the right side's others.
 
     Where Spark is going to broadcast the right side nothing is shuffled, and hot keys are not
-    looked for. Otherwise the key columns are read once more to find them, so materialize a costly
-    input first.
+    looked for. Otherwise the key columns are read once more to find them.
 
     Args:
         how: ``inner``, ``left``, ``full``, ``semi`` or ``anti``.
         match_nulls: Whether null keys match one another.
+        skewed: The side that may have hot keys: ``left``, ``either`` or ``neither``.
+        probe: Where to look for the left side's hot keys, if some table with much the same keys is
+            cheaper to read. Not for full joins, which rely on every hot key being there.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
+    if probe is not None and how == "full":
+        raise ValueError("a full join takes no probe")
     on = list(on)
     if how in FILTER_JOINS:
         right = right.select(columns(on))
-    if is_small(right) and (how != "full" or is_small(left)):
-        return plain_join(left, right, on, how, match_nulls)
+    if skewed == "neither" or (is_small(right) and (how != "full" or is_small(left))):
+        return _join(left, right, on, how, match_nulls)
 
     # Both sides must hash equal keys alike, also where one holds an int and the other a bigint.
     common = left.select(columns(on)).union(right.select(columns(on))).schema
     key = F.xxhash64(*(column(field.name).cast(field.dataType) for field in common))
-    hot_left = hot_keys(left, key)
-    if how in FILTER_JOINS:
-        right, hot_right = right.distinct(), set()
-    else:
+    hot_left, hot_right = hot_keys(left if probe is None else probe, key), set()
+    if skewed == "either" and how in FILTER_JOINS:
+        right = right.distinct()
+    elif skewed == "either":
         hot_right = hot_keys(right, key) - hot_left
     if not hot_left and not hot_right:
-        return plain_join(left, right, on, how, match_nulls)
+        return _join(left, right, on, how, match_nulls)
 
     salts = SALTS_PER_PARTITION * shuffle_partitions(left)
     can_match = all_of(name.isNotNull() for name in columns(() if match_nulls else on))
@@ -71,7 +80,7 @@ def skew_join(
         row_salts = F.when(is_copy, every_salt).otherwise(F.array(own_salt))
         return df.select("*", is_copy.alias(flag), F.explode(row_salts).alias("_salt"))
 
-    joined = plain_join(
+    joined = _join(
         salted(left, hot_left, hot_right, "_left_copy"),
         salted(right, hot_right, hot_left, "_right_copy"),
         [*on, "_salt"],
@@ -86,6 +95,17 @@ def skew_join(
     return joined.drop("_salt", "_left_copy", "_right_copy")
 
 
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`skew_join` with a table of any size that has one row per key."""
+    return skew_join(rows, lookup, on, how, skewed="left", probe=probe)
+
+
 def hot_keys(df: DataFrame, key: Column) -> set[int]:
     """The key values that fill more than half a shuffle partition, judged by a sample.
 
@@ -106,10 +126,9 @@ def row_salt(df: DataFrame, salts: int) -> Column:
     return F.pmod(F.hash(F.spark_partition_id(), *atomic_columns(df)), F.lit(salts))
 
 
-def plain_join(
+def _join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str, match_nulls: bool
 ) -> DataFrame:
-    """:func:`skew_join` for sides that are known to have no hot key."""
     twins = {name: f"_right_key_{at}" for at, name in enumerate(on)}
     condition = all_of(
         column(name).eqNullSafe(column(twin)) if match_nulls else column(name) == column(twin)

@@ -98,7 +98,8 @@ def day_states_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_states_by_host_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar rows by month, a column per combination of host type and state."""
-    days = recode_values(Market.load(spark, data_dir).days(HOST_FLAG, required=["date"]), FLAG_WORDS)
+    dated = Market.load(spark, data_dir).days(HOST_FLAG, required=["date"])
+    days = recode_values(dated, FLAG_WORDS)
     return pivot_table(days, MONTH, [HOST_FLAG, "available"], "price", "len")
 
 

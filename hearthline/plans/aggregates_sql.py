@@ -38,7 +38,8 @@ PRICE_RANGE_BY_HOST_TYPE = f"""{WITH_PRICED}
     FROM priced WHERE host_type IS NOT NULL GROUP BY ALL"""
 
 FEES_BY_ROOM_TYPE = f"""
-    SELECT room_type, avg(cleaning_fee) AS mean_cleaning_fee, avg(extra_people) AS mean_extra_people,
+    SELECT room_type, avg(cleaning_fee) AS mean_cleaning_fee,
+        avg(extra_people) AS mean_extra_people,
         count(DISTINCT cleaning_fee) AS nunique_cleaning_fee,
         count(DISTINCT extra_people) AS nunique_extra_people
     FROM ({TYPED_LISTINGS}) WHERE room_type IS NOT NULL GROUP BY ALL"""

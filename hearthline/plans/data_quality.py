@@ -84,7 +84,8 @@ def constant_column_prune(
     scopes = {"listings": listings, "joined": quality.listings_as_joined(calendar, listings)}
     profiles = stack({name: profile.constant_profile(df) for name, df in scopes.items()}, "scope")
     kept = (~F.col("is_constant")).alias("kept")
-    decisions = reports.write("decisions", profiles.select("scope", "column_name", kept, "all_missing"))
+    decided = profiles.select("scope", "column_name", kept, "all_missing")
+    decisions = reports.write("decisions", decided)
     constant = columns_where(decisions, (F.col("scope") == "listings") & ~F.col("kept"))
     # Every column of a single listing is constant, and a table cannot be stored without any.
     reports.write("listings", drop_columns(listings, [name for name in constant if name != "id"]))
@@ -107,7 +108,8 @@ def rental_parse_audit(
             quality.require_parsable(bad_rows, parsers)
         return quality.parse_audit(raw, bad_rows, parsers)
 
-    return stack(dict(zip(RENTAL_TABLES, map_concurrently(spark, audit, RENTAL_TABLES))), "table_name")
+    audits = map_concurrently(spark, audit, RENTAL_TABLES)
+    return stack(dict(zip(RENTAL_TABLES, audits)), "table_name")
 
 
 def packed_label_validation(

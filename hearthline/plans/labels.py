@@ -9,19 +9,19 @@ from hearthline.messages import insights
 from hearthline.messages.corpus import Examples
 from hearthline.messages.labels import LABEL_COUNT, usable_digits, usable_names, with_targets
 from hearthline.ml.metrics import PairedLabels, class_report, with_label_names, with_scores
-from hearthline.sources.datasets import load
+from hearthline.sources.datasets import load, load_all
 from hearthline.sources.reports import ReportFolder
 from hearthline.sources.tables import small_table
 
 
 def label_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each need, damage and hazard is reported in each genre."""
-    return insights.prevalence_by_genre(Examples.load(spark, data_dir))
+    return insights.prevalence_by_genre(**load_all(spark, data_dir, "messages", "categories"))
 
 
 def top_keywords_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten words that most set each label's messages apart from the rest."""
-    return insights.telling_words(Examples.load(spark, data_dir).materialized())
+    return insights.telling_words(**load_all(spark, data_dir, "messages", "categories"))
 
 
 def train_test_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

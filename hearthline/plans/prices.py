@@ -19,7 +19,7 @@ from hearthline.rentals.fields import (
     MONTH,
     NEIGHBOURHOOD,
 )
-from hearthline.rentals.market import Market
+from hearthline.rentals.market import PRICED_DAY_NEEDS, Market
 from hearthline.rentals.reporting import as_price_statistics
 from hearthline.scratch import materialize
 from hearthline.sources.reports import ReportFolder
@@ -30,17 +30,17 @@ PRICE_RANGE: Aggregate = ("range", lambda value: F.max(value) - F.min(value))
 
 
 def priced_days(
-    spark: SparkSession, data_dir: str, required: Sequence[str | int] = ("date", "price")
+    spark: SparkSession, data_dir: str, required: Sequence[str | int] = PRICED_DAY_NEEDS
 ) -> DataFrame:
     """The listing-days on which all price statistics rest.
 
-    ``required`` names the calendar columns that must have a value, or gives their positions.
+    ``required`` chooses the columns that must have a value, as in :meth:`Market.days`.
     """
     attributes = [
         "host_is_superhost", "property_type", "room_type", "cancellation_policy", "accommodates",
         "bedrooms",
     ]
-    days = Market.load(spark, data_dir).days(*attributes, required=required, listed=True)
+    days = Market.load(spark, data_dir).days(*attributes, required=required)
     worded = recode_values(days, FLAG_WORDS)
     return worded.select("listing_id", "date", *MONTH, "available", "price", *attributes)
 
@@ -74,7 +74,7 @@ def custom_aggregate_table(
     market = Market.load(spark, data_dir)
     of_the_day = (*market.calendar.columns, *MONTH, "id")
     attributes = dict.fromkeys(name for name in (*by, *values) if name not in of_the_day)
-    return aggregate(market.days(*attributes, listed=True), by, values, aggregates)
+    return aggregate(market.days(*attributes, required=["id"]), by, values, aggregates)
 
 
 def _monthly_means(market: Market, category: str, reports: ReportFolder) -> DataFrame:
@@ -128,8 +128,10 @@ def capacity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.capacity_profile(Market.load(spark, data_dir).folded_prices("accommodates"))
 
 
-def cancellation_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Policies by monthly mean price and priced listings, also stored wide and as overall counts."""
+def cancellation_profile(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Policies by monthly mean price and priced listings, also stored wide and as totals."""
     reports, policy = ReportFolder(spark, output), "cancellation_policy"
     folded = materialize(Market.load(spark, data_dir).folded_prices(policy, per=MONTH))
     profile = reports.write_long_and_wide(

@@ -4,7 +4,8 @@ from hearthline.plans.shared_sql import DAY_STATE, TYPED_LISTINGS, present
 
 BOOKED_DAYS = "SELECT * FROM calendar WHERE available = 'f'"
 
-MULTI_NIGHT_LISTINGS = "SELECT id, minimum_nights FROM listings WHERE minimum_nights BETWEEN 2 AND 99"
+MULTI_NIGHT_LISTINGS = """
+    SELECT id, minimum_nights FROM listings WHERE minimum_nights BETWEEN 2 AND 99"""
 
 FULLY_SIZED_LISTINGS = f"""
     SELECT id, accommodates, bathrooms, bedrooms, beds FROM ({TYPED_LISTINGS})

@@ -11,7 +11,7 @@ from hearthline.operators.indicators import one_hot
 from hearthline.rentals.cleaning import listing_days, prune_listings, useful_columns
 from hearthline.rentals.fields import LINK_FRAGMENT, LISTING_CATEGORIES, UNUSED_COLUMNS
 from hearthline.rentals.market import Market, typed_listings
-from hearthline.sources.datasets import load, table_path
+from hearthline.sources.datasets import load, load_all, table_path
 from hearthline.sources.reports import ReportFolder
 from hearthline.sources.tables import read_table
 
@@ -21,7 +21,9 @@ def stored_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "calendar_updates"))
 
 
-def store_typed_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def store_typed_listings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the useful listing columns, typed, in place of any earlier copy, and read them back."""
     listings = typed_listings(useful_columns(load(spark, data_dir, "listings")))
     return ReportFolder(spark, output).write("typed_listings", listings)
@@ -84,5 +86,5 @@ def expand_packed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_features_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully labelled rows of the message table, as a text and an array of its targets."""
-    table = labelled_messages(load(spark, data_dir, "messages"), load(spark, data_dir, "categories"))
+    table = labelled_messages(**load_all(spark, data_dir, "messages", "categories"))
     return Examples.from_table(table).rows.select("id", "message", "targets")

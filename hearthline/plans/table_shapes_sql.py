@@ -6,7 +6,9 @@ from hearthline.rentals.fields import UNUSED_COLUMNS
 _UNUSED = ", ".join(UNUSED_COLUMNS)
 _LINKS = "listing_url, picture_url, host_url"
 _NUMBERS = ", ".join(
-    f"{present(name, kind)} AS {name}" for name, kind in RENTAL_FIELDS["listings"] if kind != "string"
+    f"{present(name, kind)} AS {name}"
+    for name, kind in RENTAL_FIELDS["listings"]
+    if kind != "string"
 )
 
 STORED_UPDATES = "SELECT * FROM calendar_updates"

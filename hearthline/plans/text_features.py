@@ -18,7 +18,7 @@ from hearthline.ml.classifier import Setting, load_model, save_model
 from hearthline.ml.text_stages import TextMeasure, WordTerms
 from hearthline.ml.vectorizer import TfidfVectorizer, feature_rows
 from hearthline.operators.rows import drop_missing
-from hearthline.operators.skew import skew_join
+from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.sources.datasets import load
 from hearthline.sources.reports import ReportFolder
@@ -125,5 +125,5 @@ def incoming_message_features(
     new = model.transform(deliveries(load(spark, data_dir, "incoming_messages")))
     cells = feature_rows(new.select("delivery_id", "features"), "features")
     terms = model.stages[-1].vocabulary.select(F.col("term_index").alias("feature_index"), "term")
-    named = skew_join(cells, terms, ["feature_index"])
+    named = lookup_join(cells, terms, ["feature_index"])
     return named.select("delivery_id", "term", F.col("value").alias("weight"))

@@ -45,7 +45,8 @@ CAPPED_VOCABULARY = f"""{_WITH_TERMS}
         (row_number() OVER (PARTITION BY ngram_max, max_features ORDER BY term) - 1)::INT
             AS term_index,
         total AS occurrences, documents
-    FROM (SELECT * FROM terms, (VALUES (1), (2)) n(ngram_max), (VALUES (5000), (10000)) m(max_features)
+    FROM (SELECT *
+          FROM terms, (VALUES (1), (2)) n(ngram_max), (VALUES (5000), (10000)) m(max_features)
           WHERE ngram <= ngram_max
           QUALIFY row_number() OVER (PARTITION BY ngram_max, max_features ORDER BY total DESC, term)
               <= max_features)"""

@@ -15,7 +15,7 @@ from hearthline.ml.splits import is_held_out
 from hearthline.ml.text_stages import TextMeasure
 from hearthline.ml.vectorizer import feature_rows
 from hearthline.operators.rows import drop_missing
-from hearthline.operators.skew import skew_join
+from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.sources.datasets import load
 from hearthline.text import weights
@@ -91,7 +91,7 @@ def description_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus, words = _descriptions(spark, data_dir), text.words(F.col("message"))
     vocabulary = TermStatistics.of(corpus, words).vocabulary(Setting().max_features)
     indices = materialize(vocabulary.select("term", "term_index"))
-    return skew_join(weights.term_counts(corpus, KEY, words), indices, ["term"])
+    return lookup_join(weights.term_counts(corpus, KEY, words), indices, ["term"])
 
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:

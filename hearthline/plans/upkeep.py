@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.messages.corpus import MESSAGE_FEED
 from hearthline.rentals import upkeep
 from hearthline.rentals.market import bookings
-from hearthline.sources.datasets import load
+from hearthline.sources.datasets import load, load_all
 from hearthline.sources.feeds import ChangeFeed
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.sources.reports import ReportFolder
@@ -37,19 +37,21 @@ def _store_and_merge(feed: ChangeFeed, rows: DataFrame, changes: DataFrame, path
 
 def calendar_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the calendar and merge its feed of changes in, so each day shows its latest state."""
-    calendar, updates = load(spark, data_dir, "calendar"), load(spark, data_dir, "calendar_updates")
+    calendar, updates = load_all(spark, data_dir, "calendar", "calendar_updates").values()
     path = ReportFolder(spark, output).path("calendar")
     return _store_and_merge(upkeep.CALENDAR_FEED, calendar, updates, path).drop("changed_at")
 
 
 def message_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the messages and merge in the latest delivered version of each id."""
-    messages, incoming = load(spark, data_dir, "messages"), load(spark, data_dir, "incoming_messages")
+    messages, incoming = load_all(spark, data_dir, "messages", "incoming_messages").values()
     path = ReportFolder(spark, output).path("messages")
     return _store_and_merge(MESSAGE_FEED, messages, incoming, path).drop("sent_at")
 
 
-def booked_ratio_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def booked_ratio_refresh(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store all booked ratios, refresh those that calendar changes touch, and show both values."""
     calendar = load(spark, data_dir, "calendar")
     ratios = KeyedTable(spark, ReportFolder(spark, output).path("booked_ratios"), ["id"])

@@ -38,7 +38,8 @@ def numeric_zipcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar row's price text and the amount it stands for."""
-    return load(spark, data_dir, "calendar").withColumn("amount", parsing.parse_money(F.col("price")))
+    amount = parsing.parse_money(F.col("price"))
+    return load(spark, data_dir, "calendar").withColumn("amount", amount)
 
 
 def host_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +77,5 @@ def tagged_property_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def composed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message with its accents composed (NFC), by a plain Python function of the caller's."""
     compose = scalars.per_value(partial(unicodedata.normalize, "NFC"), StringType())
-    return load(spark, data_dir, "messages").select("id", compose(F.col("message")).alias("message"))
+    messages = load(spark, data_dir, "messages")
+    return messages.select("id", compose(F.col("message")).alias("message"))

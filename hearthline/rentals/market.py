@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from hearthline.functions.parsing import date_parts, parse_date, parse_money, parse_percent
 from hearthline.functions.scalars import part_ratio
 from hearthline.operators.columns import nans_as_nulls, require_columns, select_columns
-from hearthline.operators.joins import attach_aggregates, merge
+from hearthline.operators.joins import attach_aggregates
 from hearthline.operators.rows import drop_missing, evaluate_once, fill_missing
-from hearthline.rentals.fields import BOOKED, FREE, MONEY_COLUMNS, RESPONSE_RATE
+from hearthline.operators.skew import lookup_join
+from hearthline.rentals.fields import BOOKED, FREE, MONEY_COLUMNS, MONTH, RESPONSE_RATE
 from hearthline.sources.datasets import load
 from hearthline.stats.moments import fold
 
 CALENDAR_COLUMNS = ("listing_id", "date", "available", "price")
 CALENDAR_TO_LISTING = {"listing_id": "id"}
+PRICED_DAY_NEEDS = ("date", "price", "id")
 
 
 def typed_calendar(calendar: DataFrame) -> DataFrame:
@@ -89,24 +91,21 @@ class Market:
         """The calendar rows that have all the required values, with their year and month."""
         return with_month(drop_missing(evaluate_once(self.calendar, *required), required))
 
-    def days(
-        self, *attributes: str, required: Sequence[str | int] = (), listed: bool = False
-    ) -> DataFrame:
-        """Calendar rows with ``id``, the listing's attributes, ``year`` and ``month``.
+    def days(self, *attributes: str, required: Sequence[str | int] = ()) -> DataFrame:
+        """The calendar's columns, then ``id`` and the attributes, then ``year`` and ``month``.
 
-        Args:
-            required: Calendar columns, by name or by position, that a row must have a value in.
-            listed: Whether to drop the rows without a listing, which otherwise get nulls.
+        Rows that miss a ``required`` column, chosen by name or by position, are dropped. A row
+        without a listing misses ``id`` and all the attributes.
         """
-        names = select_columns(self.calendar, required).columns
-        rows = drop_missing(evaluate_once(self.calendar, *names), names)
-        listings = self.listings.select("id", *attributes)
-        how = "inner" if listed else "left"
-        return with_month(merge(rows, listings, CALENDAR_TO_LISTING, how, match_nulls=False))
+        layout = [*self.calendar.columns, "id", *attributes, *MONTH]
+        names = [layout[choice] if isinstance(choice, int) else choice for choice in required]
+        rows = self.calendar_rows(*(name for name in self.calendar.columns if name in names))
+        days = self.look_up(rows, *attributes, how="inner" if "id" in names else "left")
+        return drop_missing(select_columns(days, layout), set(names) - set(self.calendar.columns))
 
     def priced_days(self, *attributes: str) -> DataFrame:
         """One row per priced day."""
-        return self.days(*attributes, required=("date", "price"), listed=True)
+        return self.days(*attributes, required=PRICED_DAY_NEEDS)
 
     def folded_prices(
         self, *attributes: str, per: Sequence[str] = (), values: Sequence[str] = ("price",)
@@ -119,7 +118,13 @@ class Market:
         folded = fold(self.calendar_rows("date", "price"), ["listing_id", *per], values)
         return self.attach(folded, *attributes)
 
+    def look_up(self, rows: DataFrame, *attributes: str, how: str = "inner") -> DataFrame:
+        """Add ``id`` and listing attributes to rows that are as skewed as the calendar."""
+        return lookup_join(rows, self._by_key(attributes), ["listing_id"], how, probe=self.calendar)
+
     def attach(self, folded: DataFrame, *attributes: str) -> DataFrame:
-        """Add listing attributes to rows that are few per listing, dropping unlisted ones."""
-        listings = self.listings.select("id", *attributes)
-        return folded.join(listings, F.col("listing_id") == F.col("id"))
+        """The same for rows that are few per listing, dropping those without one."""
+        return folded.join(self._by_key(attributes), "listing_id")
+
+    def _by_key(self, attributes: Sequence[str]) -> DataFrame:
+        return self.listings.select(F.col("id").alias("listing_id"), "id", *attributes)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.columns import numeric_columns
 from hearthline.operators.indicators import Level, with_indicators
-from hearthline.operators.joins import merge
 from hearthline.rentals.fields import (
     DAY_NUMBERS,
     LISTING_CATEGORIES,
@@ -17,7 +16,7 @@ from hearthline.rentals.fields import (
     MONTH,
     NEIGHBOURHOOD,
 )
-from hearthline.rentals.market import CALENDAR_TO_LISTING, Market
+from hearthline.rentals.market import Market
 from hearthline.rentals.prices import listing_counts
 from hearthline.scratch import materialize
 from hearthline.stats.correlation import strong_correlations
@@ -108,8 +107,7 @@ def size_model_diagnostics(market: Market) -> DataFrame:
     # Equal rows are neighbours in that order with equal residuals, so they can be folded. That
     # also lets the sort divide a listing that resends the same days over and over.
     days = value_counts(market.calendar_rows("date", "price"), "price", ["listing_id", "date"])
-    sizes = complete_rows(market.listings.select("id", *SIZE), SIZE)
-    fitted = merge(days, sizes, CALENDAR_TO_LISTING, match_nulls=False)
+    fitted = complete_rows(market.look_up(days, *SIZE), SIZE)
     return residual_diagnostics(fitted, residual, ["listing_id", "date", "price"])
 
 

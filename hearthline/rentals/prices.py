@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.aggregate import group_present
 from hearthline.operators.ranking import percent_of_total, with_place
 from hearthline.operators.rows import count_copies, drop_missing
-from hearthline.operators.skew import skew_join
+from hearthline.operators.skew import lookup_join
 from hearthline.rentals.fields import MONTH
 from hearthline.rentals.market import CALENDAR_COLUMNS, Market
 from hearthline.scratch import materialize
@@ -105,10 +105,8 @@ def pairs_with_priced_twins(market: Market) -> DataFrame:
     are never made, since a day that is resent n times would give n squared of them.
     """
     day = ["listing_id", "date"]
-    rows = materialize(
-        count_copies(market.calendar_rows("date").select(*CALENDAR_COLUMNS), "input_rows")
-    )
-    listed = market.listings.select(F.col("id").alias("listing_id"))
+    days = market.days(required=["date", "id"]).select(*CALENDAR_COLUMNS)
+    rows = materialize(count_copies(days, "input_rows"))
     twins = drop_missing(rows, ["price"]).groupBy(day).agg(F.sum("input_rows").alias("twins"))
-    paired = skew_join(skew_join(rows, listed, ["listing_id"], "semi"), twins, day)
+    paired = lookup_join(rows, twins, day)
     return paired.withColumn("joined_rows", F.col("input_rows") * F.col("twins")).drop("twins")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import nan_as_null
+from hearthline.functions.columns import presence_mark
 from hearthline.functions.parsing import parse_date, parse_money, parse_percent
 from hearthline.functions.scalars import ColumnFunction
 from hearthline.operators.joins import merge
@@ -89,12 +89,11 @@ def joined_missing_profile(calendar: DataFrame, listings: DataFrame) -> DataFram
     """
 
     def marks(df: DataFrame, key: str) -> DataFrame:
-        others = (field for field in df.schema if field.name != key)
-        return df.withColumns({f.name: F.when(nan_as_null(f).isNotNull(), True) for f in others})
+        return df.withColumns({f.name: presence_mark(f) for f in df.schema if f.name != key})
 
     days = count_copies(marks(calendar, "listing_id"), "_days")
     pruned = marks(drop_sparse_columns(listings, keep=["id"]), "id")
-    joined = merge(days, pruned, CALENDAR_TO_LISTING, "left", match_nulls=False, balance=False)
+    joined = merge(days, pruned, CALENDAR_TO_LISTING, "left", match_nulls=False, skewed="neither")
     return missing_profile(joined, copies="_days").drop("total_rows")
 
 

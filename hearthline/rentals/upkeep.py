@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.parsing import parse_date
-from hearthline.operators.skew import skew_join
+from hearthline.operators.sizing import is_small
 from hearthline.rentals.fields import MONTH
 from hearthline.rentals.market import bookings, typed_calendar, with_month
 from hearthline.scratch import materialize
@@ -55,8 +55,10 @@ def refresh_ratios(ratios: KeyedTable, calendar: DataFrame, updates: DataFrame)
     touched = winners.select("listing_id").distinct()
     old = ratios.read().join(touched, F.col("id") == F.col("listing_id"), "semi")
     states = calendar.select(*CALENDAR_FEED.keys, "available")
-    days = CALENDAR_FEED.apply(skew_join(states, touched, ["listing_id"], "semi"), winners)
-    new = materialize(bookings(days, old.select("id")))
+    if is_small(touched):
+        # Dropping the untouched listings early pays only while it takes no shuffle of its own.
+        states = states.join(touched, "listing_id", "semi")
+    new = materialize(bookings(CALENDAR_FEED.apply(states, winners), old.select("id")))
     ratios.upsert(new)
 
     def renamed(counts: DataFrame, age: str) -> DataFrame:

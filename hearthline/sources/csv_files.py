@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthline.functions.columns import column
-from hearthline.functions.csv_text import (
-    MISSING_MARKERS,
-    TYPES_BY_WIDTH,
-    type_width,
-)
+from hearthline.functions.csv_text import MISSING_MARKERS, TYPES_BY_WIDTH, type_width
 from hearthline.functions.parsing import cast_text
 from hearthline.operators.columns import require_columns
+from hearthline.operators.sizing import input_splits
 
 DIALECT = {
     "header": True,
@@ -30,22 +27,24 @@ def read_csv(
     path: str,
     schema: StructType | str | None = None,
     required: Sequence[str] = (),
-    multiline: bool = True,
     strict: bool = True,
 ) -> DataFrame:
     """Read a CSV file or a folder of files that share one header.
 
+    Quoted fields may hold line breaks. Spark cannot split a file that has them between tasks, so
+    deliver a huge input of that kind as many files.
+
     Args:
         schema: Column types, matched to the header by name; columns it leaves out stay text.
             Without it the types are inferred from every row, which costs one more pass.
         required: Columns whose absence from the header is an error.
-        multiline: Whether quoted fields may hold line breaks. Each file is then read by a single
-            task, so switch it off for huge files that have none.
         strict: Whether a value that doesn't fit its declared type fails the job or becomes null.
     """
-    raw = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
+    whole_files = not _worth_splitting(spark.read.text(path))
+    raw = spark.read.options(**DIALECT, multiLine=whole_files, enforceSchema=False).csv(path)
     require_columns(raw, required, source=path)
-    text = raw.replace(list(MISSING_MARKERS), None)
+    markers = [F.lit(marker) for marker in MISSING_MARKERS]
+    text = raw.select([F.when(~column(n).isin(markers), column(n)).alias(n) for n in raw.columns])
     if schema is None:
         types = infer_types(text)
     else:
@@ -59,6 +58,14 @@ def read_csv(
     return text.withColumns(casts)
 
 
+def _worth_splitting(lines: DataFrame) -> bool:
+    """Whether the files are too few for their size, and every line is a whole record."""
+    if input_splits(lines) <= 2 * len(lines.inputFiles()):
+        return False
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.where(quotes % 2 == 1).isEmpty()
+
+
 def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest of bigint, double and string that holds all of each text column."""
     widths = text.agg(*(F.max(type_width(column(name))) for name in text.columns)).first()

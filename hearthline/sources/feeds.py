@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.operators.rows import latest_per_key
-from hearthline.operators.skew import skew_join
+from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.sources.keyed_table import KeyedTable
 
@@ -32,7 +32,7 @@ class ChangeFeed:
 
     def apply(self, rows: DataFrame, winners: DataFrame) -> DataFrame:
         """``rows`` with those of every changed key replaced by its winner."""
-        untouched = skew_join(rows, winners, self.keys, "anti")
+        untouched = lookup_join(rows, winners, self.keys, "anti")
         return untouched.unionByName(winners.select(rows.columns))
 
     def open(self, spark: SparkSession, path: str) -> KeyedTable:
@@ -57,7 +57,7 @@ class ChangeFeed:
         keys = list(self.keys)
         winners = materialize(self.winners(changes.select(stored.drop("outcome").columns)))
         version = F.struct(*self.version)
-        current = skew_join(stored.select(*keys, *self.version), winners, keys, "semi")
+        current = lookup_join(stored.select(*keys, *self.version), winners, keys, "semi")
         known = current.groupBy(keys).agg(F.max(version).alias("_stored"))
         is_new = F.col("_stored").isNull()
         table.upsert(

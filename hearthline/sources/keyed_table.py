@@ -62,12 +62,13 @@ class KeyedTable:
         snapshot = self.spark.read.parquet(folders[0])
         if len(folders) == 1:
             return snapshot
+        reader = self.spark.read.schema(snapshot.schema)
         change_sets = [
-            self.spark.read.schema(snapshot.schema).parquet(folder).withColumn("_sequence", F.lit(at))
+            reader.parquet(folder).withColumn("_sequence", F.lit(at))
             for at, folder in enumerate(folders[1:])
         ]
         changes = reduce(DataFrame.union, change_sets)
-        untouched = skew_join(snapshot, changes.select(*self.keys), self.keys, "anti", True)
+        untouched = skew_join(snapshot, changes, self.keys, "anti", match_nulls=True, skewed="left")
         if len(change_sets) > 1:
             changes = latest_per_key(changes, self.keys, ["_sequence"])
         return untouched.unionByName(changes.drop("_sequence"))

@@ -6,6 +6,9 @@ shuffled.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -28,31 +31,24 @@ def _files(uploads: DataFrame) -> DataFrame:
 
 def audit(uploads: DataFrame) -> DataFrame:
     """Per file: its records, the ragged ones, the missing fields in the rest, and if it passed."""
-
-    def shape(record: Column) -> Column:
-        def count(so_far: Column, field: Column) -> Column:
-            return F.array(so_far[0] + 1, so_far[1] + csv_text.is_marker(field).cast("int"))
-
-        return F.aggregate(csv_text.fields(record), F.lit([0, 0]), count)
-
     width = F.size("header")
 
-    def total(amount) -> Column:
-        start = F.lit(0).cast("bigint")
-        return F.aggregate("shapes", start, lambda so_far, s: so_far + amount(s[0], s[1]))
+    def records_where(compare: Callable[[Column, Column], Column]) -> Column:
+        return F.filter("records", lambda fields: compare(F.size(fields), width))
 
-    counts = (
-        _files(uploads)
-        .withColumn("shapes", F.transform("records", shape))
-        .select(
-            "upload_id",
-            "dataset",
-            width.alias("header_fields"),
-            F.size("shapes").cast("bigint").alias("records"),
-            total(lambda fields, _: (fields < width).cast("int")).alias("short_records"),
-            total(lambda fields, _: (fields > width).cast("int")).alias("long_records"),
-            total(lambda fields, gaps: (fields == width).cast("int") * gaps).alias("missing_fields"),
-        )
+    def count(items: Column) -> Column:
+        return F.size(items).cast("bigint")
+
+    missing = F.filter(F.flatten(records_where(operator.eq)), csv_text.is_marker)
+    files = _files(uploads).withColumn("records", F.transform("records", csv_text.fields))
+    counts = files.select(
+        "upload_id",
+        "dataset",
+        width.alias("header_fields"),
+        count(F.col("records")).alias("records"),
+        count(records_where(operator.lt)).alias("short_records"),
+        count(records_where(operator.gt)).alias("long_records"),
+        count(missing).alias("missing_fields"),
     )
     is_even = F.col("short_records") + F.col("long_records") == 0
     return counts.withColumn("passed", (F.col("header_fields") > 0) & is_even)

@@ -12,7 +12,7 @@ from hearthline.functions.columns import column, columns, finite
 from hearthline.operators.aggregate import group_present
 from hearthline.operators.ordered import running_total
 from hearthline.operators.rows import drop_missing
-from hearthline.operators.skew import skew_join
+from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.stats.moments import WEIGHT, group_moments, value_counts
 
@@ -60,7 +60,7 @@ class Distribution:
             return low + (high - low) * (position - F.floor(position))
 
         return (
-            skew_join(running, self._groups, ["group"])
+            lookup_join(running, self._groups, ["group"])
             .groupBy(self._groups.columns)
             .agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
             .select(*self._by, "n", "mean", "std", "min", *QUARTILES, "max")
@@ -83,7 +83,7 @@ class Distribution:
             start.alias("start"),
             ((end - start) / (points - 1)).alias("step"),
         )
-        values = skew_join(self._counts, grids, ["group"])
+        values = lookup_join(self._counts, grids, ["group"])
         if binned:
             values = _merge_into_bins(values, grids.columns)
         sums = _kernel_sums(values, points, BINNED_REACH if binned else EXACT_REACH)

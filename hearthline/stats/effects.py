@@ -10,80 +10,119 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.columns import column, nan_as_null
+from hearthline.functions.columns import column, columns, nan_as_null
 from hearthline.sources.tables import small_table
-from hearthline.stats.moments import mean_of, weight_of
+from hearthline.stats.moments import WEIGHT, mean_of, weight_of
 from hearthline.stats.regression import complete_rows, generalised_inverse
 
-# Bounds the normal equations, which have a cell for each two terms that occur together.
-MAX_TERMS = 4_000
+# Up to about this many levels the normal equations are small enough to solve directly.
+MAX_DIRECT_LEVELS = 1_000
 
 
 def with_fitted_values(
-    df: DataFrame, name: str, target: str, numbers: Sequence[str], categories: Sequence[str]
+    df: DataFrame,
+    name: str,
+    target: str,
+    numbers: Sequence[str],
+    categories: Sequence[str],
+    max_direct_levels: int = MAX_DIRECT_LEVELS,
 ) -> DataFrame:
     """Add the value that an intercept, the numbers and every category level predict together.
 
     Rows, plain or folded, with a missing number or target are dropped. A missing category adds
-    nothing to its row. ``df`` is read three times, so materialize it if it is costly.
+    nothing to its row. ``df`` is read several times, so materialize it if it is costly.
     """
     rows = complete_rows(df, [*numbers, target])
-    *centres, _ = rows.agg(*(mean_of(rows, number) for number in [*numbers, target])).first()
-    # Centred numbers keep the equations well conditioned, however far from zero they lie.
-    amounts = [F.lit(1.0), *(column(n) - (centre or 0.0) for n, centre in zip(numbers, centres))]
-    levels = [nan_as_null(df.schema[category]).cast("string") for category in categories]
-    design = [(F.lit(""), amount) for amount in amounts] + [(level, F.lit(1.0)) for level in levels]
-    effects = _solve(_normal_equations(rows, design, target), target_slot=len(design))
-
-    fitted = sum(amount * effects.get((slot, ""), 0.0) for slot, amount in enumerate(amounts))
-    rows = rows.withColumn(name, fitted)
+    level_count, *centres = rows.agg(
+        sum(map(F.approx_count_distinct, columns(categories)), F.lit(0)),
+        *(F.coalesce(mean_of(rows, number), F.lit(0.0)) for number in numbers),
+    ).first()
+    # Centred numbers keep the problem well conditioned, however far from zero they lie.
+    amounts = {f"_amount_{at}": column(numbers[at]) - centre for at, centre in enumerate(centres)}
+    levels = {
+        f"_level_{at}": nan_as_null(df.schema[category]).cast("string")
+        for at, category in enumerate(categories)
+    }
+    design = rows.withColumns(
+        {**amounts, **levels, WEIGHT: weight_of(rows), "_target": column(target).cast("double")}
+    )
+    fit = _fit_directly if level_count <= max_direct_levels else _fit_iteratively
+    fitted = fit(design, list(amounts), list(levels))
+    return fitted.select(*columns(df.columns), F.col("_fitted").alias(name))
+
+
+def _fit_directly(design: DataFrame, amounts: list[str], levels: list[str]) -> DataFrame:
+    """Aggregate the normal equations in one pass and solve them."""
+    design = design.withColumn("_one", F.lit(1.0))
+    amounts = ["_one", *amounts]
+    effects = _solve(_normal_equations(design, amounts, levels))
+    fitted = sum(F.col(amount) * effects.get((at, ""), 0.0) for at, amount in enumerate(amounts))
+    design = design.withColumn("_fitted", fitted)
     for slot, level in enumerate(levels, start=len(amounts)):
         own = [(text, effect) for (at, text), effect in effects.items() if at == slot]
-        lookup = F.broadcast(small_table(df.sparkSession, own, "_level string, _effect double"))
-        rows = (
-            rows.join(lookup, level == F.col("_level"), "left")
-            .withColumn(name, column(name) + F.coalesce("_effect", F.lit(0.0)))
-            .drop("_level", "_effect")
+        lookup = small_table(design.sparkSession, own, f"{level} string, _effect double")
+        design = (
+            design.join(F.broadcast(lookup), level, "left")
+            .withColumn("_fitted", F.col("_fitted") + F.coalesce("_effect", F.lit(0.0)))
+            .drop("_effect")
         )
-    return rows
+    return design
 
 
-def _normal_equations(
-    rows: DataFrame, design: Sequence[tuple[Column, Column]], target: str
-) -> DataFrame:
-    """Sums of products between the terms of a row, the target taking the last slot."""
+def _normal_equations(design: DataFrame, amounts: list[str], levels: list[str]) -> DataFrame:
+    """Sums of products of each two terms that share a row. A term is a ``slot`` and a ``level``."""
+    slots = [
+        *((F.lit(""), F.col(amount)) for amount in amounts),
+        *((F.col(level), F.lit(1.0)) for level in levels),
+        (F.lit(""), F.col("_target")),
+    ]
     terms = [
         F.struct(F.lit(slot).alias("slot"), level.alias("level"), amount.alias("amount"))
-        for slot, (level, amount) in enumerate([*design, (F.lit(""), column(target) * 1.0)])
+        for slot, (level, amount) in enumerate(slots)
     ]
-    from_here_on = F.slice("terms", F.col("a.slot") + 1, len(terms))
     return (
-        rows.select(weight_of(rows).alias("weight"), F.array(*terms).alias("terms"))
+        design.select(WEIGHT, F.array(*terms).alias("terms"))
         .withColumn("a", F.explode("terms"))
-        .withColumn("b", F.explode(from_here_on))
+        .withColumn("b", F.explode(F.slice("terms", F.col("a.slot") + 1, len(terms))))
         .where(F.col("a.level").isNotNull() & F.col("b.level").isNotNull())
         .groupBy("a.slot", "a.level", "b.slot", "b.level")
-        .agg(F.sum(F.col("weight") * F.col("a.amount") * F.col("b.amount")))
+        .agg(F.sum(F.col(WEIGHT) * F.col("a.amount") * F.col("b.amount")))
     )
 
 
-def _solve(equations: DataFrame, target_slot: int) -> dict[tuple[int, str], float]:
-    """One least-squares coefficient for each ``(slot, level)``."""
-    most_cells = MAX_TERMS * (MAX_TERMS + 1) // 2
-    cells = equations.limit(most_cells + 1).collect()
-    terms = sorted({term for cell in cells for term in (cell[:2], cell[2:4])})
-    if len(terms) > MAX_TERMS:
-        raise ValueError(f"the categories have more than {MAX_TERMS} levels; use coarser ones")
-    if not terms:
+def _solve(equations: DataFrame) -> dict[tuple[int, str], float]:
+    """One least-squares coefficient for each term but the last, which is the target."""
+    cells = {(row[:2], row[2:4]): row[4] for row in equations.collect()}
+    if not cells:
         return {}
-    position = {term: at for at, term in enumerate(terms)}
-    products = np.zeros((len(terms), len(terms)))
-    for cell in cells:
-        a, b = position[cell[:2]], position[cell[2:4]]
-        products[a, b] = products[b, a] = cell[4]
-    target = position[target_slot, ""]
-    inverse, _ = generalised_inverse(products[:target, :target])
-    return dict(zip(terms, (inverse @ products[:target, target]).tolist()))
+    terms = sorted(a for a, b in cells if a == b)
+    products = np.array([[cells.get((min(a, b), max(a, b)), 0.0) for a in terms] for b in terms])
+    inverse, _ = generalised_inverse(products[:-1, :-1])
+    return dict(zip(terms, (inverse @ products[:-1, -1]).tolist()))
+
+
+def _fit_iteratively(design: DataFrame, amounts: list[str], levels: list[str]) -> DataFrame:
+    """Descend to the same fit on sparse vectors, which takes many passes but no square matrix."""
+    indices, vectors = ([f"{level}_{kind}" for level in levels] for kind in ("index", "vector"))
+    regression = LinearRegression(
+        featuresCol="_design",
+        labelCol="_target",
+        weightCol=WEIGHT,
+        predictionCol="_fitted",
+        solver="l-bfgs",
+        maxIter=10_000,
+        tol=1e-15,
+    )
+    stages = [
+        StringIndexer(inputCols=levels, outputCols=indices, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=False),
+        VectorAssembler(inputCols=[*amounts, *vectors], outputCol="_design"),
+        regression,
+    ]
+    return Pipeline(stages=stages).fit(design).transform(design)

@@ -186,7 +186,7 @@ class LeastSquaresFit:
         return F.try_divide("rss", self._residual_degrees())
 
     def _testable(self) -> DataFrame:
-        """The solutions, blanked where no degree of freedom is left to judge them by."""
+        """The solutions, blanked where no degree of freedom is left to test them with."""
         solved = self.solutions.columns[len(self.by) + 1 :]
         judged = self._residual_degrees() > 0
         return self.solutions.withColumns({name: F.when(judged, F.col(name)) for name in solved})

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.functions.text import lower_trim, plain_tokens
-from hearthline.operators.skew import skew_join
+from hearthline.operators.skew import lookup_join
 from hearthline.sources.datasets import load
 
 
@@ -43,13 +43,13 @@ class Lexicon:
         """Null the terms that are stop words. The rows stay, so no document disappears."""
         stops = self.stop_words.select(F.col("word").alias("term"), F.lit(True).alias("_stop"))
         kept = F.when(F.col("_stop").isNull(), F.col("term"))
-        return skew_join(rows, stops, ["term"], "left").withColumn("term", kept).drop("_stop")
+        return lookup_join(rows, stops, ["term"], "left").withColumn("term", kept).drop("_stop")
 
     def lemmatize(self, rows: DataFrame) -> DataFrame:
         """Replace each term that is a known form by its lemma, once only."""
         forms = self.lemmas.select(F.col("form").alias("term"), "lemma")
         base = F.coalesce("lemma", "term")
-        return skew_join(rows, forms, ["term"], "left").withColumn("term", base).drop("lemma")
+        return lookup_join(rows, forms, ["term"], "left").withColumn("term", base).drop("lemma")
 
     def keyword_rows(
         self, documents: DataFrame, keys: Sequence[str], text: Column, lower_first: bool = False

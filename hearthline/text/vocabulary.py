@@ -28,15 +28,16 @@ class TermStatistics:
         """Count the terms of a corpus with one row per document, and store the counts."""
         # Each document lists its distinct terms ahead of all its terms. That way one aggregate
         # counts both documents and occurrences, without ever shuffling by document.
-        cells = (
+        listed = F.posexplode(F.concat("distinct", "terms")).alias("at", "term")
+        is_first = F.col("at") < F.col("distinct_terms")
+        table = (
             corpus.select(terms.alias("terms"))
             .withColumn("distinct", F.array_distinct("terms"))
-            .select(F.array_size("distinct").alias("once"), F.concat("distinct", "terms").alias("all"))
-            .select("once", F.posexplode_outer("all").alias("at", "term"))
-        )
-        table = cells.where(F.col("term").isNotNull()).groupBy("term").agg(
-            F.count_if(F.col("at") >= F.col("once")).alias("occurrences"),
-            F.count_if(F.col("at") < F.col("once")).alias("documents"),
+            .withColumn("distinct_terms", F.array_size("distinct"))
+            .select("distinct_terms", listed)
+            .groupBy("term")
+            .agg(F.count_if(~is_first), F.count_if(is_first))
+            .toDF("term", "occurrences", "documents")
         )
         return cls(materialize(table), corpus.count())
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.operators.skew import skew_join
+from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.text.vocabulary import idf
 
@@ -29,7 +29,7 @@ def with_own_idf(counts: DataFrame, documents: int) -> DataFrame:
     """
     counts = materialize(counts)
     weights = counts.groupBy("term").agg(idf(F.count("*"), documents).alias("idf"))
-    return skew_join(counts, materialize(weights), ["term"])
+    return lookup_join(counts, materialize(weights), ["term"])
 
 
 def unit_length(weight: Column, keys: Sequence[str]) -> Column:

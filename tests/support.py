@@ -88,7 +88,7 @@ def assert_same_rows(actual: DataFrame | list, expected: Iterable, tolerance: fl
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """Compare a result's columns and rows with what DuckDB gives."""
-    expected = duck(data_dir).execute(statement).to_arrow_table()
+    expected = duck(data_dir).sql(statement).to_arrow_table()
     assert result.columns == expected.column_names
     assert_same_rows(result, rows_of(expected))
 

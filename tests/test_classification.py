@@ -64,7 +64,8 @@ def test_the_forest_ranks_as_well_as_the_one_in_mllib(spark, small_dir):
     ours = model.transform(examples.held_out).select(F.col("targets")[0], F.col("scores")[0])
 
     def for_mllib(rows):
-        vectors = model.stages[2].mllib_vectors(PipelineModel(model.stages[:2]).transform(rows), "v")
+        prepared = PipelineModel(model.stages[:2]).transform(rows)
+        vectors = model.stages[2].mllib_vectors(prepared, "v")
         return vectors.select(F.sign(F.col("targets")[0]).alias("label"), "v")
 
     forest = RandomForestClassifier(featuresCol="v", numTrees=100, maxDepth=15, seed=15)

@@ -33,7 +33,9 @@ def test_percent_is_a_fraction(spark):
 def test_dates_must_be_real_and_written_in_full(spark):
     good = "2024-11-12"
     one_changed = [good[:at] + c + good[at + 1 :] for at in range(10) for c in " T-+0\t٣"]
-    two_changed = [d[:at] + c + d[at + 1 :] for d in one_changed for at in range(10) for c in " T-1"]
+    two_changed = [
+        raw[:at] + c + raw[at + 1 :] for raw in one_changed for at in range(10) for c in " T-1"
+    ]
     texts = [*DATES, *one_changed, *two_changed]
 
     def expected(raw):
@@ -101,7 +103,8 @@ def test_packed_labels_count_by_position_and_last_character(spark):
     texts = ["a-b-1;c-0", "a-b-2;c-10;d-1", "a-x", ";c-1", None]
     assert apply(spark, lambda v: packed.digits(v, 2), texts) == ["10", "20", "??", "?1", "??"]
     assert apply(spark, packed.item_names, texts[:1]) == [["a-b", "c"]]
-    assert apply(spark, packed.digit_list, ["2?0"]) == [[2, None, 0]]
+    assert apply(spark, lambda v: packed.digit_at(v, 1), ["2?0", "?7?"]) == [None, 7]
+    assert apply(spark, packed.digit_list, ["210"]) == [[2, 1, 0]]
 
 
 @pytest.mark.parametrize("degrees", [1, 4, 250, 10**6])

@@ -139,7 +139,17 @@ def test_training_from_a_named_table_and_scoring_with_the_saved_model(spark, sma
     assert frame["accuracy"]["needs_relief"] > 0.75
     assert spark.read.parquet(f"{tmp_path}/model-reports/chosen_setting").first().max_depth == 30
 
-    cli.main(["score", f"{tmp_path}/model", f"{small_dir}/incoming_messages.parquet", str(tmp_path)])
+    incoming = f"{small_dir}/incoming_messages.parquet"
+    cli.main(["score", f"{tmp_path}/model", incoming, str(tmp_path)])
     scored = spark.read.parquet(f"{tmp_path}/scored_messages")
     texts = load(spark, small_dir, "incoming_messages").dropna(subset="message").distinct().count()
     assert_same_rows(scored.groupBy("label").count(), [(label, texts) for label in LABELS])
+
+
+def test_any_query_runs_by_name(spark, tiny_dir, tmp_path):
+    cli.main(["query", "hosts.monthly_price_by_host_type", tiny_dir, str(tmp_path)])
+    result = spark.read.parquet(f"{tmp_path}/result")
+    assert_matches_sql(result, hosts_sql.MONTHLY_PRICE_BY_HOST_TYPE, tiny_dir)
+    assert "superhost" in spark.read.parquet(f"{tmp_path}/monthly_host_type_mean_price").columns
+    with pytest.raises(SystemExit):
+        cli.main(["query", "hosts.no_such_query", tiny_dir, str(tmp_path)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hearthline.operators.joins import merge, prune_and_merge
 from hearthline.operators.ordered import running_total
-from hearthline.operators.skew import JOIN_TYPES, hot_keys, plain_join, skew_join
+from hearthline.operators.skew import JOIN_TYPES, hot_keys, skew_join
 from hearthline.sources.tables import small_table
 from tests.data_folders import NAN
 from tests.support import assert_same_rows, configured, plan_of, rows_of
@@ -66,7 +66,7 @@ def test_salting_changes_no_row(spark, no_broadcast, how, hot_left, hot_right, m
     right = skewed(spark, 4500, hot_right, "b").union(null_key).selectExpr("int(key) key", "b")
     salted = skew_join(left, right, ["key"], how, match_nulls)
     assert "_salt" in plan_of(salted)
-    assert_same_rows(salted, rows_of(plain_join(left, right, ["key"], how, match_nulls)))
+    assert_same_rows(salted, rows_of(skew_join(left, right, ["key"], how, match_nulls, "neither")))
 
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])

@@ -38,7 +38,8 @@ def r_squared(predictors, target) -> float:
 
 
 def policy_and_type(days: pd.DataFrame) -> pd.DataFrame:
-    levels = [("cancellation_policy", "strict"), *(("property_type", t) for t in MAIN_PROPERTY_TYPES)]
+    types = [("property_type", name) for name in MAIN_PROPERTY_TYPES]
+    levels = [("cancellation_policy", "strict"), *types]
     return pd.DataFrame({f"{name}_{level}": days[name] == level for name, level in levels})
 
 
@@ -107,7 +108,8 @@ def test_the_size_model(spark, data_dir):
 
     skew, kurtosis = (np.mean((residuals / residuals.std()) ** power) for power in (3, 4))
     diagnostics = (
-        n, skew, kurtosis, n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4), k_squared(skew, kurtosis, n),
+        n, skew, kurtosis, n / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4),
+        k_squared(skew, kurtosis, n),
         np.square(np.diff(residuals)).sum() / np.square(residuals).sum(),
     )
     assert_same_rows(price_models.price_residual_diagnostics(spark, data_dir), [diagnostics])
@@ -145,7 +147,8 @@ def test_expected_prices_are_the_fitted_values(spark, data_dir):
 
 def test_backward_elimination_refits_every_sub_model(spark, data_dir):
     days = complete(priced_days(data_dir), SIZE)
-    left, price, n = pd.concat([days[SIZE], policy_and_type(days)], axis=1), days["price"], len(days)
+    left = pd.concat([days[SIZE], policy_and_type(days)], axis=1)
+    price, n = days["price"], len(days)
     expected, removed = [], None
     for step in range(7):
         r2, count = r_squared(left, price), left.shape[1]
@@ -173,7 +176,8 @@ def test_host_gaps_overall_and_by_segment(spark, data_dir):
     overall = (*map(len, samples), *(s.mean() for s in samples), *pooled_test(*samples))
     assert_same_rows(hosts.host_price_comparison(spark, data_dir), [overall], 1e-4)
 
-    segments = [(key, host_samples(d)) for key, d in days.groupby(["property_type", "year", "month"])]
+    groups = days.groupby(["property_type", "year", "month"])
+    segments = [(key, host_samples(rows)) for key, rows in groups]
     expected = [
         (*key, *map(len, samples), *pooled_test(*samples))
         for key, samples in segments

@@ -146,13 +146,15 @@ def test_serial_correlation_runs_on_across_tasks_and_batches(spark, sample):
     assert (found.n, found.durbin_watson) == (600, pytest.approx(expected, rel=1e-12))
 
 
-def test_fitted_values_are_unique_although_indicators_are_collinear(spark, sample):
+@pytest.mark.parametrize("direct_levels", [100, 0], ids=["direct", "iterative"])
+def test_fitted_values_are_unique_although_indicators_are_collinear(spark, sample, direct_levels):
     frame = sample.assign(twin=sample["rating"], parity=sample["key"] % 2, day=sample["day"] + 1e6)
     categories = ["rating", "twin", "parity"]
     dummies = pd.get_dummies(frame[categories], columns=categories)
     design = np.column_stack([np.ones(len(frame)), sample["day"], dummies])
     expected = design @ np.linalg.lstsq(design, frame["price"])[0]
-    fitted = with_fitted_values(spark.createDataFrame(frame), "fit", "price", ["day"], categories)
+    table = spark.createDataFrame(frame)
+    fitted = with_fitted_values(table, "fit", "price", ["day"], categories, direct_levels)
     assert_same_rows(fitted.select("price", "fit"), zip(frame["price"], expected), 1e-8)
 
 

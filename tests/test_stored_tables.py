@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -73,7 +74,9 @@ def test_a_late_change_does_not_overwrite_a_newer_one(spark, tmp_path):
     assert_same_rows(table.read(), expected)
 
 
-@pytest.mark.parametrize("name", ["calendar_table_replace", "message_upsert", "booked_ratio_refresh"])
+@pytest.mark.parametrize(
+    "name", ["calendar_table_replace", "message_upsert", "booked_ratio_refresh"]
+)
 def test_a_second_run_leaves_nothing_of_the_first(spark, tiny_dir, awkward_dir, tmp_path, name):
     query = getattr(upkeep, name)
     query(spark, awkward_dir, str(tmp_path))
@@ -119,7 +122,7 @@ def test_a_long_report_is_also_stored_wide(spark, tiny_dir, tmp_path):
     days = priced_days(tiny_dir)
     expected = days.pivot_table("id", ["year", "month"], "cancellation_policy", "nunique")
     assert list(wide.columns) == ["year", "month", *expected.columns]
-    assert wide.fillna(0).to_numpy().tolist() == expected.reset_index().fillna(0).to_numpy().tolist()
+    np.testing.assert_array_equal(wide.to_numpy(float), expected.reset_index().to_numpy(float))
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -63,7 +63,8 @@ def test_nan_is_missing_to_every_row_operator(gappy):
 
 
 def test_the_latest_row_keeps_its_nulls_and_null_is_earliest(spark):
-    table = small_table(spark, [("x", 1, None), (None, 1, 2), ("y", 1, 1)], "v string, k int, at int")
+    versions = [("x", 1, None), (None, 1, 2), ("y", 1, 1)]
+    table = small_table(spark, versions, "v string, k int, at int")
     assert rows_of(rows.latest_per_key(table, ["k"], ["at"])) == [(None, 1, 2)]
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hearthline.plans import aggregates, joins, table_shapes, values
+from hearthline.plans import aggregates, joins, prices, prices_sql, table_shapes, values
 from hearthline.plans.shared_sql import (
     DAY_STATE,
     HOST_TYPE,
@@ -66,7 +66,8 @@ def test_a_pivot_on_two_columns(spark, awkward_dir):
     days = duck(awkward_dir).sql(
         f"{WITH_PRICED} SELECT year, month, host_type, {DAY_STATE} AS state FROM days"
     )
-    expected = days.df().value_counts().unstack(["host_type", "state"]).sort_index().sort_index(axis=1)
+    expected = days.df().value_counts().unstack(["host_type", "state"])
+    expected = expected.sort_index().sort_index(axis=1)
     found = aggregates.day_states_by_host_type(spark, awkward_dir).toPandas()
     assert list(found.columns[2:]) == ["_".join(level) for level in expected.columns]
     np.testing.assert_array_equal(found.iloc[:, 2:].to_numpy(float), expected.to_numpy(float))
@@ -89,3 +90,8 @@ def test_label_columns_follow_the_first_text(spark, tiny_dir):
     found = table_shapes.expand_packed_labels(spark, tiny_dir)
     assert found.columns == ["id", *names]
     assert_same_rows(found, [(key, *digits(text)) for key, text in rows])
+
+
+def test_required_columns_can_be_chosen_by_position(spark, awkward_dir):
+    found = prices.priced_days(spark, awkward_dir, required=[3, 1, 4, "bedrooms"])
+    assert_matches_sql(found, f"{prices_sql.PRICED_DAYS} WHERE bedrooms NOTNULL", awkward_dir)

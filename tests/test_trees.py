@@ -56,7 +56,8 @@ def test_every_split_is_the_best_among_its_levels_candidates(data):
     routed = tree.route(block)
     for node, (inside, target) in members.items():
         assert ((routed == node).any(axis=1) == inside).all()
-        assert (tree.rows[node], tree.positives[node]) == (weight @ inside, weight @ (inside & target))
+        assert tree.rows[node] == weight @ inside
+        assert tree.positives[node] == weight @ (inside & target)
 
 
 def test_a_cut_tree_equals_a_shallow_one(data):
