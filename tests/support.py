@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from hearthline.functions.scalars import ColumnFunction
 from hearthline.plans.shared_sql import WITH_PRICED
 from hearthline.sources.tables import small_table
-from tests.data_folders import TABLES
 
 
 @contextmanager
@@ -38,10 +37,9 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in a data folder."""
     connection = duckdb.connect()
-    for table in TABLES:
-        path = Path(data_dir) / f"{table}.parquet"
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
     return connection
 
 
