@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+
+from hearthline.functions.scalars import without_last
 
 PLAIN_NUMBER = r"\A *-?[0-9]+(?:\.[0-9]+)? *\z"
 FULL_DATE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
+WHOLE_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
 def _number_without(text: Column, symbols: str) -> Column:
@@ -48,9 +50,11 @@ def or_fail(parsed: Column, text: Column, what: str) -> Column:
     return F.coalesce(parsed, F.when(text.isNotNull(), F.raise_error(complaint)))
 
 
-def cast_text(
-    text: Column, data_type: DataType | str, strict: bool = True, what: str = "value"
-) -> Column:
+def cast_text(text: Column, type_name: str, strict: bool = True, what: str = "value") -> Column:
     """Cast text. Bad text fails the job if ``strict`` and becomes null otherwise."""
-    parsed = text.try_cast(data_type)
+    number = text
+    if type_name in WHOLE_NUMBER_TYPES:
+        # Tools that hold integers with gaps as floats export 3 as 3.0.
+        number = F.when(text.endswith(".0"), without_last(text, 2)).otherwise(text)
+    parsed = number.try_cast(type_name)
     return or_fail(parsed, text, what) if strict else parsed

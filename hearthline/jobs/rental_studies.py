@@ -26,7 +26,7 @@ from hearthline.rentals.reporting import round_p_values
 from hearthline.scratch import materialize
 from hearthline.sources.reports import ReportFolder
 from hearthline.stats.correlation import correlation
-from hearthline.stats.moments import WEIGHT, count_of, mean_of
+from hearthline.stats.moments import WEIGHT, count_of, mean_of, value_counts
 from hearthline.stats.regression import LeastSquaresFit
 
 # The studies ask about these columns, so pruning spares them even if they are sparse or constant.
@@ -93,10 +93,11 @@ class _Study:
 
     def host_tables(self) -> Tables:
         market, folded = self.market, self.prices
-        days = market.priced_days(hosts.HOST_FLAG)
+        flag = hosts.HOST_FLAG
+        counts = materialize(value_counts(market.priced_days(flag), "price", [flag]))
         return {
-            "host_price_summaries": lambda: hosts.price_summaries(days),
-            "host_price_densities": lambda: hosts.price_densities(days),
+            "host_price_summaries": lambda: hosts.price_summaries(counts),
+            "host_price_densities": lambda: hosts.price_densities(counts),
             "host_type_shares": lambda: hosts.host_type_shares(folded),
             "monthly_price_by_host_type": lambda: hosts.monthly_host_prices(folded),
             "monthly_price_by_property_and_host": lambda: hosts.property_and_host_prices(folded),

@@ -101,7 +101,6 @@ def price_gap_test(prices: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def segment_gap_tests(prices: DataFrame) -> DataFrame:
     """:func:`price_gap_test` in each property type and month with two or more prices a side."""
-    typed = prices.where(F.col("property_type").isNotNull())
-    tests = price_gap_test(typed, ["property_type", *MONTH])
+    tests = price_gap_test(prices, ["property_type", *MONTH])
     testable = tests.where(F.least("superhost_days", "regular_days") >= 2)
     return testable.drop("superhost_mean", "regular_mean")

@@ -87,8 +87,7 @@ def strong_pairs(market: Market) -> DataFrame:
 
 def neighbourhood_fits(market: Market) -> DataFrame:
     """What a further guest or bedroom adds to the price in each neighbourhood."""
-    folded = market.folded_prices(NEIGHBOURHOOD, *SIZE).where(F.col(NEIGHBOURHOOD).isNotNull())
-    prices = materialize(complete_rows(folded, SIZE))
+    prices = materialize(complete_rows(market.folded_prices(NEIGHBOURHOOD, *SIZE), SIZE))
     fits = fit_least_squares(prices, "price", SIZE, by=[NEIGHBOURHOOD]).estimates()
     return fits.join(listing_counts(prices, [NEIGHBOURHOOD]), NEIGHBOURHOOD).select(
         NEIGHBOURHOOD,

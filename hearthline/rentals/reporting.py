@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 P_VALUE_DECIMALS = 6
+PRICE_STATISTICS = ("mean", "std", "min", "max")
 
 
 def round_p_values(df: DataFrame) -> DataFrame:
@@ -16,4 +17,4 @@ def round_p_values(df: DataFrame) -> DataFrame:
 
 def as_price_statistics(df: DataFrame) -> DataFrame:
     """Rename ``mean``, ``std``, ``min`` and ``max`` to say that they describe prices."""
-    return df.withColumnsRenamed({name: f"{name}_price" for name in ("mean", "std", "min", "max")})
+    return df.withColumnsRenamed({name: f"{name}_price" for name in PRICE_STATISTICS})

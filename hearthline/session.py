@@ -12,9 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Calendars compress to a few bytes a row and are costly to parse, so even a small file is
-    # worth splitting over the cores.
+    # Parsing and tokenising cost much for every stored byte, so even a small table is worth
+    # splitting over the cores.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording the Python call site of every expression dominates planning for wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Bounds a micro-batch, so that a backlog is worked off in steps that each commit their progress.
-BYTES_PER_BATCH = 64 * 1024**3
+# Bounds a micro-batch, and with it what a hot key can send to one task. A backlog is worked off in
+# steps that each commit their progress.
+BYTES_PER_BATCH = 8 * 1024**3
 
 
 def table_path(data_dir: str, table: str) -> str:

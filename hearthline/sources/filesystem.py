@@ -1,7 +1,9 @@
-"""The two folder operations that DataFrames lack, on whatever file system a path names."""
+"""The few folder operations that DataFrames lack, on whatever file system a path names."""
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import SparkSession
 
 
@@ -16,6 +18,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(hadoop_path) or ())
 
 
+def require_replaceable(spark: SparkSession, path: str, what: str, *patterns: str) -> None:
+    """Fail unless ``path`` is free, or a folder whose visible entries all match the patterns.
+
+    Spark's overwrite mode clears whatever it finds, so a mistyped path would otherwise cost data.
+    """
+    files, hadoop_path = _resolve(spark, path)
+    if not files.exists(hadoop_path):
+        return
+    for status in files.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if not any(fnmatchcase(name, pattern) for pattern in ("[._]*", *patterns)):
+            raise FileExistsError(f"{path} is not {what}, as it holds {name}; not replacing it")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes when the application ends. An existing path is never adopted."""
     files, hadoop_path = _resolve(spark, path)

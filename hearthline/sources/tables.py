@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hearthline.sources.filesystem import require_replaceable
+
 
 def _is_folder(name: str) -> bool:
     return "/" in name
@@ -32,6 +34,9 @@ def replace_table(
     Nothing is ever appended, so running again after a stop leaves one complete table.
     ``location`` keeps the files of a catalog table outside the warehouse folder.
     """
+    folder = name if _is_folder(name) else location
+    if folder:
+        require_replaceable(df.sparkSession, folder, "a stored table", "part-*.parquet", "*=*")
     writer = df.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

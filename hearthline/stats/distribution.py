@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from hearthline.functions.columns import column, columns, finite
 from hearthline.operators.aggregate import group_present
 from hearthline.operators.ordered import running_total
-from hearthline.operators.rows import drop_missing
 from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.stats.moments import WEIGHT, group_moments, value_counts
@@ -36,16 +35,12 @@ class Distribution:
     """
 
     def __init__(self, df: DataFrame, value: str, by: Sequence[str] = ()):
-        counts = value_counts(drop_missing(df, by), value, by)
+        counts = value_counts(df, value, by)
         # The constant gives ungrouped data a key to join on.
         group = F.struct(F.lit(0).alias("_all"), *columns(by)).alias("group")
         self._by = [F.col("group")[name].alias(name) for name in by]
         self._counts = materialize(counts.select(group, column(value).alias("value"), WEIGHT))
-        extremes = self._counts.groupBy("group").agg(
-            F.min("value").alias("min"), F.max("value").alias("max")
-        )
-        moments = group_moments(self._counts, "value", ["group"])
-        self._groups = materialize(moments.join(extremes, "group"))
+        self._groups = materialize(group_moments(self._counts, "value", ["group"]))
 
     def describe(self) -> DataFrame:
         """``n, mean, std, min, q1, median, q3, max``, the quartiles exact and interpolated."""

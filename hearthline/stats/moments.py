@@ -3,7 +3,11 @@
 :func:`fold` shrinks a fact table to one row per key while keeping everything that a mean,
 variance, correlation or regression needs. Folding before a join removes hot keys and most of the
 shuffle, and the statistics in this package give the same answers for folded rows as for the rows
-they came from.
+they came from. They all leave out rows with a missing group value.
+
+Spark's own moment aggregates are accurate far from zero but take no weights. So rows of equal
+weight are aggregated first, and those partial results are then pooled around their common mean.
+Weights that add up to n take fewer than sqrt(2n) values, which bounds the second step.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import column, columns, finite
+from hearthline.operators.rows import drop_missing
 
 # In folded rows: how many original rows each stands for.
 WEIGHT = "_weight"
@@ -25,6 +30,11 @@ def _scatter_name(first: str, second: str) -> str:
     return "_scatter:" + ":".join(sorted((first, second)))
 
 
+def _extreme_names(value: str) -> tuple[str, str]:
+    """The columns with the least and the greatest value inside a folded row."""
+    return f"_min:{value}", f"_max:{value}"
+
+
 def _varies(value: Column) -> Column:
     return F.min(value) != F.max(value)
 
@@ -44,6 +54,11 @@ def fold(df: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
     return df.groupBy(columns(by)).agg(
         F.count("*").alias(WEIGHT),
         *(_mean(number).alias(name) for name, number in numbers.items()),
+        *(
+            extreme(number).alias(alias)
+            for name, number in numbers.items()
+            for extreme, alias in zip((F.min, F.max), _extreme_names(name))
+        ),
         *(
             _scatter(numbers[first], numbers[second]).alias(_scatter_name(first, second))
             for first, second in combinations_with_replacement(values, 2)
@@ -72,7 +87,7 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     """Fold equal finite values of each group. Unlike :func:`fold`, this keeps the distribution."""
     if _scatter_name(value, value) in df.columns:
         raise ValueError(f"{value} has been folded to means, so its distribution is gone")
-    numbers = df.withColumn(value, finite(column(value))).where(column(value).isNotNull())
+    numbers = drop_missing(df.withColumn(value, finite(column(value))), [*by, value])
     return numbers.groupBy(columns([*by, value])).agg(count_of(df).alias(WEIGHT))
 
 
@@ -81,15 +96,11 @@ def pair_moments(df: DataFrame, values: Sequence[str], by: Sequence[str] = ()) -
 
     Returns one row per group and pair of positions ``i <= j`` that has such rows, with ``n``,
     ``mean_x``, ``mean_y`` and the centred sums of squares and products ``sxx``, ``syy``, ``sxy``.
-
-    Spark's own moment aggregates are accurate far from zero but take no weights. So rows of equal
-    weight are aggregated first, and those partial results are then pooled around their common
-    mean. Weights that add up to n take fewer than sqrt(2n) values, which bounds the second step.
     """
     x, y = F.col("x"), F.col("y")
     pair = columns([*by, "i", "j"])
     partial = (
-        _pairs(df, values, by)
+        _pairs(drop_missing(df, by), values, by)
         .groupBy(*pair, WEIGHT)
         .agg(
             F.sum(WEIGHT).alias("n"),
@@ -101,16 +112,9 @@ def pair_moments(df: DataFrame, values: Sequence[str], by: Sequence[str] = ()) -
             ),
         )
     )
-
-    def centre(value: Column) -> Column:
-        whole = Window.partitionBy(pair)
-        low, high = F.min(value).over(whole), F.max(value).over(whole)
-        mean = F.sum(value * F.col("n")).over(whole) / F.sum("n").over(whole)
-        return F.when(low == high, low).otherwise(mean)
-
     dx, dy = x - F.col("mean_x"), y - F.col("mean_y")
     return (
-        partial.withColumns({"mean_x": centre(x), "mean_y": centre(y)})
+        partial.withColumns({"mean_x": _common_mean(x, pair), "mean_y": _common_mean(y, pair)})
         .groupBy(*pair, "mean_x", "mean_y")
         .agg(
             F.sum("n").alias("n"),
@@ -122,6 +126,14 @@ def pair_moments(df: DataFrame, values: Sequence[str], by: Sequence[str] = ()) -
     )
 
 
+def _common_mean(value: Column, group: Sequence[Column]) -> Column:
+    """The mean of a group's partial means, each of ``n`` rows; exact if they are all equal."""
+    whole = Window.partitionBy(*group)
+    low, high = F.min(value).over(whole), F.max(value).over(whole)
+    mean = F.sum(value * F.col("n")).over(whole) / F.sum("n").over(whole)
+    return F.when(low == high, low).otherwise(mean)
+
+
 def _pairs(df: DataFrame, values: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Each row once per pair of its finite columns. They are aggregated in the same stage."""
     folded = [name for name in values if _scatter_name(name, name) in df.columns]
@@ -155,12 +167,42 @@ def _pairs(df: DataFrame, values: Sequence[str], by: Sequence[str]) -> DataFrame
     )
 
 
-def group_moments(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n``, ``mean``, ``sum_of_squares`` and the sample ``std`` of a value in each group."""
-    return pair_moments(df, [value], by).select(
-        *columns(by),
-        "n",
-        F.col("mean_x").alias("mean"),
-        F.col("sxx").alias("sum_of_squares"),
-        F.sqrt(F.try_divide("sxx", F.col("n") - 1)).alias("std"),
+def group_moments(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """``n, mean, sum_of_squares, min, max`` and the sample ``std`` of a value in each group."""
+    x, group = finite(column(value)), columns(by)
+    inside, low, high = F.lit(0.0), x, x
+    if _scatter_name(value, value) in df.columns:
+        inside, low, high = columns([_scatter_name(value, value), *_extreme_names(value)])
+    partial = (
+        drop_missing(df, by)
+        .where(x.isNotNull())
+        .withColumn(WEIGHT, weight_of(df))
+        .groupBy(*group, WEIGHT)
+        .agg(
+            F.sum(WEIGHT).alias("n"),
+            _mean(x).alias("x"),
+            (_scatter(x, x) * F.col(WEIGHT) + F.sum(inside)).alias("sxx"),
+            F.min(low).alias("min"),
+            F.max(high).alias("max"),
+        )
+    )
+    between = F.col("n") * (F.col("x") - F.col("mean")) ** 2
+    pooled = (
+        partial.withColumn("mean", _common_mean(F.col("x"), group))
+        .groupBy(*group, "mean")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(F.col("sxx") + between).alias("sum_of_squares"),
+            F.min("min").alias("min"),
+            F.max("max").alias("max"),
+        )
+    )
+    return pooled.withColumn("std", F.sqrt(F.try_divide("sum_of_squares", F.col("n") - 1)))
+
+
+def as_folded(moments: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Turn groups' ``n, mean, std, min, max`` into folded rows, to pool them with further ones."""
+    scatter = F.coalesce(F.col("std") ** 2 * (F.col("n") - 1), F.lit(0.0))
+    return moments.select(*columns(by), "n", "mean", "min", "max", scatter).toDF(
+        *by, WEIGHT, value, *_extreme_names(value), _scatter_name(value, value)
     )

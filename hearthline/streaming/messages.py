@@ -10,11 +10,11 @@ from hearthline.functions.text import token_count
 from hearthline.messages.labels import LABEL_COUNT, MESSAGE_COLUMNS, label_digits
 from hearthline.ml.classifier import classify, load_model, save_model
 from hearthline.sources import filesystem
-from hearthline.streaming.joins import salted_join
+from hearthline.streaming.operators import drop_repeats, salted_join
 from hearthline.streaming.sinks import RunningStream, StreamOutput
 
 # It is part of the join's state, so it must not change between the runs of one stream.
-MESSAGE_SALTS = 4
+MESSAGE_SALTS = 8
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
@@ -29,8 +29,8 @@ def label_messages(
 
     Repeats are dropped on each side first, so every joined row is new.
     """
-    texts = messages.select(*MESSAGE_COLUMNS).distinct()
-    values = label_digits(categories, labels).withColumnRenamed("digits", "label_values").distinct()
+    texts = drop_repeats(messages.select(*MESSAGE_COLUMNS))
+    values = drop_repeats(label_digits(categories, labels).toDF("id", "label_values"))
     return output.append("labelled_messages", salted_join(texts, values, "id", salts))
 
 
@@ -46,7 +46,7 @@ def score_messages(incoming: DataFrame, model_path: str, output: StreamOutput) -
         predicted = F.when(F.col("message").isNotNull(), F.col("predicted"))
         return classify(model, batch).select("delivery_id", "id", predicted.alias("predicted"))
 
-    new = incoming.select("delivery_id", "id", "message").dropDuplicates(["delivery_id"])
+    new = drop_repeats(incoming.select("delivery_id", "id", "message"), "delivery_id")
     return output.append_transformed(name, new, score)
 
 
@@ -72,7 +72,7 @@ def track_volume(incoming: DataFrame, output: StreamOutput) -> RunningStream:
     )
     keys = ["sent_day", "genre"]
     volume = (
-        measured.dropDuplicates(["delivery_id"])
+        drop_repeats(measured, "delivery_id")
         .groupBy(keys)
         .agg(
             F.count("*").alias("deliveries"),

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.rows import drop_missing, recode_values
+from hearthline.functions.columns import columns
+from hearthline.operators.rows import recode_values
 from hearthline.rentals.fields import FLAG_WORDS, MONTH
-from hearthline.rentals.hosts import with_host_type
+from hearthline.rentals.hosts import HOST_FLAG, with_host_type
 from hearthline.rentals.market import Market, day_counts, typed_calendar, with_booked_ratio
+from hearthline.rentals.reporting import PRICE_STATISTICS
 from hearthline.rentals.upkeep import CALENDAR_FEED, with_bad_dates, with_real_dates
-from hearthline.streaming.joins import salted_join
+from hearthline.stats.moments import as_folded, group_moments
+from hearthline.streaming.operators import drop_repeats
 from hearthline.streaming.sinks import RunningStream, StreamOutput
 
-LISTING_SALTS = 32
-
 
 def track_booked_ratios(calendar: DataFrame, output: StreamOutput) -> RunningStream:
     """Keep ``booked_ratios``: the booked and free days of every listing id seen."""
@@ -25,24 +26,24 @@ def track_booked_ratios(calendar: DataFrame, output: StreamOutput) -> RunningStr
 def track_host_prices(
     calendar: DataFrame, listings: DataFrame, output: StreamOutput
 ) -> RunningStream:
-    """Keep ``monthly_host_prices``: price statistics per month and host type."""
-    market = Market.from_raw(calendar, listings)
-    hosts = with_host_type(market.listings).select(F.col("id").alias("listing_id"), "host_type")
-    days = market.calendar_rows("date", "price")
+    """Keep ``monthly_host_prices``: price statistics per month and host type.
+
+    Each batch is folded per listing and month before it meets the listings, so a hot listing costs
+    nothing in the join. The folded rows are then pooled with the stored figures.
+    """
     keys = [*MONTH, "host_type"]
-    low, high, spread = F.min("price"), F.max("price"), F.stddev_samp("price")
-    statistics = (
-        salted_join(days, drop_missing(hosts), "listing_id", LISTING_SALTS)
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("priced_days"),
-            F.avg("price").alias("mean_price"),
-            F.when(low < high, spread).when(F.count("*") > 1, 0.0).alias("std_price"),
-            low.alias("min_price"),
-            high.alias("max_price"),
-        )
-    )
-    return output.upsert("monthly_host_prices", statistics, keys)
+    names = {"n": "priced_days", **{name: f"{name}_price" for name in PRICE_STATISTICS}}
+
+    def add(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+        market = Market.from_raw(batch, listings)
+        prices = with_host_type(market.folded_prices(HOST_FLAG, per=MONTH))
+        if stored is not None:
+            moments = stored.select(*keys, *names.values()).toDF(*keys, *names)
+            earlier = as_folded(moments, "price", keys)
+            prices = earlier.unionByName(prices.select(columns(earlier.columns)))
+        return group_moments(prices, "price", keys).select(*keys, *names).withColumnsRenamed(names)
+
+    return output.accumulate("monthly_host_prices", calendar, add)
 
 
 def track_latest_days(updates: DataFrame, output: StreamOutput) -> RunningStream:
@@ -50,12 +51,12 @@ def track_latest_days(updates: DataFrame, output: StreamOutput) -> RunningStream
 
     Updates with a bad date go to ``quarantine``. Redeliveries count once in both.
     """
-    distinct = typed_calendar(with_real_dates(updates).dropDuplicates(["update_id"]))
+    distinct = typed_calendar(drop_repeats(with_real_dates(updates), "update_id"))
     latest = F.max(F.struct(*CALENDAR_FEED.version, "available", "price"))
     days = distinct.groupBy(*CALENDAR_FEED.keys).agg(
         *(latest[name].alias(name) for name in ("update_id", "available", "price")),
         F.count("*").alias("changes"),
     )
     tracking = output.upsert("latest_days", recode_values(days, FLAG_WORDS), CALENDAR_FEED.keys)
-    set_aside = with_bad_dates(updates).dropDuplicates(["update_id"])
+    set_aside = drop_repeats(with_bad_dates(updates), "update_id")
     return tracking.alongside(output.append("quarantine", set_aside))

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthline.sources import filesystem
@@ -72,6 +73,29 @@ class StreamOutput:
 
         return RunningStream([query], read)
 
+    def accumulate(
+        self, name: str, rows: DataFrame, add: Callable[[DataFrame | None, DataFrame], DataFrame]
+    ) -> RunningStream:
+        """Keep a small table of totals, which ``add`` extends by each batch, starting from None.
+
+        The totals are stored in one write with the number of their last batch, so a batch that is
+        replayed after a stop is recognised and not added twice.
+        """
+        spark = rows.sparkSession
+        table = KeyedTable(spark, f"{self.folder}/{name}", keys=())
+
+        def write(batch: DataFrame, number: int) -> None:
+            stored = table.read() if table.exists() else None
+            if stored is None or stored.where(F.col("last_batch") >= number).isEmpty():
+                table.replace(add(stored, batch).withColumn("last_batch", F.lit(number)))
+
+        def read() -> DataFrame:
+            if table.exists():
+                return table.read().drop("last_batch")
+            return add(None, spark.createDataFrame([], rows.schema))
+
+        return RunningStream([self._start(spark, name, rows.writeStream.foreachBatch(write))], read)
+
     def append(self, name: str, rows: DataFrame) -> RunningStream:
         """Add rows to a Parquet table exactly once."""
         spark, path = rows.sparkSession, f"{self.folder}/{name}"

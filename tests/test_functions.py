@@ -48,8 +48,8 @@ def test_dates_must_be_real_and_written_in_full(spark):
 
 
 def test_a_strict_cast_names_the_bad_text(spark):
-    assert apply(spark, lambda v: parsing.cast_text(v, "int"), ["7", None]) == [7, None]
-    assert apply(spark, lambda v: parsing.cast_text(v, "int", strict=False), ["x"]) == [None]
+    assert apply(spark, lambda v: parsing.cast_text(v, "int"), ["7", "8.0", None]) == [7, 8, None]
+    assert apply(spark, lambda v: parsing.cast_text(v, "int", strict=False), ["8.5"]) == [None]
     with pytest.raises(SparkRuntimeException, match="bad count: 'x'"):
         spark.range(1).select(parsing.cast_text(F.lit("x"), "int", what="count")).collect()
 

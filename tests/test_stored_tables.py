@@ -1,15 +1,16 @@
 """Replacing, upserting and merging stored tables, also after a stop."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hearthline import scratch
+from hearthline.ml.classifier import save_model
 from hearthline.plans import data_quality, prices, upkeep, upkeep_sql
 from hearthline.sources import filesystem
 from hearthline.sources.feeds import ChangeFeed
@@ -28,6 +29,16 @@ def test_no_row_of_a_replaced_table_survives(spark, tmp_path, in_catalog):
     assert rows_of(read_table(spark, name)) == [(3, "b")]
 
 
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "messages.csv").write_text("id\n1\n")
+    for target in (tmp_path, tmp_path / "messages.csv"):
+        with pytest.raises(FileExistsError, match="messages.csv"):
+            replace_table(spark.range(1), str(target))
+        with pytest.raises(FileExistsError, match="messages.csv"):
+            save_model(PipelineModel([]), str(target))
+    assert (tmp_path / "messages.csv").exists()
+
+
 def test_upserts_replace_all_rows_of_a_key_and_compaction_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], max_change_sets=2)
     assert not table.exists()
@@ -139,4 +150,4 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         filesystem.make_temporary_folder(spark, str(tmp_path))
-    assert Path(tmp_path).exists()
+    assert tmp_path.exists()

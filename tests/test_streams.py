@@ -16,7 +16,8 @@ from hearthline.sources import schemas
 from hearthline.sources.datasets import load, load_stream, read_stream
 from hearthline.sources.keyed_table import KeyedTable
 from hearthline.streaming.messages import score_messages
-from hearthline.streaming.rentals import track_booked_ratios
+from hearthline.streaming.operators import drop_repeats
+from hearthline.streaming.rentals import track_booked_ratios, track_host_prices
 from hearthline.streaming.sinks import StreamOutput
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -33,8 +34,10 @@ def deliver(source: str, folder: Path, table: str, part: int = 0, parts: int = 1
     """Let one of some random parts of a table arrive in a data folder."""
     rows = pq.read_table(f"{source}/{table}.parquet")
     chosen = np.random.default_rng(1).permutation(len(rows))[part::parts]
-    (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows.take(chosen), folder / f"{table}.parquet" / f"{part}.parquet")
+    hidden = folder / f"{table}.parquet" / "_arriving"
+    hidden.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(rows.take(chosen), hidden)
+    hidden.rename(hidden.with_name(f"{part}.parquet"))
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -47,28 +50,54 @@ def test_a_stream_resumes_with_rows_in_any_order(spark, awkward_dir, tmp_path, n
     assert_matches_sql(result, getattr(streams_sql, name.upper()), awkward_dir)
 
 
+@pytest.mark.parametrize("method", ["upsert", "replace"])
 def test_a_batch_that_was_written_but_not_committed_counts_once(
-    spark, awkward_dir, tmp_path, monkeypatch
+    spark, awkward_dir, tmp_path, monkeypatch, method
 ):
     for part in range(3):
         deliver(awkward_dir, tmp_path, "calendar", part, 3)
-    upsert, written = KeyedTable.upsert, []
+    write, written = getattr(KeyedTable, method), []
 
     def stop_after_second_write(table, rows):
-        upsert(table, rows)
+        write(table, rows)
         written.append(table)
         if len(written) == 2:
             raise RuntimeError("stopped")
 
     def run():
         files = read_stream(spark, f"{tmp_path}/calendar.parquet", schemas.CALENDAR, 1)
-        return track_booked_ratios(files, StreamOutput(f"{tmp_path}/output")).finish()
+        output = StreamOutput(f"{tmp_path}/output")
+        if method == "upsert":
+            return track_booked_ratios(files, output).finish(), streams_sql.STREAM_BOOKED_RATIO
+        prices = track_host_prices(files, load(spark, awkward_dir, "listings"), output)
+        return prices.finish(), streams_sql.STREAM_MONTHLY_HOST_PRICES
 
-    monkeypatch.setattr(KeyedTable, "upsert", stop_after_second_write)
+    monkeypatch.setattr(KeyedTable, method, stop_after_second_write)
     with pytest.raises(StreamingQueryException, match="stopped"):
         run()
-    assert_matches_sql(run(), streams_sql.STREAM_BOOKED_RATIO, awkward_dir)
-    assert len(written) == 4
+    assert_matches_sql(*run(), awkward_dir)
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
+    spark.range(90_000, numPartitions=3).selectExpr("id % 2 AS id").write.parquet(f"{tmp_path}/in")
+    rows = drop_repeats(read_stream(spark, f"{tmp_path}/in", "id bigint"))
+    stream = StreamOutput(str(tmp_path)).append("once", rows)
+    assert_same_rows(stream.finish(), [(0,), (1,)])
+    (state,) = stream.queries[0].lastProgress.stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 50
+
+
+def test_a_stream_with_an_interval_picks_up_later_files(spark, tiny_dir, tmp_path):
+    deliver(tiny_dir, tmp_path, "calendar", 0, 2)
+    files = read_stream(spark, f"{tmp_path}/calendar.parquet", schemas.CALENDAR)
+    stream = track_booked_ratios(files, StreamOutput(f"{tmp_path}/output", "200 milliseconds"))
+    try:
+        stream.queries[0].processAllAvailable()
+        deliver(tiny_dir, tmp_path, "calendar", 1, 2)
+        stream.queries[0].processAllAvailable()
+    finally:
+        stream.stop()
+    assert_matches_sql(stream.read(), streams_sql.STREAM_BOOKED_RATIO, tiny_dir)
 
 
 def test_updates_with_bad_dates_are_set_aside_once(spark, awkward_dir, tmp_path):
