@@ -50,6 +50,12 @@ class Block:
         return self._entries.take(np.arange(len(shift)) + shift)
 
 
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The rows of a matrix as an Arrow column of arrays."""
+    rows, width = matrix.shape
+    return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
+
+
 class Tree(NamedTuple):
     """One decision tree for each label, as arrays over their nodes in the order they were made.
 

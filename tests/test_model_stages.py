@@ -16,10 +16,12 @@ from hearthline.ml.classifier import (
     train_classifier,
 )
 from hearthline.ml.forest import MultiLabelForest
+from hearthline.ml.growth import ForestPlan
 from hearthline.ml.metrics import PairedLabels, confusion_counts, subset_accuracy, with_scores
 from hearthline.ml.search import FULL_GRID, best_setting, cross_validate, grid
 from hearthline.ml.splits import fold_number, is_held_out
 from hearthline.ml.text_stages import TextMeasure, WordTerms
+from hearthline.ml.trees import Block, Tree
 from hearthline.ml.vectorizer import TfidfVectorizer, feature_rows
 from hearthline.scratch import materialize
 from hearthline.sources.tables import small_table
@@ -119,15 +121,36 @@ def test_row_order_partitioning_and_passes_do_not_change_scores(features):
     )
 
 
-@pytest.mark.parametrize("shard_rows", [250, 30], ids=["few shards", "more shards than trees"])
-def test_sharded_forests_count_every_row(features, shard_rows):
-    forest = MultiLabelForest(labelNames=LABELS, numTrees=12, shardRows=shard_rows)
-    _, _, targets, scores = map(np.array, zip(*scores_of(forest.fit(features), features)))
-    # Leaf shares that were counted on all rows give back exactly each label's number of positives.
-    np.testing.assert_allclose(scores.sum(axis=0), (targets > 0).sum(axis=0))
+def test_the_shards_of_a_forest_hold_every_row(features):
+    model = MultiLabelForest(labelNames=LABELS, numTrees=12, shardRows=250).fit(features)
+    per_label = [sum(tree.rows) // len(LABELS) for tree in model.trees.orderBy("tree").collect()]
+    assert per_label == per_label[:3] * 4
+    assert sum(per_label[:3]) == features.count()
+    _, _, targets, scores = map(np.array, zip(*scores_of(model, features)))
     assert area_under_roc(targets[:, 1], scores[:, 1]) > 0.95
 
 
+def test_shards_too_large_for_a_task_are_split_by_aggregates(spark):
+    # Two features, so both are drawn at every level. Label 0 is "both are high", label 1 is noise.
+    examples = spark.range(3000).selectExpr(
+        "xxhash64(id) AS key",
+        "struct(array(0L, 1L) AS indices, array(id % 5 * 1D, id % 7 * 1D) AS values) AS features",
+        "array(id % 5 > 1 AND id % 7 > 3, hash(id) % 3 = 0) AS targets",
+    )
+    table = examples.toArrow().combine_chunks()
+    block, targets = Block(table["features"].chunk(0)), np.array(table["targets"].to_pylist())
+    grown = ForestPlan(trees=3, depth=3, seed=1, shard_rows=20).grow(examples).collect()
+    assert len(grown) == 3
+    for number, *arrays in grown:
+        tree = Tree(*map(np.array, arrays))
+        nodes, own = tree.route(block), table["key"].to_numpy() % 3 == number
+        np.testing.assert_array_equal(tree.shares(2)[nodes][:, 0], targets[:, 0])
+        np.testing.assert_array_equal(tree.rows, np.bincount(nodes[own].ravel()))
+        counted = np.bincount(nodes[own].ravel(), targets[own].ravel())
+        np.testing.assert_array_equal(tree.positives, counted)
+        assert tree.rows.min() >= 50
+
+
 def test_the_search_equals_fitting_each_setting_on_its_own(examples):
     settings = grid(max_features=(0, 40), max_depth=(2, 9), trees=(3, 8))
     ranking = cross_validate(examples, LABELS, settings)
