@@ -22,6 +22,7 @@ LABELS = (
 )
 LABEL_COUNT = len(LABELS)
 MESSAGE_COLUMNS = ("id", "message", "original", "genre")
+LEADING_ROWS = 20
 
 
 def label_digits(categories: DataFrame, labels: int = LABEL_COUNT) -> DataFrame:
@@ -47,11 +48,20 @@ def with_label_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return df.select(*others, *values)
 
 
+def with_standard_names(table: DataFrame) -> DataFrame:
+    """A stored message table with the desk's label names, however its source spelled them."""
+    return table.toDF(*MESSAGE_COLUMNS, *LABELS)
+
+
 def _names_in_first(categories: DataFrame, condition: Column) -> list[str]:
     """The item names in the text with the smallest id, of those that meet a condition."""
-    first = first_row(categories.where(condition), "id", "categories")
-    row = first.select(packed.item_names(F.col("categories"))).first()
-    return row[0] if row else []
+    order = ("id", "categories")
+    # The condition is costly, so it is tried on the leading rows before all the others.
+    for rows in (categories.orderBy(*order).limit(LEADING_ROWS), categories):
+        first = first_row(rows.where(condition), *order)
+        if row := first.select(packed.item_names(F.col("categories"))).first():
+            return row[0]
+    return []
 
 
 def usable_names(categories: DataFrame, labels: int = LABEL_COUNT) -> list[str]:

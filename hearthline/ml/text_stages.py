@@ -15,7 +15,8 @@ from hearthline.functions.scalars import ColumnFunction
 from hearthline.functions.text import ngrams, token_count, words
 from hearthline.ml.persistence import SavedWithTables, declare
 from hearthline.operators.memoize import per_distinct_value
-from hearthline.text.keywords import Lexicon, token_lists
+from hearthline.text.keywords import Lexicon
+from hearthline.text.tokens import token_lists
 
 
 class TextMeasure(

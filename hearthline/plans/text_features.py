@@ -8,7 +8,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import product
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +17,13 @@ from hearthline.messages.corpus import DOCUMENT_KEY, deliveries, distinct_texts,
 from hearthline.ml.classifier import Setting, load_model, save_model
 from hearthline.ml.text_stages import TextMeasure, WordTerms
 from hearthline.ml.vectorizer import TfidfVectorizer, feature_rows
-from hearthline.operators.rows import drop_missing
 from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.sources.datasets import load
 from hearthline.sources.reports import ReportFolder
 from hearthline.text import weights
-from hearthline.text.keywords import Lexicon, token_lists
+from hearthline.text.keywords import Lexicon
+from hearthline.text.tokens import token_lists, token_rows
 from hearthline.text.vocabulary import TermStatistics
 
 
@@ -74,9 +74,8 @@ def capped_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words weighed over the whole vocabulary, with and without IDF."""
-    corpus = _documents(spark, data_dir)
-    counts = weights.term_counts(corpus, DOCUMENT_KEY, words(F.col("message")))
-    return weights.with_own_idf(counts, corpus.count()).select(
+    rows = token_rows(_documents(spark, data_dir), DOCUMENT_KEY, words(F.col("message")))
+    return weights.counts_with_idf(rows, DOCUMENT_KEY).select(
         *DOCUMENT_KEY,
         "term",
         "idf",
@@ -89,8 +88,7 @@ def keyword_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's keywords weighed by TF-IDF."""
     corpus = _documents(spark, data_dir)
     rows = Lexicon.load(spark, data_dir).keyword_rows(corpus, DOCUMENT_KEY, F.col("message"))
-    counts = weights.count_terms(drop_missing(rows, ["term"]), DOCUMENT_KEY)
-    return weights.with_own_idf(counts, corpus.count()).select(
+    return weights.counts_with_idf(rows, DOCUMENT_KEY).select(
         *DOCUMENT_KEY, "term", "occurrences", weights.tfidf(DOCUMENT_KEY).alias("weight")
     )
 
@@ -104,7 +102,7 @@ def message_feature_vectors(
     """
     corpus = materialize(_documents(spark, data_dir))
     setting = Setting(ngram_max=2)
-    prepared = Pipeline(stages=setting.text_stages()).fit(corpus).transform(corpus)
+    prepared = PipelineModel(setting.text_stages()).transform(corpus)
     vectorizer = setting.vectorizer().fit(prepared)
     vectors = vectorizer.mllib_vectors(prepared, "features").select(*DOCUMENT_KEY, "features")
     stored = ReportFolder(spark, output).write("feature_vectors", vectors)

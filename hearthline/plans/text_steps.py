@@ -19,7 +19,8 @@ from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.sources.datasets import load
 from hearthline.text import weights
-from hearthline.text.keywords import Lexicon, token_lists, token_rows
+from hearthline.text.keywords import Lexicon
+from hearthline.text.tokens import token_lists, token_rows
 from hearthline.text.vocabulary import TermStatistics
 
 KEY = ("id",)
@@ -96,9 +97,8 @@ def description_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each description's words weighed by TF-IDF."""
-    corpus = _descriptions(spark, data_dir)
-    counts = weights.term_counts(corpus, KEY, text.words(F.col("message")))
-    weighed = weights.with_own_idf(counts, corpus.count())
+    rows = token_rows(_descriptions(spark, data_dir), KEY, text.words(F.col("message")))
+    weighed = weights.counts_with_idf(rows, KEY)
     return weighed.select("id", "term", weights.tfidf(KEY).alias("weight"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from hearthline.operators.columns import drop_columns, drop_columns_like
 from hearthline.operators.pruning import constant_columns, drop_sparse_columns
@@ -12,6 +13,7 @@ from hearthline.operators.rows import recode_values
 from hearthline.rentals.fields import FLAG_WORDS, LINK_FRAGMENT, UNUSED_COLUMNS
 from hearthline.rentals.market import Market
 from hearthline.rentals.quality import listings_as_joined
+from hearthline.sources import schemas
 
 
 def useful_columns(listings: DataFrame) -> DataFrame:
@@ -37,3 +39,8 @@ def listing_days(market: Market) -> DataFrame:
     """Every calendar row with all its pruned listing's columns, and flags spelled out."""
     attributes = [name for name in market.listings.columns if name != "id"]
     return recode_values(market.days(*attributes), FLAG_WORDS)
+
+
+def in_standard_layout(days: DataFrame) -> DataFrame:
+    """Listing-days with the same columns whatever was pruned: a pruned one comes back null."""
+    return days.to(StructType.fromDDL(schemas.LISTING_DAYS))

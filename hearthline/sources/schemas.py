@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs, for CSV files and streams."""
+"""Declared schemas of the inputs, for CSV files and streams, and of the listing-day table."""
 
 CALENDAR = "listing_id bigint, date string, available string, price string"
 
@@ -25,6 +25,20 @@ LISTINGS = """
     require_guest_profile_picture string, require_guest_phone_verification string
 """
 
+LISTING_DAYS = """
+    listing_id bigint, date date, available string, price double, id bigint, last_scraped string,
+    host_id bigint, host_since string, host_response_time string, host_response_rate double,
+    host_is_superhost string, host_listings_count double, host_verifications string,
+    host_has_profile_pic string, host_identity_verified string, neighbourhood_cleansed string,
+    district string, country string, property_type string, room_type string, accommodates bigint,
+    bathrooms double, bedrooms double, beds double, bed_type string, weekly_price double,
+    cleaning_fee double, guests_included bigint, extra_people double, minimum_nights bigint,
+    maximum_nights bigint, has_availability string, number_of_reviews bigint,
+    review_scores_rating double, instant_bookable string, cancellation_policy string,
+    require_guest_profile_picture string, require_guest_phone_verification string, year int,
+    month int
+"""
+
 MESSAGES = "id bigint, message string, original string, genre string"
 
 CATEGORIES = "id bigint, categories string"

@@ -14,17 +14,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.text import lower_trim, plain_tokens
 from hearthline.operators.skew import lookup_join
 from hearthline.sources.datasets import load
-
-
-def token_rows(documents: DataFrame, keys: Sequence[str], tokens: Column) -> DataFrame:
-    """A row per token, as ``position`` and ``term``; one with a null term for an empty text."""
-    return documents.select(*keys, F.posexplode_outer(tokens).alias("position", "term"))
-
-
-def token_lists(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Undo :func:`token_rows`: each document's non-null terms in text order, as ``tokens``."""
-    placed = F.when(F.col("term").isNotNull(), F.struct("position", "term"))
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(placed))["term"].alias("tokens"))
+from hearthline.text.tokens import token_rows
 
 
 @dataclass(frozen=True)
@@ -54,7 +44,7 @@ class Lexicon:
     def keyword_rows(
         self, documents: DataFrame, keys: Sequence[str], text: Column, lower_first: bool = False
     ) -> DataFrame:
-        """The :func:`token_rows` of the keywords of each document.
+        """A row for each keyword of each document.
 
         Symbols are blanked out, stop words dropped, forms reduced and the rest lower-cased. Both
         lookups are case-sensitive, so ``The`` and ``Cats`` pass them unless ``lower_first``.

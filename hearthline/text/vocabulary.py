@@ -27,19 +27,22 @@ class TermStatistics:
     def of(cls, corpus: DataFrame, terms: Column) -> TermStatistics:
         """Count the terms of a corpus with one row per document, and store the counts."""
         # Each document lists its distinct terms ahead of all its terms. That way one aggregate
-        # counts both documents and occurrences, without ever shuffling by document.
+        # counts both documents and occurrences, without ever shuffling by document. A null term,
+        # which every document is given, counts the documents themselves.
         listed = F.posexplode(F.concat("distinct", "terms")).alias("at", "term")
         is_first = F.col("at") < F.col("distinct_terms")
         table = (
-            corpus.select(terms.alias("terms"))
-            .withColumn("distinct", F.array_distinct("terms"))
+            corpus.select(F.coalesce(terms, F.array()).alias("terms"))
+            .withColumn("distinct", F.array_append(F.array_distinct("terms"), F.lit(None)))
             .withColumn("distinct_terms", F.array_size("distinct"))
             .select("distinct_terms", listed)
             .groupBy("term")
             .agg(F.count_if(~is_first), F.count_if(is_first))
             .toDF("term", "occurrences", "documents")
         )
-        return cls(materialize(table), corpus.count())
+        stored, is_term = materialize(table), F.col("term").isNotNull()
+        everything = stored.where(~is_term).collect()
+        return cls(stored.where(is_term), everything[0].documents if everything else 0)
 
     def where(self, condition: Column) -> TermStatistics:
         """The statistics of some of the terms."""

@@ -12,22 +12,27 @@ from hearthline.scratch import materialize
 from hearthline.text.vocabulary import idf
 
 
-def count_terms(term_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``occurrences`` of each ``term`` in each document, from a row per occurrence."""
-    return term_rows.groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
-
-
 def term_counts(documents: DataFrame, keys: Sequence[str], terms: Column) -> DataFrame:
     """``occurrences`` of each ``term`` in each document, from an array of terms per document."""
-    return count_terms(documents.select(*keys, F.explode(terms).alias("term")), keys)
+    rows = documents.select(*keys, F.explode(terms).alias("term"))
+    return rows.groupBy(*keys, "term").agg(F.count("*").alias("occurrences"))
 
 
-def with_own_idf(counts: DataFrame, documents: int) -> DataFrame:
-    """Add each term's ``idf`` within the corpus that the counts are of.
+def counts_with_idf(token_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``occurrences`` and ``idf`` of each document's terms, from the token rows of a whole corpus.
 
-    Common words are hot keys here, so the join back to the counts is salted where it must be.
+    The texts are read once. Common words are hot keys here, so the join of their weights back to
+    the counts is salted where it must be.
     """
-    counts = materialize(counts)
+    # Every document, even one without terms, has exactly one row that opens it.
+    opens_document = F.zeroifnull(F.min("position")) == 0
+    stored = materialize(
+        token_rows.groupBy(*keys, "term").agg(
+            F.count("*").alias("occurrences"), opens_document.alias("opens_document")
+        )
+    )
+    documents = stored.where("opens_document").count()
+    counts = stored.where(F.col("term").isNotNull()).drop("opens_document")
     weights = counts.groupBy("term").agg(idf(F.count("*"), documents).alias("idf"))
     return lookup_join(counts, materialize(weights), ["term"])
 

@@ -25,7 +25,8 @@ from hearthline.ml.trees import Block, Tree
 from hearthline.ml.vectorizer import TfidfVectorizer, feature_rows
 from hearthline.scratch import materialize
 from hearthline.sources.tables import small_table
-from hearthline.text.keywords import Lexicon, token_lists
+from hearthline.text.keywords import Lexicon
+from hearthline.text.tokens import token_lists
 from tests.support import area_under_roc, assert_same_rows, plan_of, rows_of
 
 LABELS = ["water", "shelter", "never"]

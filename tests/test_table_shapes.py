@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hearthline.messages.labels import usable_names
 from hearthline.plans import aggregates, joins, prices, prices_sql, table_shapes, values
 from hearthline.plans.shared_sql import (
     DAY_STATE,
@@ -95,3 +96,8 @@ def test_label_columns_follow_the_first_text(spark, tiny_dir):
 def test_required_columns_can_be_chosen_by_position(spark, awkward_dir):
     found = prices.priced_days(spark, awkward_dir, required=[3, 1, 4, "bedrooms"])
     assert_matches_sql(found, f"{prices_sql.PRICED_DAYS} WHERE bedrooms NOTNULL", awkward_dir)
+
+
+def test_label_names_are_found_however_many_broken_texts_come_first(spark):
+    texts = spark.range(200).selectExpr("id", "if(id < 150, 'a-x', 'b' || id || '-1') categories")
+    assert usable_names(texts, labels=1) == ["b150"]
