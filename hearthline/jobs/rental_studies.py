@@ -3,24 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.concurrency import map_concurrently
+from hearthline.concurrency import computed_once, map_concurrently
 from hearthline.jobs.rental_inputs import RentalInputs
+from hearthline.operators.columns import require_columns
 from hearthline.operators.indicators import collect_levels, describe_levels, with_indicators
-from hearthline.operators.profile import distinct_values
 from hearthline.operators.rows import recode_values
 from hearthline.rentals import hosts, popularity, price_models, prices
-from hearthline.rentals.fields import (
-    DAY_CATEGORIES,
-    FLAG_WORDS,
-    LISTING_CATEGORIES,
-    MONTH,
-    NEIGHBOURHOOD,
-)
+from hearthline.rentals.fields import DAY_CATEGORIES, FLAG_WORDS, LISTING_CATEGORIES, MONTH
+from hearthline.rentals.hosts import HOST_FLAG
 from hearthline.rentals.market import Market, bookings
 from hearthline.rentals.reporting import round_p_values
 from hearthline.scratch import materialize
@@ -33,124 +28,148 @@ from hearthline.stats.regression import LeastSquaresFit
 STUDIED_COLUMNS = (*LISTING_CATEGORIES, *price_models.SIZE, "review_scores_rating")
 FULL_REPORT_NEIGHBOURHOODS = 21
 
-# Result tables by name. Each is built only when it is written, so that they are built side by side.
-Tables = Mapping[str, Callable[[], DataFrame]]
 
+class Study:
+    """One cleaning of the inputs, and the stored intermediate tables that results share.
 
-class _Study:
-    """One cleaning of the inputs, and the stored intermediate tables that all results share."""
-
-    def __init__(self, spark: SparkSession, calendar_csv: str, listings_csv: str, output: str):
-        self.reports = ReportFolder(spark, output)
-        self.inputs = RentalInputs.read(spark, calendar_csv, listings_csv)
+    Each of those is computed when the first result needs it, and not at all if none does.
+    """
 
-    @cached_property
+    def __init__(
+        self,
+        inputs: RentalInputs,
+        reports: ReportFolder,
+        predictors: Sequence[str] = price_models.SIZE,
+        neighbourhoods: int = 10,
+    ):
+        self.inputs = inputs
+        self.reports = reports
+        self.predictors = predictors
+        self.neighbourhoods = neighbourhoods
+
+    @classmethod
+    def of_files(
+        cls, spark: SparkSession, calendar_csv: str, listings_csv: str, output: str, **choices
+    ) -> Study:
+        """Read the two inputs."""
+        inputs = RentalInputs.read(spark, calendar_csv, listings_csv)
+        return cls(inputs, ReportFolder(spark, output), **choices)
+
+    def write(self, tables: Tables) -> dict[str, DataFrame]:
+        """Build and store result tables side by side, and return them as stored."""
+
+        def write_one(name: str) -> DataFrame:
+            return self.reports.write(name, tables[name](self))
+
+        return dict(zip(tables, map_concurrently(self.reports.spark, write_one, tables)))
+
+    @computed_once
     def market(self) -> Market:
+        """The cleaned calendar and listings."""
         return self.inputs.cleaned(keep=STUDIED_COLUMNS)
 
-    @cached_property
-    def prices(self) -> DataFrame:
+    @computed_once
+    def folded(self) -> DataFrame:
         """The priced days folded per listing, month and state, with all listing columns."""
         attributes = self.market.listings.drop("id").columns
         return materialize(self.market.folded_prices(*attributes, per=[*MONTH, "available"]))
 
-    @cached_property
+    @computed_once
+    def host_price_counts(self) -> DataFrame:
+        """How often each kind of host asks each price."""
+        return materialize(value_counts(self.market.priced_days(HOST_FLAG), "price", [HOST_FLAG]))
+
+    @computed_once
     def bookings(self) -> DataFrame:
+        """Every raw listing with its booked ratio. It is stored as a result too."""
         return self.reports.write("bookings", bookings(self.inputs.calendar, self.inputs.listings))
 
-    def write(self, *groups: Tables) -> dict[str, DataFrame]:
-        """Write the missing-value report and the given tables, and return them as stored."""
-        tables = {name: build for group in groups for name, build in group.items()}
-        tables["missing_values"] = self.inputs.missing_values
-        stored = map_concurrently(
-            self.reports.spark, lambda name: self.reports.write(name, tables[name]()), tables
-        )
-        return dict(zip(tables, stored))
-
-    def price_tables(self) -> Tables:
-        market, folded = self.market, self.prices
-
-        def monthly(category: str) -> Callable[[], DataFrame]:
-            return lambda: prices.mean_prices(folded, [*MONTH, category])
-
-        return {
-            "strong_correlations": lambda: price_models.strong_pairs(market),
-            "monthly_price_by_property_type": monthly("property_type"),
-            "monthly_price_by_room_type": monthly("room_type"),
-            "monthly_price_by_policy": monthly("cancellation_policy"),
-            "property_type_shares": lambda: prices.property_type_shares(folded),
-            "capacity_profile": lambda: prices.capacity_profile(folded),
-            "policy_profile": lambda: prices.policy_profile(folded),
-            "review_scores": lambda: prices.listing_counts(folded, ["review_scores_rating"]),
-        }
-
-    def daily_price_tables(self) -> Tables:
-        days = self.market.priced_days("property_type", "room_type")
-        return {
-            "daily_property_types": lambda: prices.price_profile(days, ["date", "property_type"]),
-            "daily_price_by_room_type": lambda: prices.daily_room_prices(days),
-        }
-
-    def host_tables(self) -> Tables:
-        market, folded = self.market, self.prices
-        flag = hosts.HOST_FLAG
-        counts = materialize(value_counts(market.priced_days(flag), "price", [flag]))
-        return {
-            "host_price_summaries": lambda: hosts.price_summaries(counts),
-            "host_price_densities": lambda: hosts.price_densities(counts),
-            "host_type_shares": lambda: hosts.host_type_shares(folded),
-            "monthly_price_by_host_type": lambda: hosts.monthly_host_prices(folded),
-            "monthly_price_by_property_and_host": lambda: hosts.property_and_host_prices(folded),
-            "monthly_booked_by_host_type": lambda: hosts.booked_percents(market),
-            "host_price_test": lambda: hosts.price_gap_test(folded),
-        }
-
-    def ranking_tables(self, neighbourhoods: int) -> Tables:
-        booked = self.bookings
-        names = distinct_values(booked, NEIGHBOURHOOD)
-        return {
-            "rankings": lambda: popularity.rankings(booked),
-            "neighbourhood_count": lambda: names.agg(F.count("*").alias("neighbourhoods")),
-            "top_neighbourhoods": lambda: popularity.top_neighbourhoods(booked, neighbourhoods),
-        }
-
-    def ratio_tables(self) -> Tables:
-        booked = self.bookings
-        return {
-            "ratio_by_property_type": lambda: popularity.by_property_type(booked),
-            "ratio_by_room_type": lambda: popularity.by_room_type(booked),
-            "ratio_by_response_rate": lambda: popularity.by_response_rate(booked),
-            "ratio_by_capacity": lambda: popularity.by_capacity(booked),
-            "ratio_by_policy": lambda: popularity.mean_ratios(booked, "cancellation_policy"),
-            "minimum_stay_points": lambda: popularity.minimum_stay_points(booked),
-            "minimum_stay_profile": lambda: popularity.minimum_stay_profile(booked),
-        }
-
-    def headline(self, host_price_test: DataFrame) -> DataFrame:
-        """One row with the main figure of each question."""
-        folded = self.prices
-        parts = [
-            self.inputs.listings.agg(F.count("*").alias("listings")),
-            self.inputs.calendar.agg(F.count("*").alias("listing_days")),
-            folded.agg(
-                count_of(folded).alias("priced_days"),
-                F.count_distinct("listing_id").alias("priced_listings"),
-                mean_of(folded, "price").alias("mean_price"),
-            ),
-            correlation(folded, "price", "accommodates").toDF("capacity_r"),
-            host_price_test.select(F.col("mean_gap").alias("superhost_gap")),
-            self.bookings.agg(F.avg("booked_ratio").alias("mean_booked_ratio")),
-        ]
-        stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-        return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
-
-
-def _regression_tables(fit: LeastSquaresFit) -> Tables:
-    fit = fit.materialized()
-    return {
-        "coefficients": lambda: round_p_values(fit.coefficients()),
-        "fit_summary": lambda: round_p_values(fit.summary()),
-    }
+    @computed_once
+    def chosen_fit(self) -> LeastSquaresFit:
+        """Price on the study's predictors. The indicators on offer are stored as a result too."""
+        worded = recode_values(self.folded, FLAG_WORDS)
+        levels = self.reports.write("indicators", describe_levels(worded, DAY_CATEGORIES, WEIGHT))
+        encoded = with_indicators(worded, collect_levels(levels), drop=DAY_CATEGORIES)
+        require_columns(encoded, self.predictors, source="the table of priced days")
+        return price_models.fit_price(encoded, self.predictors).materialized()
+
+    @computed_once
+    def origin_fit(self) -> LeastSquaresFit:
+        """Price through the origin on capacity, strict cancellation and the main types."""
+        return price_models.fit_through_origin(self.folded).materialized()
+
+
+# Result tables by the name they are stored under.
+Tables = Mapping[str, Callable[[Study], DataFrame]]
+
+INPUT_TABLES: Tables = {"missing_values": lambda s: s.inputs.missing_values()}
+
+PRICE_TABLES: Tables = {
+    "strong_correlations": lambda s: price_models.strong_pairs(s.market),
+    "monthly_price_by_property_type": lambda s: prices.monthly_prices(s.folded, "property_type"),
+    "monthly_price_by_room_type": lambda s: prices.monthly_prices(s.folded, "room_type"),
+    "monthly_price_by_policy": lambda s: prices.monthly_prices(s.folded, "cancellation_policy"),
+    "property_type_shares": lambda s: prices.property_type_shares(s.folded),
+    "capacity_profile": lambda s: prices.capacity_profile(s.folded),
+    "policy_profile": lambda s: prices.policy_profile(s.folded),
+    "review_scores": lambda s: prices.listing_counts(s.folded, ["review_scores_rating"]),
+}
+
+REGRESSION_TABLES: Tables = {
+    "coefficients": lambda s: round_p_values(s.chosen_fit.coefficients()),
+    "fit_summary": lambda s: round_p_values(s.chosen_fit.summary()),
+}
+
+HOST_TABLES: Tables = {
+    "host_price_summaries": lambda s: hosts.price_summaries(s.host_price_counts),
+    "host_price_densities": lambda s: hosts.price_densities(s.host_price_counts),
+    "monthly_booked_by_host_type": lambda s: hosts.booked_percents(s.market),
+    "host_type_shares": lambda s: hosts.host_type_shares(s.folded),
+    "monthly_price_by_host_type": lambda s: hosts.monthly_host_prices(s.folded),
+    "monthly_price_by_property_and_host": lambda s: hosts.property_and_host_prices(s.folded),
+    "host_price_test": lambda s: hosts.price_gap_test(s.folded),
+}
+
+RANKING_TABLES: Tables = {
+    "rankings": lambda s: popularity.rankings(s.bookings),
+    "neighbourhood_count": lambda s: popularity.neighbourhood_count(s.bookings),
+    "top_neighbourhoods": lambda s: popularity.top_neighbourhoods(s.bookings, s.neighbourhoods),
+}
+
+# What the full report has beyond the tables of the single studies.
+REPORT_TABLES: Tables = {
+    "joined_missing_values": lambda s: s.inputs.joined_missing_values(),
+    "origin_coefficients": lambda s: round_p_values(s.origin_fit.coefficients()),
+    "origin_fit_summary": lambda s: round_p_values(s.origin_fit.summary()),
+    "ratio_by_property_type": lambda s: popularity.by_property_type(s.bookings),
+    "ratio_by_room_type": lambda s: popularity.by_room_type(s.bookings),
+    "ratio_by_response_rate": lambda s: popularity.by_response_rate(s.bookings),
+    "ratio_by_capacity": lambda s: popularity.by_capacity(s.bookings),
+    "ratio_by_policy": lambda s: popularity.mean_ratios(s.bookings, "cancellation_policy"),
+    "minimum_stay_points": lambda s: popularity.minimum_stay_points(s.bookings),
+    "minimum_stay_profile": lambda s: popularity.minimum_stay_profile(s.bookings),
+    "daily_property_types": lambda s: prices.daily_type_profile(s.market),
+    "daily_price_by_room_type": lambda s: prices.daily_room_prices(s.market),
+}
+
+
+def headline(study: Study) -> DataFrame:
+    """One row with the main figure of each question."""
+    folded = study.folded
+    parts = [
+        study.inputs.listings.agg(F.count("*").alias("listings")),
+        study.inputs.calendar.agg(F.count("*").alias("listing_days")),
+        folded.agg(
+            count_of(folded).alias("priced_days"),
+            F.count_distinct("listing_id").alias("priced_listings"),
+            mean_of(folded, "price").alias("mean_price"),
+        ),
+        correlation(folded, "price", "accommodates").toDF("capacity_r"),
+        hosts.price_gap_test(folded).select(F.col("mean_gap").alias("superhost_gap")),
+        study.bookings.agg(F.avg("booked_ratio").alias("mean_booked_ratio")),
+    ]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
 def run_price_study(
@@ -165,42 +184,32 @@ def run_price_study(
     ``predictors`` are numeric columns, or indicators of the categorical ones such as
     ``property_type_House``. The ``indicators`` table lists those that the data offers.
     """
-    study = _Study(spark, calendar_csv, listings_csv, output)
-    worded = recode_values(study.prices, FLAG_WORDS)
-    levels = study.reports.write("indicators", describe_levels(worded, DAY_CATEGORIES, WEIGHT))
-    encoded = with_indicators(worded, collect_levels(levels), drop=DAY_CATEGORIES)
-    regression = _regression_tables(price_models.fit_price(encoded, predictors))
-    return study.write(study.price_tables(), regression)["coefficients"]
+    study = Study.of_files(spark, calendar_csv, listings_csv, output, predictors=predictors)
+    return study.write({**INPUT_TABLES, **REGRESSION_TABLES, **PRICE_TABLES})["coefficients"]
 
 
 def run_superhost_study(
     spark: SparkSession, calendar_csv: str, listings_csv: str, output: str
 ) -> DataFrame:
     """Compare superhosts with regular hosts, and return the test of their price difference."""
-    study = _Study(spark, calendar_csv, listings_csv, output)
-    return study.write(study.host_tables())["host_price_test"]
+    study = Study.of_files(spark, calendar_csv, listings_csv, output)
+    return study.write({**INPUT_TABLES, **HOST_TABLES})["host_price_test"]
 
 
 def run_popularity_study(
     spark: SparkSession, calendar_csv: str, listings_csv: str, output: str, neighbourhoods: int = 10
 ) -> DataFrame:
     """Study which listings are booked most, and return the rankings of their features."""
-    study = _Study(spark, calendar_csv, listings_csv, output)
-    return study.write(study.ranking_tables(neighbourhoods))["rankings"]
+    study = Study.of_files(spark, calendar_csv, listings_csv, output, neighbourhoods=neighbourhoods)
+    return study.write({**INPUT_TABLES, **RANKING_TABLES})["rankings"]
 
 
 def run_full_report(
     spark: SparkSession, calendar_csv: str, listings_csv: str, output: str
 ) -> DataFrame:
     """Answer all three questions over one cleaning of the inputs, and return the main figures."""
-    study = _Study(spark, calendar_csv, listings_csv, output)
-    stored = study.write(
-        study.host_tables(),
-        {"joined_missing_values": study.inputs.joined_missing_values},
-        study.price_tables(),
-        study.daily_price_tables(),
-        _regression_tables(price_models.fit_through_origin(study.prices)),
-        study.ranking_tables(FULL_REPORT_NEIGHBOURHOODS),
-        study.ratio_tables(),
+    study = Study.of_files(
+        spark, calendar_csv, listings_csv, output, neighbourhoods=FULL_REPORT_NEIGHBOURHOODS
     )
-    return study.reports.write("headline", study.headline(stored["host_price_test"]))
+    tables = {**INPUT_TABLES, **REPORT_TABLES, **HOST_TABLES, **PRICE_TABLES, **RANKING_TABLES}
+    return study.write({"headline": headline, **tables})["headline"]

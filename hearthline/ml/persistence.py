@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import wraps
 from typing import ClassVar
 
 from pyspark.ml.param import Param, Params
@@ -22,19 +21,6 @@ def declare(name: str, meaning: str, converter: Callable) -> Param:
     return Param(Params._dummy(), name, meaning, typeConverter=converter)
 
 
-def lazy_property(compute: Callable) -> property:
-    """Like ``cached_property``, which a stage would evaluate whenever it lists its parameters."""
-    slot = f"_known_{compute.__name__}"
-
-    @wraps(compute)
-    def get(stage: Params):
-        if slot not in vars(stage):
-            setattr(stage, slot, compute(stage))
-        return getattr(stage, slot)
-
-    return property(get)
-
-
 class SavedWithTables(MLReadable, MLWritable):
     """Saves a stage's parameters, and as Parquet the DataFrame attributes named in ``tables``."""
 

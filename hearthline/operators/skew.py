@@ -39,8 +39,8 @@ def skew_join(
 ) -> DataFrame:
     """Join on like-named keys, returning the left columns and then the right side's others.
 
-    Where Spark is going to broadcast the right side nothing is shuffled, and hot keys are not
-    looked for. Otherwise the key columns are read once more to find them.
+    Hot keys are not looked for in a small table, or where Spark is going to broadcast the right
+    side and shuffle nothing. Otherwise the key columns are read once more to find them.
 
     Args:
         how: ``inner``, ``left``, ``full``, ``semi`` or ``anti``.
@@ -56,13 +56,16 @@ def skew_join(
     on = list(on)
     if how in FILTER_JOINS:
         right = right.select(columns(on))
-    if skewed == "neither" or (is_small(right) and (how != "full" or is_small(left))):
+    probe = left if probe is None else probe
+    is_broadcast = how != "full" and is_small(right)
+    is_trivial = is_small(probe) and (skewed == "left" or is_small(right))
+    if skewed == "neither" or is_broadcast or is_trivial:
         return _join(left, right, on, how, match_nulls)
 
     # Both sides must hash equal keys alike, also where one holds an int and the other a bigint.
     common = left.select(columns(on)).union(right.select(columns(on))).schema
     key = F.xxhash64(*(column(field.name).cast(field.dataType) for field in common))
-    hot_left, hot_right = hot_keys(left if probe is None else probe, key), set()
+    hot_left, hot_right = hot_keys(probe, key), set()
     if skewed == "either" and how in FILTER_JOINS:
         right = right.distinct()
     elif skewed == "either":

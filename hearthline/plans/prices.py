@@ -78,7 +78,7 @@ def custom_aggregate_table(
 
 
 def _monthly_means(market: Market, category: str, reports: ReportFolder) -> DataFrame:
-    means = prices.mean_prices(market.folded_prices(category, per=MONTH), [*MONTH, category])
+    means = prices.monthly_prices(market.folded_prices(category, per=MONTH), category)
     return reports.write_long_and_wide(f"monthly_{category}", means, MONTH, category)
 
 
@@ -101,15 +101,14 @@ def daily_property_type_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each property type's mean price and priced listings by day, also stored wide."""
-    days = Market.load(spark, data_dir).priced_days("property_type")
-    profile = prices.price_profile(days, ["date", "property_type"])
+    profile = prices.daily_type_profile(Market.load(spark, data_dir))
     reports = ReportFolder(spark, output)
     return reports.write_long_and_wide("daily_property_type", profile, ["date"], "property_type")
 
 
 def daily_price_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily price series with a column for each of the usual room types."""
-    return prices.daily_room_prices(Market.load(spark, data_dir).priced_days("room_type"))
+    return prices.daily_room_prices(Market.load(spark, data_dir))
 
 
 def property_type_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hearthline.operators.ranking import percent_of_total
 from hearthline.operators.rows import keep_values
 from hearthline.rentals.fields import BOOKED, FLAG_WORDS, FREE, MONTH, REGULAR, SUPERHOST
 from hearthline.rentals.market import Market, day_counts
-from hearthline.rentals.prices import listing_counts, mean_prices
+from hearthline.rentals.prices import listing_counts, mean_prices, monthly_prices
 from hearthline.rentals.reporting import as_price_statistics, round_p_values
 from hearthline.stats.distribution import Distribution
 from hearthline.stats.ttest import two_sample_t_test
@@ -45,7 +45,7 @@ def host_type_shares(prices: DataFrame) -> DataFrame:
 
 def monthly_host_prices(prices: DataFrame) -> DataFrame:
     """The mean price per month and host type."""
-    return mean_prices(with_host_type(prices), [*MONTH, "host_type"])
+    return monthly_prices(with_host_type(prices), "host_type")
 
 
 def property_and_host_prices(prices: DataFrame) -> DataFrame:

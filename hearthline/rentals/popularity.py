@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.parsing import parse_money, parse_percent_points
 from hearthline.functions.scalars import tag_membership
 from hearthline.operators.aggregate import aggregate, group_present
+from hearthline.operators.profile import distinct_values
 from hearthline.operators.ranking import (
     RANKING_DECIMALS,
     by_value,
@@ -64,6 +65,11 @@ def by_room_type(bookings: DataFrame) -> DataFrame:
     return with_place(mean_ratios(bookings, "room_type"), by_value("mean_ratio"), "room_type")
 
 
+def neighbourhood_count(bookings: DataFrame) -> DataFrame:
+    """One row with the number of distinct neighbourhoods, null counting as one."""
+    return distinct_values(bookings, NEIGHBOURHOOD).agg(F.count("*").alias("neighbourhoods"))
+
+
 def top_neighbourhoods(bookings: DataFrame, count: int = 10) -> DataFrame:
     """The most booked neighbourhoods, each with its percent of all listings that have one."""
     neighbourhoods = ratio_profile(bookings, NEIGHBOURHOOD).select(

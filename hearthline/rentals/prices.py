@@ -35,6 +35,11 @@ def mean_prices(prices: DataFrame, by: Sequence[str]) -> DataFrame:
     return group_present(prices, *by).agg(mean_of(prices, "price").alias("mean_price"))
 
 
+def monthly_prices(prices: DataFrame, category: str) -> DataFrame:
+    """``mean_price`` per month and level of a category."""
+    return mean_prices(prices, [*MONTH, category])
+
+
 def listing_counts(prices: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of distinct priced ``listings`` per group."""
     return group_present(prices, *by).agg(_listings())
@@ -66,9 +71,14 @@ def policy_profile(prices: DataFrame) -> DataFrame:
     return monthly.join(overall, policy).select(*monthly.columns, "policy_listings")
 
 
-def daily_room_prices(prices: DataFrame) -> DataFrame:
+def daily_type_profile(market: Market) -> DataFrame:
+    """The price profile of each property type, day by day."""
+    return price_profile(market.priced_days("property_type"), ["date", "property_type"])
+
+
+def daily_room_prices(market: Market) -> DataFrame:
     """A daily series with a column for each usual room type and one for all others together."""
-    room_type = F.col("room_type")
+    prices, room_type = market.priced_days("room_type"), F.col("room_type")
     cells = {name: room_type == level for name, level in ROOM_TYPES.items()}
     cells["other_rooms"] = ~room_type.isin(*ROOM_TYPES.values())
     means = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -128,7 +130,7 @@ class StreamOutput:
     def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.trigger(**trigger)
-        with _state_on_disk(spark):
+        with _STARTING, _state_on_disk(spark):
             return writer.option("checkpointLocation", self.progress_folder(name)).start()
 
 

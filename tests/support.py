@@ -84,10 +84,10 @@ def assert_same_rows(actual: DataFrame | list, expected: Iterable, tolerance: fl
         assert len(a) == len(b) and all(map(same, a, b)), f"{a} instead of {b}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> None:
     """Compare a result's columns and rows with what DuckDB gives."""
     expected = duck(data_dir).sql(statement).to_arrow_table()
-    assert result.columns == expected.column_names
+    assert result.schema.names == expected.column_names
     assert_same_rows(result, rows_of(expected))
 
 

@@ -97,7 +97,7 @@ def test_the_full_report_writes_every_table(spark, tiny_dir, rental_files, tmp_p
     cli.main(["rental-report", *rental_files, str(tmp_path)])
     for name, statement in REPORT_TABLES.items():
         assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), statement, tiny_dir)
-    stored = spark.read.parquet(f"{tmp_path}/coefficients").drop("ci_low", "ci_high")
+    stored = spark.read.parquet(f"{tmp_path}/origin_coefficients").drop("ci_low", "ci_high")
     assert_same_rows(stored, rows_of(price_models.price_regression_no_intercept(spark, tiny_dir)))
 
 

@@ -2,41 +2,73 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from hearthline import plans
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, configured
 
+SUBJECTS = [
+    module.name.removesuffix("_sql")
+    for module in pkgutil.iter_modules(plans.__path__)
+    if module.name.endswith("_sql") and module.name != "shared_sql"
+]
 
-def _queries_with_sql(only=None):
-    for module in pkgutil.iter_modules(plans.__path__):
-        subject = module.name.removesuffix("_sql")
-        if subject in (module.name, "shared") or (only and subject not in only):
-            continue
+
+def with_sql(subjects) -> dict:
+    """The query and the statement of each name that has both."""
+    found = {}
+    for subject in subjects:
         queries = importlib.import_module(f"hearthline.plans.{subject}")
-        statements = importlib.import_module(f"hearthline.plans.{module.name}")
-        for name, statement in vars(statements).items():
-            if name.isupper() and callable(getattr(queries, name.lower(), None)):
-                query = getattr(queries, name.lower())
-                if query.__module__ == queries.__name__ and not name.startswith("_"):
-                    yield pytest.param(query, statement, id=name.lower())
+        statements = vars(importlib.import_module(f"hearthline.plans.{subject}_sql"))
+        for name, query in vars(queries).items():
+            if name.upper() in statements and getattr(query, "__module__", "") == queries.__name__:
+                found[name] = (query, statements[name.upper()])
+    return found
+
+
+ALL = with_sql(SUBJECTS)
+JOINING = with_sql(["upkeep", "joins", "text_features"])
+AGGREGATING = with_sql(["data_quality", "hosts", "labels"])
+
+
+def run_side_by_side(spark, data_dir: str, queries: dict) -> dict:
+    """Finished futures by name. Each query alone is too small to keep the cores busy."""
+
+    def run(name: str):
+        return queries[name][0](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in queries}
+
+
+@pytest.fixture(scope="module")
+def awkward_results(spark, awkward_dir):
+    return run_side_by_side(spark, awkward_dir, ALL)
+
+
+@pytest.fixture(scope="module")
+def shuffled_results(spark, awkward_dir):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return run_side_by_side(spark, awkward_dir, JOINING)
+
+
+@pytest.fixture(scope="module")
+def empty_results(spark, empty_dir):
+    return run_side_by_side(spark, empty_dir, AGGREGATING)
 
 
-@pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
-def test_on_awkward_rows(spark, awkward_dir, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+@pytest.mark.parametrize("name", ALL)
+def test_on_awkward_rows(awkward_results, awkward_dir, name):
+    assert_matches_sql(awkward_results[name].result(), ALL[name][1], awkward_dir)
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"), list(_queries_with_sql({"upkeep", "joins", "text_features"}))
-)
-def test_without_broadcasts(spark, awkward_dir, no_broadcast, query, statement):
-    assert_matches_sql(query(spark, awkward_dir), statement, awkward_dir)
+@pytest.mark.parametrize("name", JOINING)
+def test_without_broadcasts(shuffled_results, awkward_dir, name):
+    assert_matches_sql(shuffled_results[name].result(), ALL[name][1], awkward_dir)
 
 
-@pytest.mark.parametrize(
-    ("query", "statement"), list(_queries_with_sql({"data_quality", "hosts", "labels"}))
-)
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert_matches_sql(query(spark, empty_dir), statement, empty_dir)
+@pytest.mark.parametrize("name", AGGREGATING)
+def test_on_empty_tables(empty_results, empty_dir, name):
+    assert_matches_sql(empty_results[name].result(), ALL[name][1], empty_dir)
