@@ -19,9 +19,10 @@ from hearthline.messages.labels import (
     with_targets,
 )
 from hearthline.ml.splits import is_held_out
-from hearthline.operators.joins import merge
 from hearthline.operators.ordered import running_total
 from hearthline.operators.rows import count_copies, drop_missing
+from hearthline.operators.sizing import is_small
+from hearthline.operators.skew import skew_join
 from hearthline.scratch import materialize
 from hearthline.sources.datasets import load_all
 from hearthline.sources.feeds import ChangeFeed
@@ -30,16 +31,21 @@ DOCUMENT_KEY = ("id", "variant")
 MESSAGE_FEED = ChangeFeed(keys=("id",), version=("sent_at", "delivery_id"))
 
 
+def _join_distinct(messages: DataFrame, digits: DataFrame, how: str) -> DataFrame:
+    """Join the distinct messages to distinct label digits, so that repeats never multiply."""
+    # Looking for hot ids should neither shuffle the texts nor parse the labels a second time.
+    fingerprints = messages.select("id", F.xxhash64("*")).distinct()
+    digits = digits if is_small(digits) else materialize(digits)
+    return skew_join(messages.distinct(), digits, ["id"], how, match_nulls=True, probe=fingerprints)
+
+
 def labelled_messages(
     messages: DataFrame, categories: DataFrame, labels: int | None = LABEL_COUNT
 ) -> DataFrame:
-    """Messages with a column per label, keeping the unmatched rows of both sides, each row once.
-
-    Repeats are dropped on each side before the join, so they never multiply.
-    """
+    """Messages with a column per label, each row once, the unmatched of both sides included."""
     names = column_names(categories, labels)
     digits = label_digits(categories, len(names)).distinct()
-    return with_label_columns(merge(messages.distinct(), digits, ["id"], "full"), names)
+    return with_label_columns(_join_distinct(messages, digits, "full"), names)
 
 
 def join_coverage(messages: DataFrame, categories: DataFrame) -> DataFrame:
@@ -99,8 +105,8 @@ class Examples:
         cls, messages: DataFrame, categories: DataFrame, labels: int = LABEL_COUNT
     ) -> Examples:
         """Join raw messages to their packed labels."""
-        texts = drop_missing(messages, ["message"]).distinct()
-        joined = merge(texts, usable_digits(categories, labels), ["id"], match_nulls=False)
+        texts = drop_missing(messages, ["message"])
+        joined = _join_distinct(texts, usable_digits(categories, labels), "inner")
         return cls(with_targets(joined), usable_names(categories, labels))
 
     @classmethod

@@ -22,7 +22,7 @@ class Entries(NamedTuple):
 
     def take(self, chosen: np.ndarray) -> Entries:
         """The entries at some positions, or under a mask."""
-        return Entries(*(part[chosen] for part in self))
+        return Entries(self.feature[chosen], self.row[chosen], self.value[chosen])
 
 
 class Block:

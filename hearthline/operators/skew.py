@@ -47,12 +47,10 @@ def skew_join(
         match_nulls: Whether null keys match one another.
         skewed: The side that may have hot keys: ``left``, ``either`` or ``neither``.
         probe: Where to look for the left side's hot keys, if some table with much the same keys is
-            cheaper to read. Not for full joins, which rely on every hot key being there.
+            cheaper to read. For a full join it must have no key that the left side lacks.
     """
     if how not in JOIN_TYPES:
         raise ValueError(f"how must be one of {JOIN_TYPES}, not {how!r}")
-    if probe is not None and how == "full":
-        raise ValueError("a full join takes no probe")
     on = list(on)
     if how in FILTER_JOINS:
         right = right.select(columns(on))

@@ -14,22 +14,26 @@ from hearthline.sources.datasets import load
 
 
 def messages_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with every packed text of its id, and the unmatched rows of both sides."""
+    """Every message with every packed text of its id, and the unmatched rows of both sides.
+
+    Exact repeats are counted, in ``copies_x`` and ``copies_y``, and not multiplied out.
+    """
     messages, categories = load(spark, data_dir, "messages"), load(spark, data_dir, "categories")
-    return merge(messages, categories, ["id"], "full")
+    return merge(count_copies(messages), count_copies(categories), ["id"], "full")
 
 
 def days_with_usual_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each calendar row's price, as ``price_x``, next to its listing's, as ``price_y``."""
     usual = load(spark, data_dir, "listings").select("id", "price")
-    return merge(load(spark, data_dir, "calendar"), usual, CALENDAR_TO_LISTING, "left")
+    calendar = load(spark, data_dir, "calendar")
+    return merge(calendar, usual, CALENDAR_TO_LISTING, "left", skewed="left")
 
 
 def changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar rows whose day has changed, as ``_x``, with its latest state, as ``_y``."""
     latest = CALENDAR_FEED.winners(load(spark, data_dir, "calendar_updates"))
     calendar = load(spark, data_dir, "calendar")
-    return merge(calendar, latest.select(*CALENDAR_COLUMNS), CALENDAR_FEED.keys)
+    return merge(calendar, latest.select(*CALENDAR_COLUMNS), CALENDAR_FEED.keys, skewed="left")
 
 
 def listing_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:

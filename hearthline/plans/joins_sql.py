@@ -1,6 +1,8 @@
 """DuckDB statements of the queries in :mod:`hearthline.plans.joins`."""
 
-MESSAGES_WITH_CATEGORIES = "SELECT * FROM messages FULL JOIN categories USING (id)"
+MESSAGES_WITH_CATEGORIES = """
+    SELECT * FROM (SELECT *, count(*) AS copies_x FROM messages GROUP BY ALL)
+        FULL JOIN (SELECT *, count(*) AS copies_y FROM categories GROUP BY ALL) USING (id)"""
 
 DAYS_WITH_USUAL_PRICE = """
     SELECT listing_id, date, available, c.price AS price_x, id, l.price AS price_y

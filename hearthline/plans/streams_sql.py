@@ -32,7 +32,8 @@ STREAM_MESSAGE_LABELLING = f"""
     SELECT DISTINCT m.*,
         array_to_string([coalesce(v::VARCHAR, '?') FOR v IN {label_values("c.categories")}], '')
             AS label_values
-    FROM messages m JOIN categories c USING (id)"""
+    FROM (SELECT DISTINCT * FROM messages) m
+        JOIN (SELECT DISTINCT * FROM categories) c USING (id)"""
 
 STREAM_MESSAGE_VOLUME = f"""
     SELECT coalesce(sent_at, received_at)::DATE AS sent_day, coalesce(d.genre, 'unknown') AS genre,

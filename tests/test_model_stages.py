@@ -153,7 +153,7 @@ def test_shards_too_large_for_a_task_are_split_by_aggregates(spark):
 
 
 def test_the_search_equals_fitting_each_setting_on_its_own(examples):
-    settings = grid(max_features=(0, 40), max_depth=(2, 9), trees=(3, 8))
+    settings = grid(max_features=(0, 40, 900), max_depth=(2, 9), trees=(3, 8))
     ranking = cross_validate(examples, LABELS, settings)
     rows = ranking.orderBy("place").collect()
     assert [row.mean_score for row in rows] == sorted((r.mean_score for r in rows), reverse=True)
@@ -163,7 +163,7 @@ def test_the_search_equals_fitting_each_setting_on_its_own(examples):
     in_second = fold_number(F.col("id"), 2) == 2
     accuracy = subset_accuracy(F.col("targets"), F.col("predicted"))
     found = {Setting(*row[:5]): row.fold2_score for row in rows}
-    for setting in (settings[0], settings[2], settings[5]):
+    for setting in (settings[0], settings[5], settings[10]):
         model = train_classifier(examples.where(~in_second), LABELS, setting)
         assert classify(model, examples.where(in_second)).agg(accuracy).first()[0] == found[setting]
 
