@@ -85,6 +85,7 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     assert_same_rows(stream.finish(), [(0,), (1,)])
     (state,) = stream.queries[0].lastProgress.stateOperators
     assert state.customMetrics["numDroppedDuplicateRows"] < 50
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
 
 
 def test_a_stream_with_an_interval_picks_up_later_files(spark, tiny_dir, tmp_path):
