@@ -62,7 +62,8 @@ def running_total(
     )
     # Only the first group of a slice can have begun earlier: at most one row per slice is sent.
     return (
-        sliced.withColumn("_piece", piece)
+        sliced.repartitionById(slices, "_slice")
+        .withColumn("_piece", piece)
         .join(F.broadcast(carried), "_piece", "left")
         .withColumn(name, so_far("_slice", *columns(by)) + F.coalesce("_carried", F.lit(0)))
         .drop("_slice", "_piece", "_carried")

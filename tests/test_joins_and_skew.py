@@ -90,6 +90,11 @@ def test_running_totals_carry_over_slices(spark, no_broadcast, by):
     assert_same_rows(sliced, rows_of(plain))
 
 
+def test_a_hot_group_is_numbered_by_evenly_loaded_tasks(spark, no_broadcast):
+    numbered = running_total(skewed(spark, 90_000, "1", "step"), "n", F.lit(1), ["step"], ["key"])
+    assert largest_share(numbered.where("n > 0")) < 0.2
+
+
 def test_small_groups_need_no_slices(spark, no_broadcast):
     table = spark.range(3000).withColumn("key", F.col("id") % 40)
     totals = running_total(table, "total", F.lit(1), ["id"], ["key"], rows_per_task=200)
