@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import wraps
 from threading import Lock
 from typing import TypeVar
@@ -20,13 +21,16 @@ CONCURRENT_JOBS = 6
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run an action for each item, in the caller's job group. Results keep the items' order.
+    """Run an action for each item, in the caller's job group and scratch scope.
 
-    After a failure, the actions that haven't started are skipped.
+    Results keep the items' order. After a failure, the actions that haven't started are skipped.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Each call gets its own copy of the caller's properties, because Spark writes to them.
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         try:
             return [future.result() for future in futures]
         finally:

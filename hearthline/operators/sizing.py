@@ -14,8 +14,12 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def is_small(df: DataFrame) -> bool:
     """Whether ``df`` is within the size up to which the session lets Spark broadcast a table."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return not df.isStreaming and estimated_bytes(df) <= threshold
+    return not df.isStreaming and estimated_bytes(df) <= broadcast_threshold(df)
+
+
+def broadcast_threshold(df: DataFrame) -> int:
+    """The bytes up to which Spark broadcasts a table by itself. Negative: broadcasts are off."""
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from hearthline.sources import filesystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -34,8 +39,40 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from the written copy.
 
     Use it where several jobs read one costly result. Unlike a cache, the copy survives lost
-    executors, lets readers prune columns and tells the optimiser its true size.
+    executors, lets readers prune columns and tells the optimiser its true size. It lasts until the
+    enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
+    return _stored(df, _table_folder(df.sparkSession))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that :func:`materialize` wrote inside it."""
+    made: list[str] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            filesystem.remove_temporary_folder(spark, folder)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and remove the tables it needed on the way."""
+    folder = _table_folder(spark)
+    with scratch_scope(spark):
+        return _stored(compute(), folder)
+
+
+def _table_folder(spark: SparkSession) -> str:
+    folder = scratch_folder(spark)
+    if (made := _scoped_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -39,3 +39,20 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     files.mkdirs(hadoop_path)
     files.deleteOnExit(hadoop_path)
+
+
+def remove_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`make_temporary_folder` made. Any other path is left alone."""
+    files, hadoop_path = _resolve(spark, path)
+    if files.cancelDeleteOnExit(hadoop_path):
+        files.delete(hadoop_path, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    files, source = _resolve(spark, path)
+    _, target = _resolve(spark, new_path)
+    if files.exists(target):
+        raise FileExistsError(new_path)
+    if not files.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")
