@@ -1,9 +1,9 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate and encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the data folder. All but
-the last return whole rows of their input, unchanged and with any extra columns. Null and empty texts
-have no language and go in the first stage, and repeated rows are reduced to one in the second. Nulls
-in other columns pass through. An empty table stays empty.
+Each stage takes a session, the documents that the stage before it kept, and the data folder. All
+but the last return whole rows of their input, unchanged and with any extra columns. Null and empty
+texts have no language and go in the first stage, and repeated rows are reduced to one in the
+second. Nulls in other columns pass through. An empty table stays empty.
 """
 
 from __future__ import annotations

@@ -41,7 +41,7 @@ def exact_duplicates(
     salts: int = SALTS,
     digest: Digest = sha256,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's ``digest``."""
+    """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``digest``."""
     texts = _texts(docs, id_col, text_col, digest)
     groups = _groups(texts, salts)
     # The number tells apart rows that are alike in everything. It is fixed once it is stored.
@@ -84,7 +84,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str, digest: Digest) -> DataF
 
 def _combine(texts: DataFrame, salts: int) -> DataFrame:
     """``digest, content, winner, group_size`` for each different content, dealt by digest."""
-    # A partition has one salt, so the partial aggregate that precedes the shuffle is the local pass.
+    # A partition has one salt, so the partial aggregate before the shuffle is the local pass.
     salted = texts.withColumn("salt", F.spark_partition_id() % salts)
     salt_winners = salted.groupBy("digest", "salt", "content").agg(
         F.min("rank").alias("rank"), F.count("*").alias("copies")

@@ -1,9 +1,10 @@
 """Language identification with unigram models that are marginalised over segmentations.
 
-Each language has a probability for every piece of a fixed, published vocabulary. The likelihood of a
-word is the sum over all ways to cut it into pieces, which the forward algorithm computes, and that
-of a text is the product over its words. The probabilities are learned by expectation-maximisation
-from the word counts of all labelled documents. Only letters count, and case does not.
+Each language has a probability for every piece of a fixed, published vocabulary. The likelihood of
+a word is the sum over all ways to cut it into pieces, which the forward algorithm computes, and
+that of a text is the product over its words. The probabilities are learned by
+expectation-maximisation from the word counts of all labelled documents. Only letters count, and
+case does not.
 
 A text that is null or has no letter is ``und`` with score 0, and so is every text if nothing was
 learned. Training ignores rows with a null language, and repeated rows count as often as they occur.

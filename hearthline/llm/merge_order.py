@@ -70,7 +70,7 @@ class MergeOrder:
         return np.full(REMEMBERED_PAIRS, -1, np.int64), np.zeros(REMEMBERED_PAIRS, np.float32)
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Let both pieces form side by side: infinity if a merge across their border comes first."""
+        """Let both pieces form side by side: infinity if they merge across their border."""
         weights = np.zeros(len(left), np.float32)
         left_step, right_step = np.zeros((2, len(left)), np.int64)
         while True:

@@ -111,7 +111,7 @@ def personal_data(text: Column | str, detectors: Sequence[Detector] = DETECTORS)
 
 
 def redacted(text: Column | str, detectors: Sequence[Detector] = DETECTORS) -> Column:
-    """The text with a tag such as ``<EMAIL>`` for each span. Overlapping spans share the first's."""
+    """The text with a tag such as ``<EMAIL>`` for each span. Overlaps get the first one's."""
     scanner = _Scanner(detectors)
 
     def redact(texts: pa.Array) -> pa.Array:

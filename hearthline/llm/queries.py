@@ -12,11 +12,18 @@ from pyspark.sql import functions as F
 from hearthline.llm.decontamination import benchmark_overlap
 from hearthline.llm.exact_dedup import exact_duplicates
 from hearthline.llm.language import fit_language_model, identify_language
+from hearthline.llm.licenses import fit_license_model, scan_licenses
 from hearthline.llm.pii import SHAPE_DETECTORS, personal_data
 from hearthline.llm.simhash import near_duplicates
+from hearthline.llm.site_templates import extract_main_text
 from hearthline.llm.tokenizer import PieceTokenizer
+from hearthline.llm.toxicity import fit_toxicity
+from hearthline.llm.warc import read_warc, write_warc
+from hearthline.scratch import scratch_folder
 from hearthline.sources.datasets import load
 
+TOXIC_FROM = 0.7
+
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: counts of emails, IP addresses, cards and phones, and all spans found.
@@ -47,6 +54,18 @@ def exact_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its licence family or ``unknown``, and the paragraphs that state one."""
+    return scan_licenses(load(spark, data_dir, "documents"), fit_license_model(spark))
+
+
+def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its article as plain text, with one block on each line."""
+    texts = extract_main_text(load(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "template_blocks")
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in benchmark passages, and of how many items."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text")
@@ -84,6 +103,22 @@ def token_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return PieceTokenizer().tokenize(load(spark, data_dir, "documents"))
 
 
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic. A third of the labels is held out of training."""
+    docs, held_out = load(spark, data_dir, "documents"), _in_fold(1, folds=3)
+    model = fit_toxicity(docs, load(spark, data_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its WARC record, as read back from newly written archives."""
+    folder = f"{scratch_folder(spark)}/archives"
+    write_warc(load(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def held_out_of_language_training() -> Column:
     """Whether a document is in the quarter on which language predictions can be judged."""
     return _in_fold(2, folds=4)

@@ -90,4 +90,5 @@ def _leaders(members: DataFrame, max_distance: int) -> DataFrame:
     led = lookup_join(components, leaders, ["component"]).select(
         F.col("node").alias("fingerprint"), "leader"
     )
-    return nodes.join(led, "fingerprint", "left").withColumn("leader", F.coalesce("leader", "first"))
+    joined = nodes.join(led, "fingerprint", "left")
+    return joined.withColumn("leader", F.coalesce("leader", "first"))

@@ -1,10 +1,10 @@
 """SentencePiece encoding and decoding as column expressions.
 
-Texts are encoded whole, without begin or end markers, and nothing is shuffled. A null text counts as
-empty and has no ids. Decoding restores every text, except that the model's own space mark (U+2581)
-comes back as a space. Null ids decode to the empty text, control ids to nothing, an id that is null
-or out of range to the model's mark for the unknown, and bytes that are no UTF-8 to U+FFFD. Repeated
-rows, other columns and empty tables need no special care.
+Texts are encoded whole, without begin or end markers, and nothing is shuffled. A null text counts
+as empty and has no ids. Decoding restores every text, except that the model's own space mark
+(U+2581) comes back as a space. Null ids decode to the empty text, control ids to nothing, an id
+that is null or out of range to the model's mark for the unknown, and bytes that are no UTF-8 to
+U+FFFD. Repeated rows, other columns and empty tables need no special care.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ class PieceTokenizer:
         """The text that an array of piece ids spells."""
         return chunked_udf(self.transducer.decode, pa.string())(ids)
 
-    def tokenize(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def tokenize(
+        self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
+    ) -> DataFrame:
         """For every row: ``doc_id``, ``token_ids``, ``n_tokens`` and ``round_trip``.
 
         The ids are decoded again in the same task, and ``round_trip`` says if that gave the text.

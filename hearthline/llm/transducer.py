@@ -174,5 +174,5 @@ def _spaced_words(texts: pa.Array) -> Words:
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), joined)
-    encoded = words.dictionary_encode()
-    return Words(np.searchsorted(cuts, text_offsets), encoded.indices.to_numpy(), encoded.dictionary)
+    offsets, encoded = np.searchsorted(cuts, text_offsets), words.dictionary_encode()
+    return Words(offsets, encoded.indices.to_numpy(), encoded.dictionary)
