@@ -17,7 +17,7 @@ MISSING_MARKERS = (
 )
 
 RECORD = r'(?:"[^"]*+"|[^"\r\n]++|\r(?!\n)|")++'
-FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++|")*+),'
+FIELD_AND_COMMA = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 INTEGER = r"\A-?[0-9]{1,18}\z"
 NUMBER = r"\A-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?\z"
 
@@ -30,7 +30,13 @@ def records(body: Column) -> Column:
     return F.regexp_extract_all(body, F.lit(RECORD), 0)
 
 
-def _unquote(field: Column) -> Column:
+def raw_fields(record: Column) -> Column:
+    """A record's fields as they are written. A quote only opens at the start of a field."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
+
+
+def unquote(field: Column) -> Column:
+    """The value of one of the :func:`raw_fields`."""
     inner = F.substring(field, 2, F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -38,8 +44,7 @@ def _unquote(field: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """A record's fields, unquoted and otherwise untouched."""
-    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD_AND_COMMA), 1)
-    return F.transform(raw, _unquote)
+    return F.transform(raw_fields(record), unquote)
 
 
 def is_marker(field: Column) -> Column:

@@ -36,8 +36,3 @@ def spread(df: DataFrame) -> DataFrame:
 def shuffle_partitions(df: DataFrame) -> int:
     """How many tasks a shuffle spreads rows over."""
     return df.sparkSession._jsparkSession.sessionState().conf().numShufflePartitions()
-
-
-def input_splits(scan: DataFrame) -> int:
-    """How many tasks read a plain scan of files. It starts no job."""
-    return scan._jdf.queryExecution().toRdd().getNumPartitions()

@@ -1,18 +1,28 @@
-"""Headed CSV files in the RFC 4180 dialect, with the usual markers for missing values."""
+"""Headed CSV files in the RFC 4180 dialect, with the usual markers for missing values.
+
+Spark's CSV reader guesses one line end per file, changes line breaks inside quotes and hides extra
+fields. So the files are read as lines, which may each end in LF or CRLF, and one expression splits
+every record. The rows are the same however large the files are and however tasks share them.
+"""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hearthline.functions.columns import column
-from hearthline.functions.csv_text import MISSING_MARKERS, TYPES_BY_WIDTH, type_width
+from hearthline.functions import csv_text
+from hearthline.functions.columns import column, unique_names
 from hearthline.functions.parsing import cast_text
+from hearthline.functions.scalars import without_last
 from hearthline.operators.columns import require_columns
-from hearthline.operators.sizing import input_splits
+from hearthline.operators.rows import evaluate_once
+from hearthline.operators.skew import lookup_join
+from hearthline.scratch import materialize
+from hearthline.sources.tables import replace_table
 
 DIALECT = {
     "header": True,
@@ -20,6 +30,8 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Whole fields, then one whose quote is not closed. A quote only opens at the start of a field.
+LEAVES_QUOTE_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def read_csv(
@@ -28,23 +40,25 @@ def read_csv(
     schema: StructType | str | None = None,
     required: Sequence[str] = (),
     strict: bool = True,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Read a CSV file or a folder of files that share one header.
 
-    Quoted fields may hold line breaks. Spark cannot split a file that has them between tasks, so
-    deliver a huge input of that kind as many files.
+    Quoted fields may hold line breaks. A file that has them is put in order by one task, so deliver
+    a huge input of that kind as many files. All other files are split freely.
 
     Args:
         schema: Column types, matched to the header by name; columns it leaves out stay text.
             Without it the types are inferred from every row, which costs one more pass.
         required: Columns whose absence from the header is an error.
         strict: Whether a value that doesn't fit its declared type fails the job or becomes null.
+        quarantine: A table that takes the records with more or fewer fields than the header.
+            Without one, such a record fails the job.
     """
-    whole_files = not _worth_splitting(spark.read.text(path))
-    raw = spark.read.options(**DIALECT, multiLine=whole_files, enforceSchema=False).csv(path)
-    require_columns(raw, required, source=path)
-    markers = [F.lit(marker) for marker in MISSING_MARKERS]
-    text = raw.select([F.when(~column(n).isin(markers), column(n)).alias(n) for n in raw.columns])
+    first = spark.read.options(**DIALECT).csv(path, header=False, multiLine=True).first() or ()
+    names = unique_names(name or f"_c{at}" for at, name in enumerate(first))
+    require_columns(spark.range(0).select([F.lit(0).alias(n) for n in names]), required, path)
+    text = _split_fields(_records(spark, path, first), names, quarantine)
     if schema is None:
         types = infer_types(text)
     else:
@@ -58,19 +72,82 @@ def read_csv(
     return text.withColumns(casts)
 
 
-def _worth_splitting(lines: DataFrame) -> bool:
-    """Whether the files are too few for their size, and every line is a whole record."""
-    if input_splits(lines) <= 2 * len(lines.inputFiles()):
-        return False
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return lines.where(quotes % 2 == 1).isEmpty()
+def _records(spark: SparkSession, path: str, header: Sequence[str | None]) -> DataFrame:
+    """``file, record`` for every record after the headers. Empty lines are none."""
+    block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct(block.alias("block"), row.alias("row")).alias("place"),
+        F.col("value").alias("line"),
+    )
+    record = _without_return(F.col("line"))
+    filled = lines.withColumn("record", record).where(F.col("record") != "")
+    spellings = (re.escape(name or "").replace('"', '""?') for name in header)
+    is_header = F.col("record").rlike(r"\A" + ",".join(f'"?{name}"?' for name in spellings) + r"\z")
+
+    # Line order matters only if a record spans lines, or the header can't be told by its text.
+    needs_order = (
+        F.bool_or(F.col("line").rlike(LEAVES_QUOTE_OPEN))
+        | (F.count_if(is_header) != 1)
+        | ~F.min_by(is_header, F.when(F.col("place.block") == 0, F.col("place.row")))
+    )
+    files = filled.groupBy("file").agg(needs_order.alias("needs_order"))
+    in_order = materialize(files.where("needs_order").select("file"))
+    single_lines = filled.where(~is_header).select("file", "record")
+    if in_order.isEmpty():
+        return single_lines
+
+    complaint = F.concat("file", F.lit(" does not have the header of the other files"))
+    is_data = F.when(F.col("number") > 1, True).when(~is_header, F.raise_error(complaint))
+    joined = _join_lines(lookup_join(lines, in_order, ["file"], "semi")).where(is_data)
+    return lookup_join(single_lines, in_order, ["file"], "anti").union(joined.drop("number"))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """``file, number, record``, where a record is the lines up to one that ends outside quotes."""
+    so_far = Window.partitionBy("file").orderBy("place")
+    if_outside = F.col("line").rlike(LEAVES_QUOTE_OPEN).cast("int")
+    if_inside = F.concat(F.lit('"'), "line").rlike(LEAVES_QUOTE_OPEN).cast("int")
+    # A line either ends in one state however it began, or keeps the state, or flips it.
+    flips = F.count_if(if_outside > if_inside).over(so_far)
+    settled = F.when(if_outside == if_inside, if_outside + F.col("flips"))
+    is_open = (F.zeroifnull(F.last(settled, ignorenulls=True).over(so_far)) + F.col("flips")) % 2
+    continues = F.lag("is_open", default=0).over(so_far) == 1
+    ordered = F.sort_array(F.collect_list(F.struct("place", "line")))["line"]
+    return (
+        lines.withColumn("flips", flips)
+        .withColumn("is_open", is_open)
+        .withColumn("continues", continues)
+        .where(F.col("continues") | ~F.col("line").isin("", "\r"))
+        .withColumn("number", F.count_if(~F.col("continues")).over(so_far))
+        .groupBy("file", "number")
+        .agg(_without_return(F.array_join(ordered, "\n")).alias("record"))
+    )
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), without_last(line, 1)).otherwise(line)
+
+
+def _split_fields(records: DataFrame, names: Sequence[str], quarantine: str | None) -> DataFrame:
+    """A text column for each name, null where the field is a missing marker."""
+    split = records.withColumn("fields", csv_text.raw_fields(F.col("record")))
+    parsed, is_even = evaluate_once(split, "fields"), F.size("fields") == len(names)
+    if quarantine:
+        replace_table(parsed.where(~is_even).select("file", "record"), quarantine)
+    else:
+        complaint = F.concat("file", F.lit(" has a ragged record: "), "record")
+        is_even = F.when(is_even, True).otherwise(F.raise_error(complaint))
+    values = (csv_text.unquote(F.get("fields", at)).alias(name) for at, name in enumerate(names))
+    text = parsed.where(is_even).select(*values)
+    return text.select([csv_text.marker_as_null(column(name)).alias(name) for name in names])
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
     """The narrowest of bigint, double and string that holds all of each text column."""
-    widths = text.agg(*(F.max(type_width(column(name))) for name in text.columns)).first()
+    widths = text.agg(*(F.max(csv_text.type_width(column(name))) for name in text.columns)).first()
     return {
-        name: "string" if width is None else TYPES_BY_WIDTH[width]
+        name: "string" if width is None else csv_text.TYPES_BY_WIDTH[width]
         for name, width in zip(text.columns, widths)
     }
 
