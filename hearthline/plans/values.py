@@ -57,7 +57,8 @@ def calendar_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booked share of the calendar rows under each date text."""
-    counts = load(spark, data_dir, "calendar").groupBy("date").agg(*day_counts())
+    calendar = load(spark, data_dir, "calendar")
+    counts = calendar.groupBy("date").agg(*day_counts(calendar))
     return counts.withColumn("occupancy", scalars.part_ratio(counts.booked_days, counts.free_days))
 
 

@@ -16,7 +16,7 @@ from hearthline.operators.rows import drop_missing, evaluate_once, fill_missing
 from hearthline.operators.skew import lookup_join
 from hearthline.rentals.fields import BOOKED, FREE, MONEY_COLUMNS, MONTH, RESPONSE_RATE
 from hearthline.sources.datasets import load
-from hearthline.stats.moments import fold
+from hearthline.stats.moments import fold, weight_of
 
 CALENDAR_COLUMNS = ("listing_id", "date", "available", "price")
 CALENDAR_TO_LISTING = {"listing_id": "id"}
@@ -43,12 +43,13 @@ def with_month(days: DataFrame) -> DataFrame:
     return days.withColumns(date_parts(F.col("date")))
 
 
-def day_counts() -> list[Column]:
-    """Aggregates: calendar rows that are booked and that are free. Other flags are neither."""
-    return [
-        F.count_if(F.col("available") == BOOKED).alias("booked_days"),
-        F.count_if(F.col("available") == FREE).alias("free_days"),
-    ]
+def day_counts(calendar: DataFrame) -> list[Column]:
+    """Aggregates: rows, plain or folded, that are booked and that are free. Others are neither."""
+
+    def days(flag: str) -> Column:
+        return F.sum(F.when(F.col("available") == flag, weight_of(calendar)).otherwise(0))
+
+    return [days(BOOKED).alias("booked_days"), days(FREE).alias("free_days")]
 
 
 def with_booked_ratio(counts: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def with_booked_ratio(counts: DataFrame) -> DataFrame:
 
 def bookings(calendar: DataFrame, listings: DataFrame) -> DataFrame:
     """Every listing, raw or typed, with its ``booked_days``, ``free_days`` and ``booked_ratio``."""
-    counted = attach_aggregates(listings, calendar, {"id": "listing_id"}, *day_counts())
+    counted = attach_aggregates(listings, calendar, {"id": "listing_id"}, *day_counts(calendar))
     return with_booked_ratio(fill_missing(counted, {"booked_days": 0, "free_days": 0}))
 
 

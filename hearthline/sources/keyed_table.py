@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from posixpath import basename, dirname
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ class KeyedTable:
     goes to a new numbered folder and counts once Spark has marked that folder complete, so a
     stopped write leaves the table as it was. One writer at a time is assumed.
 
-    Nothing is ever deleted: :meth:`superseded` lists what a retention job may remove.
+    Nothing is ever deleted: :meth:`superseded` lists what a retention job may remove. Only that and
+    the first use list the whole folder. Later reads and writes look no further back than the
+    current snapshot.
     """
 
     def __init__(
@@ -34,6 +36,7 @@ class KeyedTable:
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
+        self._recent: list[str] = []
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -83,12 +86,32 @@ class KeyedTable:
 
     def _current_folders(self) -> list[str]:
         """The latest complete snapshot, then the complete change sets that follow it."""
-        markers = filesystem.glob(self.spark, f"{self.path}/[0-9]*/_SUCCESS")
-        complete = [dirname(marker) for marker in markers]
-        snapshots = [at for at, folder in enumerate(complete) if folder.endswith(SNAPSHOT)]
-        return complete[snapshots[-1] :] if snapshots else []
+        complete = []
+        for folder in reversed(self._recent_folders()):
+            if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+                complete.insert(0, folder)
+                if folder.endswith(SNAPSHOT):
+                    del self._recent[: self._recent.index(folder)]
+                    return complete
+        return []
+
+    def _recent_folders(self) -> list[str]:
+        """The folders since the last snapshot seen, complete or not. Numbers have no gaps."""
+        if not (self._recent and filesystem.exists(self.spark, self._recent[-1])):
+            self._recent = self._all_folders()
+        while newer := [
+            folder
+            for kind in (SNAPSHOT, CHANGES)
+            for folder in filesystem.glob(self.spark, self._next_folder(kind))
+        ]:
+            self._recent += newer
+        return self._recent
+
+    def _next_folder(self, kind: str) -> str:
+        last = int(basename(self._recent[-1]).split("-")[0]) if self._recent else 0
+        return f"{self.path}/{last + 1:010d}-{kind}"
 
     def _write(self, rows: DataFrame, kind: str) -> None:
-        numbers = [int(basename(folder).split("-")[0]) for folder in self._all_folders()]
-        folder = f"{self.path}/{max(numbers, default=0) + 1:010d}-{kind}"
+        self._recent_folders()
+        folder = self._next_folder(kind)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

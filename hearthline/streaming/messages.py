@@ -9,29 +9,37 @@ from pyspark.sql import functions as F
 from hearthline.functions.text import token_count
 from hearthline.messages.labels import LABEL_COUNT, MESSAGE_COLUMNS, label_digits
 from hearthline.ml.classifier import classify, load_model, save_model
+from hearthline.operators.skew import skew_join
 from hearthline.sources import filesystem
-from hearthline.streaming.operators import drop_repeats, salted_join
+from hearthline.streaming.operators import drop_repeats
 from hearthline.streaming.sinks import RunningStream, StreamOutput
 
-# It is part of the join's state, so it must not change between the runs of one stream.
-MESSAGE_SALTS = 8
 LATE_AFTER = "INTERVAL 1 HOUR"
 
 
 def label_messages(
-    messages: DataFrame,
-    categories: DataFrame,
-    output: StreamOutput,
-    labels: int = LABEL_COUNT,
-    salts: int = MESSAGE_SALTS,
+    messages: DataFrame, categories: DataFrame, output: StreamOutput, labels: int = LABEL_COUNT
 ) -> RunningStream:
     """Add each message to ``labelled_messages`` once, as soon as it and its labels are both in.
 
-    Repeats are dropped on each side first, so every joined row is new.
+    Each batch's new rows are joined to the stored other side. That is a batch join, so only ids
+    that are in fact hot get spread over tasks.
     """
-    texts = drop_repeats(messages.select(*MESSAGE_COLUMNS))
-    values = drop_repeats(label_digits(categories, labels).toDF("id", "label_values"))
-    return output.append("labelled_messages", salted_join(texts, values, "id", salts))
+    texts = messages.select(*MESSAGE_COLUMNS)
+    values = label_digits(categories, labels).toDF("id", "label_values")
+
+    def pairs(text_side: DataFrame, label_side: DataFrame) -> DataFrame:
+        return skew_join(
+            text_side.where(F.isnull("label_values")).select(texts.columns),
+            label_side.where(F.isnotnull("label_values")).select(values.columns),
+            ["id"],
+        )
+
+    def new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+        return pairs(new, earlier.union(new)).union(pairs(earlier, new))
+
+    halves = drop_repeats(texts.unionByName(values, allowMissingColumns=True))
+    return output.append_with_history("labelled_messages", halves, new_pairs)
 
 
 def score_messages(incoming: DataFrame, model_path: str, output: StreamOutput) -> RunningStream:
@@ -47,7 +55,7 @@ def score_messages(incoming: DataFrame, model_path: str, output: StreamOutput) -
         return classify(model, batch).select("delivery_id", "id", predicted.alias("predicted"))
 
     new = drop_repeats(incoming.select("delivery_id", "id", "message"), "delivery_id")
-    return output.append_transformed(name, new, score)
+    return output.append(name, new, score)
 
 
 def _pinned_model(
@@ -68,16 +76,17 @@ def track_volume(incoming: DataFrame, output: StreamOutput) -> RunningStream:
         F.coalesce(sent, received).cast("date").alias("sent_day"),
         F.coalesce("genre", F.lit("unknown")).alias("genre"),
         (received > sent + F.expr(LATE_AFTER)).alias("is_late"),
-        token_count(F.col("message")).alias("tokens"),
+        token_count(F.col("message")).alias("mean_tokens"),
     )
-    keys = ["sent_day", "genre"]
-    volume = (
-        drop_repeats(measured, "delivery_id")
-        .groupBy(keys)
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_if("is_late").alias("late_deliveries"),
-            F.avg("tokens").alias("mean_tokens"),
-        )
+    counted = drop_repeats(measured, "delivery_id").withColumns(
+        {
+            "deliveries": F.lit(1),
+            "late_deliveries": F.col("is_late").eqNullSafe(True).cast("int"),
+            "texts": F.isnotnull("mean_tokens").cast("int"),
+        }
     )
-    return output.upsert("daily_volume", volume, keys)
+    # Rounding restores a whole number of tokens, so the mean doesn't depend on the batches.
+    tokens = F.sum(F.round(F.col("mean_tokens") * F.col("texts")))
+    totals = [F.sum(name).alias(name) for name in ("deliveries", "late_deliveries", "texts")]
+    totals.append(F.try_divide(tokens, F.sum("texts")).alias("mean_tokens"))
+    return output.merge("daily_volume", counted, ["sent_day", "genre"], totals).without("texts")

@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.columns import atomic_columns
+from hearthline.functions.columns import column, columns
 
 
 def drop_repeats(rows: DataFrame, *key: str) -> DataFrame:
     """Pass each row on once, however late it comes again. Rows that share a ``key`` are copies.
 
-    Unlike in a batch, Spark would shuffle every copy of a row to the one task that remembers it.
-    So the copies that arrive together are dropped first, where they are read.
-    """
-    return rows.mapInArrow(_distinct_per_batch, rows.schema).dropDuplicates(list(key) or None)
-
-
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        yield from groups.aggregate([]).to_batches()
-
-
-def salted_join(rows: DataFrame, partners: DataFrame, key: str, salts: int) -> DataFrame:
-    """An inner join of two streams that spreads every key's distinct rows over ``salts`` tasks.
-
-    The partners are copied that many times, so they should be the narrow side.
+    A stream's ``dropDuplicates`` would shuffle every copy of a row to the one task that remembers
+    it. An aggregate combines the copies where they are read. This one remembers when each row first
+    came: the current time is that of the batch, also when the batch is replayed.
     """
-    scattered = rows.withColumn("_salt", F.pmod(F.hash(*atomic_columns(rows)), F.lit(salts)))
-    copied = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return scattered.join(copied, [key, "_salt"]).drop("_salt")
+    key = key or rows.columns
+    others = (F.first(column(name)).alias(name) for name in rows.columns if name not in key)
+    return (
+        rows.withColumn("_seen", F.current_timestamp())
+        .groupBy(columns(key))
+        .agg(F.min("_seen").alias("_seen"), *others)
+        .where(F.col("_seen") == F.current_timestamp())
+        .select(columns(rows.columns))
+    )

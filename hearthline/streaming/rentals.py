@@ -19,7 +19,7 @@ from hearthline.streaming.sinks import RunningStream, StreamOutput
 
 def track_booked_ratios(calendar: DataFrame, output: StreamOutput) -> RunningStream:
     """Keep ``booked_ratios``: the booked and free days of every listing id seen."""
-    ratios = with_booked_ratio(calendar.groupBy("listing_id").agg(*day_counts()))
+    ratios = with_booked_ratio(calendar.groupBy("listing_id").agg(*day_counts(calendar)))
     return output.upsert("booked_ratios", ratios, ["listing_id"])
 
 
@@ -52,11 +52,10 @@ def track_latest_days(updates: DataFrame, output: StreamOutput) -> RunningStream
     Updates with a bad date go to ``quarantine``. Redeliveries count once in both.
     """
     distinct = typed_calendar(drop_repeats(with_real_dates(updates), "update_id"))
-    latest = F.max(F.struct(*CALENDAR_FEED.version, "available", "price"))
-    days = distinct.groupBy(*CALENDAR_FEED.keys).agg(
-        *(latest[name].alias(name) for name in ("update_id", "available", "price")),
-        F.count("*").alias("changes"),
-    )
-    tracking = output.upsert("latest_days", recode_values(days, FLAG_WORDS), CALENDAR_FEED.keys)
+    changes = recode_values(distinct, FLAG_WORDS).withColumn("changes", F.lit(1))
+    state = [*CALENDAR_FEED.version, "available", "price"]
+    totals = [F.max(F.struct(*state))[name].alias(name) for name in state]
+    totals.append(F.sum("changes").alias("changes"))
+    tracking = output.merge("latest_days", changes, CALENDAR_FEED.keys, totals)
     set_aside = drop_repeats(with_bad_dates(updates), "update_id")
-    return tracking.alongside(output.append("quarantine", set_aside))
+    return tracking.without("changed_at").alongside(output.append("quarantine", set_aside))

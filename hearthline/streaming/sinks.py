@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from hearthline.operators.skew import skew_join
+from hearthline.scratch import materialize, scratch_scope
 from hearthline.sources import filesystem
 from hearthline.sources.keyed_table import KeyedTable
+from hearthline.sources.tables import replace_table
 
 # Without a watermark state grows with the number of keys, so it belongs on disk and not the heap.
 STATE_SETTINGS = {
@@ -35,6 +39,10 @@ class RunningStream:
         """This stream, finishing and stopping together with another."""
         return RunningStream([*self.queries, *other.queries], self.read)
 
+    def without(self, *names: str) -> RunningStream:
+        """This stream, read without the columns that only serve to keep the table current."""
+        return RunningStream(self.queries, lambda: self.read().drop(*names))
+
     def finish(self) -> DataFrame:
         """Wait for the queries to end and return the table."""
         try:
@@ -65,15 +73,28 @@ class StreamOutput:
 
         A batch that is replayed after a stop upserts the same rows again, which is harmless.
         """
-        spark = changes.sparkSession
-        table = KeyedTable(spark, f"{self.folder}/{name}", keys)
-        writer = changes.writeStream.outputMode("update")
-        query = self._start(spark, name, writer.foreachBatch(lambda rows, _: table.upsert(rows)))
+        return self._keep(name, changes, keys, changes, lambda table, rows, _: table.upsert(rows))
 
-        def read() -> DataFrame:
-            return table.read() if table.exists() else spark.createDataFrame([], changes.schema)
+    def merge(
+        self, name: str, rows: DataFrame, keys: Sequence[str], totals: Sequence[Column]
+    ) -> RunningStream:
+        """Keep a keyed table of ``totals``: aggregates that combine rows and totals alike.
+
+        It serves streams that have used up their one aggregate. Each stored row has the number of
+        its last batch, so a batch that is replayed after a stop is not added twice.
+        """
+
+        def write(table: KeyedTable, batch: DataFrame, number: int) -> None:
+            added = materialize(batch.groupBy(*keys).agg(*totals))
+            parts = added.withColumn("last_batch", F.lit(-1).cast("long"))
+            if table.exists():
+                stored = skew_join(table.read(), added, keys, "semi", True, skewed="neither")
+                parts = parts.unionByName(stored)
+            merged = parts.groupBy(*keys).agg(*totals, F.max("last_batch").alias("last_batch"))
+            pending = merged.where(F.col("last_batch") < number)
+            table.upsert(pending.withColumn("last_batch", F.lit(number).cast("long")))
 
-        return RunningStream([query], read)
+        return self._keep(name, rows, keys, rows.groupBy(*keys).agg(*totals), write)
 
     def accumulate(
         self, name: str, rows: DataFrame, add: Callable[[DataFrame | None, DataFrame], DataFrame]
@@ -96,42 +117,88 @@ class StreamOutput:
                 return table.read().drop("last_batch")
             return add(None, spark.createDataFrame([], rows.schema))
 
-        return RunningStream([self._start(spark, name, rows.writeStream.foreachBatch(write))], read)
+        return RunningStream([self._start(name, rows, write)], read)
 
-    def append(self, name: str, rows: DataFrame) -> RunningStream:
-        """Add rows to a Parquet table exactly once."""
-        spark, path = rows.sparkSession, f"{self.folder}/{name}"
-        query = self._start(spark, name, rows.writeStream.format("parquet").option("path", path))
-        return RunningStream([query], lambda: spark.read.schema(rows.schema).parquet(path))
-
-    def append_transformed(
-        self, name: str, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        transform: Callable[[DataFrame], DataFrame] = lambda batch: batch,
     ) -> RunningStream:
-        """Add what a batch-only transformation makes of the rows, exactly once.
+        """Add the rows, or what a batch-only transformation makes of them, exactly once.
 
         Each batch has a partition of its own, which a replay of that batch replaces.
         """
-        spark, path = rows.sparkSession, f"{self.folder}/{name}"
 
         def write(batch: DataFrame, number: int) -> None:
-            transform(batch).write.mode("overwrite").parquet(f"{path}/batch={number}")
+            self._write_batch(name, number, transform(batch))
 
-        def read() -> DataFrame:
-            if filesystem.glob(spark, f"{path}/batch=*/*.parquet"):
-                return spark.read.parquet(path).drop("batch")
-            return transform(spark.createDataFrame([], rows.schema))
+        read = partial(self._read_batches, name, rows, transform)
+        return RunningStream([self._start(name, rows, write)], read)
+
+    def append_with_history(
+        self, name: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> RunningStream:
+        """Like :meth:`append`, for what ``combine`` makes of a batch and of all earlier rows.
+
+        Those are kept in a table of their own, ``<name>_history``.
+        """
+        history = f"{name}_history"
+
+        def write(batch: DataFrame, number: int) -> None:
+            new = self._write_batch(history, number, batch)
+            stored = new.sparkSession.read.schema(new.schema).parquet(f"{self.folder}/{history}")
+            earlier = stored.where(F.col("batch") < number).drop("batch")
+            self._write_batch(name, number, combine(new, earlier))
 
-        return RunningStream([self._start(spark, name, rows.writeStream.foreachBatch(write))], read)
+        read = partial(self._read_batches, name, rows, lambda nothing: combine(nothing, nothing))
+        return RunningStream([self._start(name, rows, write)], read)
 
     def progress_folder(self, name: str) -> str:
         """Where the query behind a table keeps its offsets and state, once it has started."""
         return f"{self.folder}/progress/{name}"
 
-    def _start(self, spark: SparkSession, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def _keep(
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str],
+        layout: DataFrame,
+        write: Callable[[KeyedTable, DataFrame, int], None],
+    ) -> RunningStream:
+        table = KeyedTable(rows.sparkSession, f"{self.folder}/{name}", keys)
+
+        def read() -> DataFrame:
+            return table.read().select(layout.columns) if table.exists() else _no_rows(layout)
+
+        return RunningStream([self._start(name, rows, partial(write, table))], read)
+
+    def _write_batch(self, name: str, number: int, rows: DataFrame) -> DataFrame:
+        return replace_table(rows, f"{self.folder}/{name}/batch={number}")
+
+    def _read_batches(
+        self, name: str, rows: DataFrame, transform: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        spark, path = rows.sparkSession, f"{self.folder}/{name}"
+        if filesystem.glob(spark, f"{path}/batch=*/*.parquet"):
+            return spark.read.parquet(path).drop("batch")
+        return transform(_no_rows(rows))
+
+    def _start(
+        self, name: str, rows: DataFrame, write: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        def write_and_tidy(batch: DataFrame, number: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                write(batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.trigger(**trigger)
-        with _STARTING, _state_on_disk(spark):
-            return writer.option("checkpointLocation", self.progress_folder(name)).start()
+        writer = rows.writeStream.outputMode("update").foreachBatch(write_and_tidy)
+        with _STARTING, _state_on_disk(rows.sparkSession):
+            return writer.trigger(**trigger).start(checkpointLocation=self.progress_folder(name))
+
+
+def _no_rows(like: DataFrame) -> DataFrame:
+    return like.sparkSession.createDataFrame([], like.schema).limit(0)
 
 
 @contextmanager

@@ -56,6 +56,16 @@ def test_upserts_replace_all_rows_of_a_key_and_compaction_changes_nothing(spark,
     assert (1, "z") in rows_of(earlier)
 
 
+def test_a_keyed_table_follows_a_writer_without_listing_its_history(spark, tmp_path, monkeypatch):
+    writer, reader = (KeyedTable(spark, str(tmp_path), ["key"], 1) for _ in range(2))
+    writer.replace(small_table(spark, [(1, "a")], PAIRS))
+    assert writer.exists() and reader.exists()
+    monkeypatch.setattr(KeyedTable, "_all_folders", None)
+    for value in "bcd":
+        writer.upsert(small_table(spark, [(1, value)], PAIRS))
+    assert rows_of(reader.read()) == [(1, "d")]
+
+
 @pytest.mark.parametrize("write", [KeyedTable.replace, KeyedTable.upsert])
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, tmp_path, write):
     table = KeyedTable(spark, str(tmp_path), ["key"])

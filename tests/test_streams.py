@@ -1,5 +1,7 @@
 """Streams end with the batch result, however their rows are cut up, stopped and replayed."""
 
+import re
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +14,12 @@ from hearthline.messages.corpus import Examples, deliveries
 from hearthline.ml.classifier import Setting, classify, save_model, train_classifier
 from hearthline.plans import streams, streams_sql
 from hearthline.plans.shared_sql import real_date
-from hearthline.sources import schemas
+from hearthline.sources import filesystem, schemas
 from hearthline.sources.datasets import load, load_stream, read_stream
 from hearthline.sources.keyed_table import KeyedTable
-from hearthline.streaming.messages import score_messages
+from hearthline.streaming.messages import label_messages, score_messages, track_volume
 from hearthline.streaming.operators import drop_repeats
-from hearthline.streaming.rentals import track_booked_ratios, track_host_prices
+from hearthline.streaming.rentals import track_booked_ratios, track_host_prices, track_latest_days
 from hearthline.streaming.sinks import StreamOutput
 from tests.support import assert_matches_sql, assert_same_rows, rows_of
 
@@ -78,13 +80,46 @@ def test_a_batch_that_was_written_but_not_committed_counts_once(
     assert_matches_sql(*run(), awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "start", "owner", "method", "fatal_write"),
+    [
+        ("stream_message_volume", track_volume, KeyedTable, "upsert", 2),
+        ("stream_calendar_latest", track_latest_days, KeyedTable, "upsert", 2),
+        ("stream_message_labelling", label_messages, StreamOutput, "_write_batch", 3),
+    ],
+)
+def test_a_replayed_batch_finds_the_same_new_rows_without_python(
+    spark, awkward_dir, tmp_path, monkeypatch, name, start, owner, method, fatal_write
+):
+    feeds, write, calls = [], getattr(owner, method), count(1)
+    for table in STREAMED_TABLES[name]:
+        for part in range(2):
+            deliver(awkward_dir, tmp_path, table, part, 2)
+        schema = getattr(schemas, table.upper())
+        feeds.append(read_stream(spark, f"{tmp_path}/{table}.parquet", schema, 1))
+
+    def stop_after_writing(*arguments):
+        written = write(*arguments)
+        if next(calls) == fatal_write:
+            raise RuntimeError("stopped")
+        return written
+
+    monkeypatch.setattr(owner, method, stop_after_writing)
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        start(*feeds, StreamOutput(f"{tmp_path}/output")).finish()
+    resumed = start(*feeds, StreamOutput(f"{tmp_path}/output"))
+    assert_matches_sql(resumed.finish(), getattr(streams_sql, name.upper()), awkward_dir)
+    assert not re.search("Python|Arrow", resumed.queries[0]._jsq.explainInternal(False))
+
+
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark, tmp_path):
     spark.range(90_000, numPartitions=3).selectExpr("id % 2 AS id").write.parquet(f"{tmp_path}/in")
     rows = drop_repeats(read_stream(spark, f"{tmp_path}/in", "id bigint"))
     stream = StreamOutput(str(tmp_path)).append("once", rows)
     assert_same_rows(stream.finish(), [(0,), (1,)])
     (state,) = stream.queries[0].lastProgress.stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 50
+    plan = stream.queries[0]._jsq.explainInternal(False)
+    assert plan.rindex("HashAggregate") > plan.rindex("Exchange")
     assert any(name.startswith("rocksdb") for name in state.customMetrics)
 
 
@@ -104,7 +139,8 @@ def test_a_stream_with_an_interval_picks_up_later_files(spark, tiny_dir, tmp_pat
 def test_updates_with_bad_dates_are_set_aside_once(spark, awkward_dir, tmp_path):
     streams.stream_calendar_latest(spark, awkward_dir, str(tmp_path))
     statement = f"SELECT DISTINCT * FROM calendar_updates WHERE {real_date('date')} IS NULL"
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/quarantine"), statement, awkward_dir)
+    set_aside = spark.read.parquet(f"{tmp_path}/quarantine").drop("batch")
+    assert_matches_sql(set_aside, statement, awkward_dir)
 
 
 def test_a_stream_leaves_the_session_as_it_found_it(spark, empty_dir):
@@ -119,7 +155,7 @@ def test_each_delivery_is_scored_once_by_the_model_the_stream_began_with(
 ):
     examples = Examples.load(spark, awkward_dir).materialized()
     models = [
-        train_classifier(rows, examples.label_names, Setting(trees=8))
+        train_classifier(rows, examples.label_names, Setting(trees=8, max_depth=6))
         for rows in (examples.rows, examples.rows.limit(0))
     ]
     for part, model in enumerate(models):
@@ -131,3 +167,29 @@ def test_each_delivery_is_scored_once_by_the_model_the_stream_began_with(
     batch = classify(models[0], deliveries(load(spark, awkward_dir, "incoming_messages")))
     predicted = F.when(F.col("message").isNotNull(), F.col("predicted"))
     assert_same_rows(scored, rows_of(batch.select("delivery_id", "id", predicted)))
+
+
+def test_scoring_batches_leave_no_scratch_tables(spark, tiny_dir, tmp_path, monkeypatch):
+    examples = Examples.load(spark, tiny_dir).only_label(1)
+    model = train_classifier(examples.rows, examples.label_names, Setting(trees=2, max_depth=1))
+    # The vocabulary is joined and the forest applied in two parts, which both store tables.
+    *_, vectorizer, forest = model.stages
+    vectorizer.set(vectorizer.maxBroadcastTerms, 0)
+    forest.set(forest.broadcastNodes, 3)
+    save_model(model, f"{tmp_path}/model")
+    for part in range(3):
+        deliver(tiny_dir, tmp_path, "incoming_messages", part, 3)
+
+    make, made, alive = filesystem.make_temporary_folder, [], []
+
+    def make_and_count(session, path):
+        make(session, path)
+        made.append(path)
+        alive.append(sum(filesystem.exists(spark, folder) for folder in made))
+
+    monkeypatch.setattr(filesystem, "make_temporary_folder", make_and_count)
+    feed = read_stream(spark, f"{tmp_path}/incoming_messages.parquet", schemas.INCOMING_MESSAGES, 1)
+    scored = score_messages(feed, f"{tmp_path}/model", StreamOutput(f"{tmp_path}/out")).finish()
+    assert scored.count() == deliveries(load(spark, tiny_dir, "incoming_messages")).count()
+    assert max(alive) > 1 and alive == alive[: len(alive) // 3] * 3
+    assert not any(filesystem.exists(spark, folder) for folder in made)
