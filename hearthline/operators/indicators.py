@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hearthline.functions.columns import column, columns, nan_as_null, unique_names
 from hearthline.functions.scalars import indicator
 from hearthline.operators.columns import MAX_NEW_COLUMNS
+from hearthline.scratch import materialize
 
 
 class Level(NamedTuple):
@@ -36,15 +37,18 @@ class Level(NamedTuple):
 def describe_levels(df: DataFrame, sources: Sequence[str], copies: str | None = None) -> DataFrame:
     """``source_column, level, indicator, ordinal, ones, zeros`` for every level, in one pass.
 
-    ``ordinal`` follows the order of ``sources`` and then that of the level's text. ``copies``
-    names a column that says how many rows each row stands for.
+    ``ordinal`` follows the order of ``sources`` and then that of the level's text. ``copies`` names
+    a column that says how many rows each row stands for. The levels are counted first, so that no
+    more than can become columns are ever numbered.
     """
     values = F.array(*(nan_as_null(df.schema[name]).cast("string") for name in sources))
     cells = df.select(
         F.posexplode(values).alias("position", "level"),
         (column(copies) if copies else F.lit(1)).alias("rows"),
     )
-    counts = cells.groupBy("position", "level").agg(F.sum("rows").alias("ones"))
+    counts = materialize(cells.groupBy("position", "level").agg(F.sum("rows").alias("ones")))
+    if counts.where(F.col("level").isNotNull()).count() > MAX_NEW_COLUMNS:
+        raise ValueError("too many levels for indicator columns; encode fewer or coarser columns")
     zeros = F.sum("ones").over(Window.partitionBy("position")) - F.col("ones")
     source = F.lit(list(sources))[F.col("position")]
     return (
@@ -63,10 +67,7 @@ def describe_levels(df: DataFrame, sources: Sequence[str], copies: str | None =
 
 def collect_levels(described: DataFrame) -> list[Level]:
     """The levels that :func:`describe_levels` found, in their order."""
-    found = described.orderBy("ordinal").limit(MAX_NEW_COLUMNS + 1).collect()
-    if len(found) > MAX_NEW_COLUMNS:
-        raise ValueError("too many levels for indicator columns; encode fewer or coarser columns")
-    return [Level(row.source_column, row.level) for row in found]
+    return [Level(row.source_column, row.level) for row in described.orderBy("ordinal").collect()]
 
 
 def with_indicators(df: DataFrame, levels: Sequence[Level], drop: Sequence[str] = ()) -> DataFrame:

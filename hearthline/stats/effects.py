@@ -1,128 +1,144 @@
-"""Least-squares fitted values on numbers and categories, without indicator columns.
+"""Least squares on numbers and categories, without indicator columns.
 
 A row has only one level of each category, so its design is a short list of the terms that apply to
-it, however many levels there are in all. Indicators for all levels are collinear with the
-intercept. That leaves the coefficients open but not the fitted values, so only these are offered.
+it, however many levels there are in all. One aggregate sums the products of each two terms that
+share a row, and conjugate gradients solve those sparse equations, by the same steps at any size.
+
+Indicators for all levels are collinear with the intercept. That leaves the coefficients open but
+not the fitted values or the explained variance, so only these are offered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import numpy as np
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import column, columns, nan_as_null
+from hearthline.scratch import discard, materialize
 from hearthline.sources.tables import small_table
-from hearthline.stats.moments import WEIGHT, mean_of, weight_of
-from hearthline.stats.regression import complete_rows, generalised_inverse
+from hearthline.stats.moments import WEIGHT, count_of, mean_of, weight_of
+from hearthline.stats.regression import complete_rows
 
-# Up to about this many levels the normal equations are small enough to solve directly.
-MAX_DIRECT_LEVELS = 1_000
+# The most sums of products, about 100 MB of them, that are fetched to be solved.
+MAX_PRODUCTS = 2_000_000
+# The solver aims at the first of these relative residuals, and fails unless it gets to the second.
+AIMED_RESIDUAL, ACCEPTED_RESIDUAL = 1e-14, 1e-10
+MAX_ITERATIONS = 20_000
 
 
-def with_fitted_values(
-    df: DataFrame,
-    name: str,
-    target: str,
-    numbers: Sequence[str],
-    categories: Sequence[str],
-    max_direct_levels: int = MAX_DIRECT_LEVELS,
-) -> DataFrame:
-    """Add the value that an intercept, the numbers and every category level predict together.
+class AdditiveModel:
+    """A target as an intercept, plus a slope for each number and an effect for each level.
 
-    Rows, plain or folded, with a missing number or target are dropped. A missing category adds
+    Rows, plain or folded, with a missing number or target are left out. A missing category adds
     nothing to its row. ``df`` is read several times, so materialize it if it is costly.
     """
-    rows = complete_rows(df, [*numbers, target])
-    level_count, *centres = rows.agg(
-        sum(map(F.approx_count_distinct, columns(categories)), F.lit(0)),
-        *(F.coalesce(mean_of(rows, number), F.lit(0.0)) for number in numbers),
-    ).first()
-    # Centred numbers keep the problem well conditioned, however far from zero they lie.
-    amounts = {f"_amount_{at}": column(numbers[at]) - centre for at, centre in enumerate(centres)}
-    levels = {
-        f"_level_{at}": nan_as_null(df.schema[category]).cast("string")
-        for at, category in enumerate(categories)
-    }
-    design = rows.withColumns(
-        {**amounts, **levels, WEIGHT: weight_of(rows), "_target": column(target).cast("double")}
-    )
-    fit = _fit_directly if level_count <= max_direct_levels else _fit_iteratively
-    fitted = fit(design, list(amounts), list(levels))
-    return fitted.select(*columns(df.columns), F.col("_fitted").alias(name))
-
-
-def _fit_directly(design: DataFrame, amounts: list[str], levels: list[str]) -> DataFrame:
-    """Aggregate the normal equations in one pass and solve them."""
-    design = design.withColumn("_one", F.lit(1.0))
-    amounts = ["_one", *amounts]
-    effects = _solve(_normal_equations(design, amounts, levels))
-    fitted = sum(F.col(amount) * effects.get((at, ""), 0.0) for at, amount in enumerate(amounts))
-    design = design.withColumn("_fitted", fitted)
-    for slot, level in enumerate(levels, start=len(amounts)):
-        own = [(text, effect) for (at, text), effect in effects.items() if at == slot]
-        lookup = small_table(design.sparkSession, own, f"{level} string, _effect double")
-        design = (
-            design.join(F.broadcast(lookup), level, "left")
-            .withColumn("_fitted", F.col("_fitted") + F.coalesce("_effect", F.lit(0.0)))
-            .drop("_effect")
+
+    def __init__(
+        self,
+        df: DataFrame,
+        target: str,
+        numbers: Sequence[str],
+        categories: Sequence[str],
+        max_products: int = MAX_PRODUCTS,
+        max_iterations: int = MAX_ITERATIONS,
+    ):
+        self._rows = rows = complete_rows(df, [*numbers, target])
+        self._max_iterations = max_iterations
+        self.n, self._varies, self._centre, *centres = rows.agg(
+            count_of(rows),
+            F.min(column(target)) < F.max(column(target)),
+            *(F.coalesce(mean_of(rows, name), F.lit(0.0)) for name in (target, *numbers)),
+        ).first()
+        # A slot is a variable with a row's level and amount of it. Centred amounts keep the problem
+        # well conditioned, however far from zero the numbers lie.
+        only, one = F.lit(""), F.lit(1.0)
+        self._slots = [
+            (None, only, one),
+            *((name, only, column(name) - centre) for name, centre in zip(numbers, centres)),
+            *((name, nan_as_null(df.schema[name]).cast("string"), one) for name in categories),
+            (target, only, column(target) - self._centre),
+        ]
+        self._first_category = 1 + len(numbers)
+        self._fetch_products(max_products)
+
+    def r_squared(self, variables: Collection[str]) -> float | None:
+        """The variance that the intercept and these variables explain; None if there is none."""
+        if not self._varies:
+            return None
+        with_target = self._multiply(self._term_slots == len(self._slots) - 1)
+        return float(self._solve(variables) @ with_target / with_target[-1])
+
+    def with_fitted_values(self, name: str) -> DataFrame:
+        """The rows that were fitted, with the value that all variables together predict."""
+        effects = self._solve([variable for variable, _, _ in self._slots[:-1]]).tolist()
+        fitted = self._rows.withColumn("_fitted", F.lit(self._centre))
+        for slot, (_, level, amount) in enumerate(self._slots[:-1]):
+            own = [(text, effect) for (at, text), effect in zip(self._terms, effects) if at == slot]
+            if slot < self._first_category:
+                fitted = fitted.withColumn("_effect", amount * dict(own).get("", 0.0))
+            else:
+                lookup = small_table(fitted.sparkSession, own, "_level string, _effect double")
+                fitted = fitted.join(F.broadcast(lookup), level == F.col("_level"), "left")
+            total = F.col("_fitted") + F.zeroifnull("_effect")
+            fitted = fitted.select(*columns(self._rows.columns), total.alias("_fitted"))
+        return fitted.withColumnRenamed("_fitted", name)
+
+    def _fetch_products(self, max_products: int) -> None:
+        """Sum the products of each two terms. A term is a slot and a level; the target is last."""
+        terms = [
+            F.struct(F.lit(slot).alias("slot"), level.alias("level"), amount.alias("amount"))
+            for slot, (_, level, amount) in enumerate(self._slots)
+        ]
+        sums = materialize(
+            self._rows.select(weight_of(self._rows).alias(WEIGHT), F.array(*terms).alias("terms"))
+            .withColumn("a", F.explode("terms"))
+            .withColumn("b", F.explode(F.slice("terms", F.col("a.slot") + 1, len(terms))))
+            .where(F.col("a.level").isNotNull() & F.col("b.level").isNotNull())
+            .groupBy("a.slot", "a.level", "b.slot", "b.level")
+            .agg(F.sum(F.col(WEIGHT) * F.col("a.amount") * F.col("b.amount")))
+            .toDF("slot", "level", "other_slot", "other_level", "product")
         )
-    return design
-
-
-def _normal_equations(design: DataFrame, amounts: list[str], levels: list[str]) -> DataFrame:
-    """Sums of products of each two terms that share a row. A term is a ``slot`` and a ``level``."""
-    slots = [
-        *((F.lit(""), F.col(amount)) for amount in amounts),
-        *((F.col(level), F.lit(1.0)) for level in levels),
-        (F.lit(""), F.col("_target")),
-    ]
-    terms = [
-        F.struct(F.lit(slot).alias("slot"), level.alias("level"), amount.alias("amount"))
-        for slot, (level, amount) in enumerate(slots)
-    ]
-    return (
-        design.select(WEIGHT, F.array(*terms).alias("terms"))
-        .withColumn("a", F.explode("terms"))
-        .withColumn("b", F.explode(F.slice("terms", F.col("a.slot") + 1, len(terms))))
-        .where(F.col("a.level").isNotNull() & F.col("b.level").isNotNull())
-        .groupBy("a.slot", "a.level", "b.slot", "b.level")
-        .agg(F.sum(F.col(WEIGHT) * F.col("a.amount") * F.col("b.amount")))
-    )
-
-
-def _solve(equations: DataFrame) -> dict[tuple[int, str], float]:
-    """One least-squares coefficient for each term but the last, which is the target."""
-    cells = {(row[:2], row[2:4]): row[4] for row in equations.collect()}
-    if not cells:
-        return {}
-    terms = sorted(a for a, b in cells if a == b)
-    products = np.array([[cells.get((min(a, b), max(a, b)), 0.0) for a in terms] for b in terms])
-    inverse, _ = generalised_inverse(products[:-1, :-1])
-    return dict(zip(terms, (inverse @ products[:-1, -1]).tolist()))
-
-
-def _fit_iteratively(design: DataFrame, amounts: list[str], levels: list[str]) -> DataFrame:
-    """Descend to the same fit on sparse vectors, which takes many passes but no square matrix."""
-    indices, vectors = ([f"{level}_{kind}" for level in levels] for kind in ("index", "vector"))
-    regression = LinearRegression(
-        featuresCol="_design",
-        labelCol="_target",
-        weightCol=WEIGHT,
-        predictionCol="_fitted",
-        solver="l-bfgs",
-        maxIter=10_000,
-        tol=1e-15,
-    )
-    stages = [
-        StringIndexer(inputCols=levels, outputCols=indices, handleInvalid="keep"),
-        OneHotEncoder(inputCols=indices, outputCols=vectors, dropLast=False),
-        VectorAssembler(inputCols=[*amounts, *vectors], outputCol="_design"),
-        regression,
-    ]
-    return Pipeline(stages=stages).fit(design).transform(design)
+        if (count := sums.count()) > max_products:
+            raise ValueError(f"{count} pairs of levels exceed {max_products}; merge rare levels")
+        cells = sums.toArrow().to_pandas()
+        discard(sums)
+        # Every term is paired with itself, so both sides number the terms alike.
+        first = cells.groupby(["slot", "level"])
+        self._terms = first.size().index
+        self._term_slots = self._terms.get_level_values("slot").to_numpy()
+        self._first = first.ngroup().to_numpy()
+        self._second = cells.groupby(["other_slot", "other_level"]).ngroup().to_numpy()
+        self._products = cells["product"].to_numpy()
+
+    def _multiply(self, vector: np.ndarray) -> np.ndarray:
+        """The product with the symmetric matrix, of which one triangle is stored."""
+        mirrored = self._products * vector[self._first] * (self._first != self._second)
+        upper = np.bincount(self._first, self._products * vector[self._second], len(vector))
+        return upper + np.bincount(self._second, mirrored, len(vector))
+
+    def _solve(self, variables: Collection[str]) -> np.ndarray:
+        """A coefficient for each term, 0 for those of other variables."""
+        chosen = [at for at, slot in enumerate(self._slots[:-1]) if slot[0] in (None, *variables)]
+        squares = np.bincount(self._first, self._products * (self._first == self._second))
+        is_used = np.isin(self._term_slots, chosen) & (squares > 0)
+        scale = is_used / np.sqrt(np.where(is_used, squares, 1))
+
+        residual = direction = scale * self._multiply(self._term_slots == len(self._slots) - 1)
+        solution = best = np.zeros(len(scale))
+        start = size = least = residual @ residual
+        for _ in range(self._max_iterations):
+            image = scale * self._multiply(scale * direction)
+            if least <= AIMED_RESIDUAL**2 * start or direction @ image <= 0:
+                break
+            step = size / (direction @ image)
+            solution, residual = solution + step * direction, residual - step * image
+            size, before = residual @ residual, size
+            direction = residual + size / before * direction
+            if size < least:
+                best, least = solution, size
+        if least > ACCEPTED_RESIDUAL**2 * start:
+            raise ArithmeticError(f"least squares did not converge in {self._max_iterations} steps")
+        return scale * best

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthline.sources.tables import small_table
 from hearthline.stats.correlation import correlation_matrix, strong_correlations
 from hearthline.stats.distribution import Distribution
-from hearthline.stats.effects import with_fitted_values
+from hearthline.stats.effects import AdditiveModel
 from hearthline.stats.moments import fold, value_counts
 from hearthline.stats.regression import fit_least_squares
 from hearthline.stats.residuals import residual_diagnostics
@@ -146,18 +146,34 @@ def test_serial_correlation_runs_on_across_tasks_and_batches(spark, sample):
     assert (found.n, found.durbin_watson) == (600, pytest.approx(expected, rel=1e-12))
 
 
-@pytest.mark.parametrize("direct_levels", [100, 0], ids=["direct", "iterative"])
-def test_fitted_values_are_unique_although_indicators_are_collinear(spark, sample, direct_levels):
+def test_fitted_values_are_unique_although_indicators_are_collinear(spark, sample):
     frame = sample.assign(twin=sample["rating"], parity=sample["key"] % 2, day=sample["day"] + 1e6)
     categories = ["rating", "twin", "parity"]
     dummies = pd.get_dummies(frame[categories], columns=categories)
     design = np.column_stack([np.ones(len(frame)), sample["day"], dummies])
     expected = design @ np.linalg.lstsq(design, frame["price"])[0]
     table = spark.createDataFrame(frame)
-    fitted = with_fitted_values(table, "fit", "price", ["day"], categories, direct_levels)
+    fitted = AdditiveModel(table, "price", ["day"], categories).with_fitted_values("fit")
     assert_same_rows(fitted.select("price", "fit"), zip(frame["price"], expected), 1e-8)
 
 
+def test_thousands_of_levels_are_fitted_exactly_or_not_at_all(spark):
+    random = np.random.default_rng(4)
+    frame = pd.DataFrame({"host": random.integers(1300, size=4000), "x": random.normal(size=4000)})
+    frame["area"] = (frame["host"] + random.integers(12, size=4000)) // 10
+    frame["y"] = 100 + frame["x"] + frame["host"] % 7 + random.normal(size=4000)
+    design = pd.get_dummies(frame.drop(columns="y"), columns=["host", "area"]).to_numpy(float)
+    expected = design @ np.linalg.lstsq(design, frame["y"])[0]
+
+    problem = spark.createDataFrame(frame), "y", ["x"], ["host", "area"]
+    fitted = AdditiveModel(*problem).with_fitted_values("fit")
+    assert_same_rows(fitted.select("y", "fit"), zip(frame["y"], expected))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        AdditiveModel(*problem, max_iterations=5).with_fitted_values("fit")
+    with pytest.raises(ValueError, match="pairs of levels exceed"):
+        AdditiveModel(*problem, max_products=1000)
+
+
 def test_redundant_predictors_leave_latest_first(spark):
     table = spark.range(40).selectExpr("id a", "id % 5 b", "2 * id c", "7 d", "id + id % 3 y")
     pruned = rows_of(prune_collinear(table, "abcd").where("removed"))
