@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hearthline.concurrency import map_concurrently
 from hearthline.messages.corpus import labelled_messages
+from hearthline.messages.labels import LABEL_COUNT, label_names, label_summary, require_digits
 from hearthline.scratch import materialize
 from hearthline.sources import schemas
 from hearthline.sources.csv_files import read_csv
@@ -18,23 +19,73 @@ MESSAGE_TABLE = "messages"
 
 
 def build_message_table(
-    spark: SparkSession, messages_csv: str, categories_csv: str, target: str
+    spark: SparkSession,
+    messages_csv: str,
+    categories_csv: str,
+    target: str,
+    *,
+    labels: int = LABEL_COUNT,
+    strict: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Turn the message and category files into the stored table with a column per label.
 
-    The table is called ``messages`` and replaces any earlier one in ``target``, which is a folder
-    or a catalog database.
+    Args:
+        target: The folder or catalog database in which the table ``messages`` is replaced.
+        labels: How many labels to take from each text.
+        strict: Whether an absent or non-digit label fails the job before anything is replaced.
+        quarantine: A folder or database for ragged records, which otherwise fail the job.
     """
-    inputs = [
-        read_csv(spark, messages_csv, schemas.MESSAGES, required=["id", "message"]),
-        read_csv(spark, categories_csv, schemas.CATEGORIES, required=["id", "categories"]),
-    ]
-    return store_message_table(*map_concurrently(spark, materialize, inputs), target)
+    messages, categories = _read_inputs(spark, messages_csv, categories_csv, quarantine)
+    return store_message_table(messages, categories, target, labels, strict)
+
+
+def discover_labels(
+    spark: SparkSession,
+    messages_csv: str,
+    categories_csv: str,
+    target: str,
+    *,
+    strict: bool = False,
+    quarantine: str | None = None,
+) -> DataFrame:
+    """Store the message table with as many labels as the files hold, and describe each label.
+
+    The arguments are those of :func:`build_message_table`.
+    """
+    messages, categories = _read_inputs(spark, messages_csv, categories_csv, quarantine)
+    names = label_names(categories, labels=None)
+    table = store_message_table(messages, categories, target, len(names), strict)
+    return label_summary(table, names)
 
 
-def store_message_table(messages: DataFrame, categories: DataFrame, target: str) -> DataFrame:
+def store_message_table(
+    messages: DataFrame,
+    categories: DataFrame,
+    target: str,
+    labels: int = LABEL_COUNT,
+    strict: bool = False,
+) -> DataFrame:
     """:func:`build_message_table` for inputs that are tables already."""
-    return replace_table(labelled_messages(messages, categories), table_in(target, MESSAGE_TABLE))
+    if strict:
+        require_digits(categories, labels)
+    table = labelled_messages(messages, categories, labels)
+    return replace_table(table, table_in(target, MESSAGE_TABLE))
+
+
+def _read_inputs(
+    spark: SparkSession, messages_csv: str, categories_csv: str, quarantine: str | None
+) -> list[DataFrame]:
+    def read(source: tuple[str, str, str]) -> DataFrame:
+        path, schema, text = source
+        ragged = quarantine and table_in(quarantine, f"ragged_{text}_records")
+        return materialize(read_csv(spark, path, schema, ["id", text], quarantine=ragged))
+
+    sources = [
+        (messages_csv, schemas.MESSAGES, "message"),
+        (categories_csv, schemas.CATEGORIES, "categories"),
+    ]
+    return map_concurrently(spark, read, sources)
 
 
 def ingest_uploads(uploads: DataFrame, output: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions import packed
-from hearthline.functions.columns import unique_names
+from hearthline.functions.columns import columns, unique_names
 from hearthline.operators.ranking import first_row
 from hearthline.operators.rows import evaluate_once
 
@@ -70,13 +70,35 @@ def usable_names(categories: DataFrame, labels: int = LABEL_COUNT) -> list[str]:
     return _names_in_first(categories, usable)[:labels] or _numbered([], labels)
 
 
-def column_names(categories: DataFrame, labels: int | None = LABEL_COUNT) -> list[str]:
-    """Names for the label columns, from the first non-null text whatever state it is in.
+def label_names(categories: DataFrame, labels: int | None = LABEL_COUNT) -> list[str]:
+    """A name for each label: as in the first non-null text, whatever state it is in, or a number.
 
-    With ``labels`` None, that text also decides how many there are.
+    With ``labels`` None, there are as many as the longest text has items.
     """
-    found = _names_in_first(categories, F.col("categories").isNotNull())
-    return unique_names(_numbered(found, labels or len(found)), taken=MESSAGE_COLUMNS)
+    text = F.col("categories")
+    if labels is None:
+        labels = categories.agg(F.max(F.array_size(packed.items(text)))).first()[0] or 0
+    return _numbered(_names_in_first(categories, text.isNotNull()), labels)
+
+
+def column_names(categories: DataFrame, labels: int | None = LABEL_COUNT) -> list[str]:
+    """:func:`label_names`, with a suffix where one clashes with another or a message column."""
+    return unique_names(label_names(categories, labels), taken=MESSAGE_COLUMNS)
+
+
+def label_summary(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """For each label column of a message table: its rows, and those null, above 0 and above 1."""
+    values = F.array(*columns(table.columns[len(table.columns) - len(names) :])).cast("array<int>")
+    value, at = F.col("value"), F.col("at")
+    label = F.lit(list(names)).cast("array<string>")[at]
+    cells = table.select(F.posexplode(values).alias("at", "value"))
+    counts = cells.groupBy(at).agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if(value.isNull()).alias("null_values"),
+        F.count_if(value > 0).alias("positives"),
+        F.count_if(value > 1).alias("non_binary"),
+    )
+    return counts.select((at + 1).alias("label_no"), label.alias("label"), *counts.columns[1:])
 
 
 def _numbered(names: Sequence[str], labels: int) -> list[str]:

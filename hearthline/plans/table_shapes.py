@@ -78,7 +78,7 @@ def clean_listing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expand_packed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every categories row with a column per label, as many and as named as in the first text."""
+    """Every categories row with a column per label, as many as the longest text has items."""
     categories = load(spark, data_dir, "categories")
     names = column_names(categories, labels=None)
     return with_label_columns(label_digits(categories, len(names)), names)

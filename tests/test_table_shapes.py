@@ -14,6 +14,7 @@ from hearthline.plans.shared_sql import (
     WITH_PRICED,
 )
 from hearthline.rentals.fields import LISTING_CATEGORIES, UNUSED_COLUMNS
+from tests.data_folders import packed
 from tests.support import assert_matches_sql, assert_same_rows, duck
 
 
@@ -80,15 +81,28 @@ def test_packed_text_splits_into_padded_columns(spark, awkward_dir, packed_rows)
     assert_same_rows(values.packed_items(spark, awkward_dir), expected)
 
 
-def test_label_columns_follow_the_first_text(spark, tiny_dir):
-    rows = duck(tiny_dir).sql("FROM categories ORDER BY ALL").fetchall()
-    names = [item[:-2] for item in next(text for _, text in rows if text is not None).split(";")]
+@pytest.mark.parametrize("first", ["", "a-1;b-0"])
+def test_a_short_first_text_costs_no_label(spark, tmp_path, first):
+    rows = [(1, first), (2, packed({35: "1"}))]
+    table = spark.createDataFrame(rows, "id bigint, categories string")
+    table.write.parquet(f"{tmp_path}/categories.parquet")
+    found = table_shapes.expand_packed_labels(spark, str(tmp_path))
+    assert found.columns[-1] == "label_36"
+    assert_same_rows(found.where("id = 2"), [(2, *[0] * 35, 1)])
+
+
+def test_there_is_a_column_for_each_item_of_the_longest_text(spark, awkward_dir):
+    rows = duck(awkward_dir).sql("FROM categories ORDER BY ALL").fetchall()
+    texts = [text for _, text in rows if text is not None]
+    names = [item[:-2] for item in texts[0].split(";")]
+    width = max(text.count(";") + 1 for text in texts)
+    names += [f"label_{number + 1}" for number in range(len(names), width)]
 
     def digits(text):
         ends = [item[-1:] for item in (text or "").split(";")] + [""] * len(names)
         return [int(end) if end.isdigit() else None for end in ends[: len(names)]]
 
-    found = table_shapes.expand_packed_labels(spark, tiny_dir)
+    found = table_shapes.expand_packed_labels(spark, awkward_dir)
     assert found.columns == ["id", *names]
     assert_same_rows(found, [(key, *digits(text)) for key, text in rows])
 
