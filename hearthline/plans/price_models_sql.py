@@ -1,7 +1,12 @@
 """DuckDB statements of the queries in :mod:`hearthline.plans.price_models`."""
 
 from hearthline.plans.shared_sql import WITH_PRICED
-from hearthline.rentals.fields import DAY_NUMBERS
+
+DAY_NUMBERS = """
+    listing_id price id host_id host_response_rate host_listings_count accommodates bathrooms
+    bedrooms beds weekly_price cleaning_fee guests_included extra_people minimum_nights
+    maximum_nights number_of_reviews review_scores_rating year month
+""".split()
 
 _FINITE = ", ".join(f"if(isfinite(p.{n}::DOUBLE), p.{n}::DOUBLE, NULL) AS {n}" for n in DAY_NUMBERS)
 

@@ -1,7 +1,12 @@
 """DuckDB statements of the queries in :mod:`hearthline.plans.prices`."""
 
 from hearthline.plans.shared_sql import DAY_STATE, WITH_PRICED, union_all
-from hearthline.rentals.fields import DAY_CATEGORIES
+
+DAY_CATEGORIES = """
+    available host_response_time host_is_superhost host_has_profile_pic host_identity_verified
+    property_type room_type bed_type instant_bookable cancellation_policy
+    require_guest_profile_picture require_guest_phone_verification
+""".split()
 
 PRICED_DAYS = f"""{WITH_PRICED}
     SELECT listing_id, date, year, month, {DAY_STATE} AS available, price,

@@ -1,6 +1,5 @@
 """DuckDB fragments that the statements in this package share."""
 
-from hearthline.functions.csv_text import MISSING_MARKERS
 from hearthline.sources import schemas
 
 
@@ -9,11 +8,6 @@ def fields_of(schema: str) -> list[tuple[str, str]]:
     return [tuple(field.split()) for field in schema.split(",")]
 
 
-def quoted(values) -> str:
-    """Text literals, separated by commas."""
-    return ", ".join(f"'{value}'" for value in values)
-
-
 def union_all(statements) -> str:
     """The rows of all the statements."""
     return "\nUNION ALL ".join(f"({statement})" for statement in statements)
@@ -74,7 +68,10 @@ def usable_labels(table: str) -> str:
         WHERE list_count(targets) = 36"""
 
 
-MARKERS = quoted(MISSING_MARKERS)
+MARKERS = """
+    '', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None', 'NaN', 'nan', '-NaN', '-nan', '<NA>',
+    '#N/A', '#NA', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+"""
 RENTAL_FIELDS = {"calendar": fields_of(schemas.CALENDAR), "listings": fields_of(schemas.LISTINGS)}
 DAY_STATE = flag_words("available", "free", "booked")
 HOST_TYPE = flag_words("host_is_superhost", "superhost", "regular")
