@@ -18,6 +18,11 @@ RENTAL_PATHS = {
     "listings_csv": "CSV file or folder with a row per listing",
     "output": "folder for the result tables",
 }
+MESSAGE_PATHS = {
+    "messages_csv": "CSV file or folder of messages",
+    "categories_csv": "CSV file or folder of their packed labels",
+    "target": "folder (with a slash in it) or catalog database for the table 'messages'",
+}
 SHOWN_ROWS = 40
 
 
@@ -56,20 +61,23 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         return command
 
-    add("listing-days", rental_inputs.build_listing_days, **RENTAL_PATHS)
+    def add_checks(command: argparse.ArgumentParser, fault: str) -> None:
+        command.add_argument("--strict", action="store_true", help=f"fail on {fault}")
+        command.add_argument("--quarantine", help="where to set ragged records aside, not failing")
+
+    listing_days = add("listing-days", rental_inputs.build_listing_days, **RENTAL_PATHS)
+    add_checks(listing_days, "money that doesn't parse")
     price_study = add("price-study", rental_studies.run_price_study, **RENTAL_PATHS)
     price_study.add_argument("--predictors", nargs="+", help="numeric or indicator columns")
     add("superhost-study", rental_studies.run_superhost_study, **RENTAL_PATHS)
     popularity_study = add("popularity-study", rental_studies.run_popularity_study, **RENTAL_PATHS)
     popularity_study.add_argument("--neighbourhoods", type=int, help="how many to list")
     add("rental-report", rental_studies.run_full_report, **RENTAL_PATHS)
-    add(
-        "message-table",
-        message_intake.build_message_table,
-        messages_csv="CSV file or folder of messages",
-        categories_csv="CSV file or folder of their packed labels",
-        target="folder (with a slash in it) or catalog database for the table 'messages'",
-    )
+    message_table = add("message-table", message_intake.build_message_table, **MESSAGE_PATHS)
+    message_table.add_argument("--labels", type=int, help="how many to take from each text")
+    add_checks(message_table, "a bad label")
+    discovery = add("discover-labels", message_intake.discover_labels, **MESSAGE_PATHS)
+    add_checks(discovery, "a bad label")
     train = add(
         "train",
         message_classifier.run_training,
@@ -77,6 +85,7 @@ def build_parser() -> argparse.ArgumentParser:
         model_path="where to save the model",
     )
     train.add_argument("--output", help="folder for the search scores and metrics")
+    train.add_argument("--max-training-rows", type=int, help="examples that a forest learns from")
     add(
         "score",
         message_classifier.run_scoring,

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from itertools import chain
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthline.concurrency import map_concurrently
-from hearthline.functions.columns import column, presence_mark
+from hearthline.functions.columns import columns, presence_mark
 from hearthline.operators.profile import missing_profile
 from hearthline.operators.rows import stack
 from hearthline.rentals.cleaning import listing_days, prune_listings
 from hearthline.rentals.market import CALENDAR_COLUMNS, Market, typed_calendar, typed_listings
-from hearthline.rentals.quality import joined_missing_profile
+from hearthline.rentals.quality import joined_missing_profile, require_money
 from hearthline.scratch import materialize
 from hearthline.sources import schemas
 from hearthline.sources.csv_files import read_csv
 from hearthline.sources.reports import ReportFolder
+from hearthline.sources.tables import table_in
+from hearthline.stats.moments import WEIGHT, fold
 
 
 @dataclass(frozen=True)
@@ -26,31 +31,69 @@ class RentalInputs:
 
     Attributes:
         calendar: The typed calendar.
-        calendar_as_read: The same rows with a mark in place of each date and price that the file
-            had, whether or not it parsed.
+        monthly: The calendar folded per listing, month and state, and by which values each row had
+            in its file and which of them parsed. ``date`` is the first of the month. All counts
+            and means come from these rows, which are few and have no hot key.
         listings: The raw listings.
     """
 
     calendar: DataFrame
-    calendar_as_read: DataFrame
+    monthly: DataFrame
     listings: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, calendar_csv: str, listings_csv: str) -> RentalInputs:
-        """Read both inputs, failing before anything is written if an essential column is absent."""
-        raw = read_csv(spark, calendar_csv, schemas.CALENDAR, required=CALENDAR_COLUMNS)
-        listings = read_csv(spark, listings_csv, schemas.LISTINGS, required=["id"])
-        marks = {name: f"_had_{name}" for name in ("date", "price")}
-        marked = raw.withColumns({marks[name]: presence_mark(raw.schema[name]) for name in marks})
-        typed = typed_calendar(marked)
-        calendar, listings = map_concurrently(spark, materialize, [typed, listings])
-        as_read = calendar.select([column(marks.get(n, n)).alias(n) for n in raw.columns])
-        return cls(calendar.drop(*marks.values()), as_read, listings)
+    def read(
+        cls,
+        spark: SparkSession,
+        calendar_csv: str,
+        listings_csv: str,
+        strict: bool = False,
+        quarantine: str | None = None,
+    ) -> RentalInputs:
+        """Read both inputs, failing before any result is written if an essential column is absent.
+
+        Args:
+            strict: Whether money that doesn't parse fails the job instead of becoming null.
+            quarantine: A folder or database for ragged records, which otherwise fail the job.
+        """
+
+        def read(name: str, path: str, schema: str, required: Sequence[str]) -> DataFrame:
+            ragged = quarantine and table_in(quarantine, f"ragged_{name}_records")
+            raw = read_csv(spark, path, schema, required, quarantine=ragged)
+            if strict:
+                require_money(raw)
+            return raw
+
+        def calendar() -> list[DataFrame]:
+            raw = read("calendar", calendar_csv, schemas.CALENDAR, CALENDAR_COLUMNS)
+            had = F.concat(*(presence_mark(f).isNotNull().cast("int") for f in raw.schema))
+            typed = materialize(typed_calendar(raw.withColumn("_had", had)))
+            coarse = {"date": F.trunc("date", "month"), "_priced": F.isnotnull("price")}
+            by = ["listing_id", "available", "_had", *coarse]
+            return [typed.drop("_had"), materialize(fold(typed.withColumns(coarse), by, ["price"]))]
+
+        def listings() -> list[DataFrame]:
+            return [materialize(read("listing", listings_csv, schemas.LISTINGS, ["id"]))]
+
+        return cls(*chain.from_iterable(map_concurrently(spark, call, [calendar, listings])))
+
+    @property
+    def calendar_as_read(self) -> DataFrame:
+        """Folded rows with their listing, and a mark for each value that the file had."""
+        marks = {
+            name: F.when(F.substring("_had", at, 1) == "1", True)
+            for at, name in enumerate(self.calendar.columns, start=1)
+            if name != "listing_id"
+        }
+        return self.monthly.withColumns(marks).select(*columns(self.calendar.columns), WEIGHT)
 
     def missing_values(self) -> DataFrame:
         """The percent missing in every column of both inputs."""
-        tables = {"calendar": self.calendar_as_read, "listings": self.listings}
-        return stack({name: missing_profile(df) for name, df in tables.items()}, "table_name")
+        profiles = {
+            "calendar": missing_profile(self.calendar_as_read, copies=WEIGHT),
+            "listings": missing_profile(self.listings),
+        }
+        return stack(profiles, "table_name")
 
     def joined_missing_values(self) -> DataFrame:
         """The percent missing in every column once the inputs are joined."""
@@ -58,16 +101,19 @@ class RentalInputs:
 
     def cleaned(self, keep: Collection[str] = ()) -> Market:
         """Both inputs typed, and the listings pruned except for the columns in ``keep``."""
-        pruned = prune_listings(self.calendar, self.listings, keep)
+        pruned = prune_listings(self.monthly, self.listings, keep)
         return Market(self.calendar, materialize(typed_listings(pruned)))
 
 
 def build_listing_days(
-    spark: SparkSession, calendar_csv: str, listings_csv: str, output: str
+    spark: SparkSession, calendar_csv: str, listings_csv: str, output: str, **checks
 ) -> DataFrame:
-    """Profile, prune, join and clean the rental files into the stored listing-day table."""
+    """Profile, prune, join and clean the rental files into the stored listing-day table.
+
+    ``checks`` are the options ``strict`` and ``quarantine`` of :meth:`RentalInputs.read`.
+    """
     reports = ReportFolder(spark, output)
-    inputs = RentalInputs.read(spark, calendar_csv, listings_csv)
+    inputs = RentalInputs.read(spark, calendar_csv, listings_csv, **checks)
     results = {
         "missing_values": inputs.missing_values(),
         "listing_days": listing_days(inputs.cleaned()),

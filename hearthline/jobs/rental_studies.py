@@ -14,7 +14,7 @@ from hearthline.operators.columns import require_columns
 from hearthline.operators.indicators import collect_levels, describe_levels, with_indicators
 from hearthline.operators.rows import recode_values
 from hearthline.rentals import hosts, popularity, price_models, prices
-from hearthline.rentals.fields import DAY_CATEGORIES, FLAG_WORDS, LISTING_CATEGORIES, MONTH
+from hearthline.rentals.fields import DAY_CATEGORIES, FLAG_WORDS, LISTING_CATEGORIES
 from hearthline.rentals.hosts import HOST_FLAG
 from hearthline.rentals.market import Market, bookings
 from hearthline.rentals.reporting import round_p_values
@@ -68,21 +68,31 @@ class Study:
         """The cleaned calendar and listings."""
         return self.inputs.cleaned(keep=STUDIED_COLUMNS)
 
+    @property
+    def monthly(self) -> Market:
+        """The same with the calendar folded per listing, month and state."""
+        return Market(self.inputs.monthly, self.market.listings)
+
     @computed_once
     def folded(self) -> DataFrame:
         """The priced days folded per listing, month and state, with all listing columns."""
-        attributes = self.market.listings.drop("id").columns
-        return materialize(self.market.folded_prices(*attributes, per=[*MONTH, "available"]))
+        priced = self.monthly.calendar_rows("date", "price")
+        return materialize(self.monthly.attach(priced, *self.market.listings.drop("id").columns))
+
+    @computed_once
+    def priced_days(self) -> DataFrame:
+        """The only join of single calendar rows, for the results that need each date or price."""
+        return materialize(self.market.priced_days(HOST_FLAG, "property_type", "room_type"))
 
     @computed_once
     def host_price_counts(self) -> DataFrame:
         """How often each kind of host asks each price."""
-        return materialize(value_counts(self.market.priced_days(HOST_FLAG), "price", [HOST_FLAG]))
+        return materialize(value_counts(self.priced_days, "price", [HOST_FLAG]))
 
     @computed_once
     def bookings(self) -> DataFrame:
         """Every raw listing with its booked ratio. It is stored as a result too."""
-        return self.reports.write("bookings", bookings(self.inputs.calendar, self.inputs.listings))
+        return self.reports.write("bookings", bookings(self.inputs.monthly, self.inputs.listings))
 
     @computed_once
     def chosen_fit(self) -> LeastSquaresFit:
@@ -105,7 +115,7 @@ Tables = Mapping[str, Callable[[Study], DataFrame]]
 INPUT_TABLES: Tables = {"missing_values": lambda s: s.inputs.missing_values()}
 
 PRICE_TABLES: Tables = {
-    "strong_correlations": lambda s: price_models.strong_pairs(s.market),
+    "strong_correlations": lambda s: price_models.strong_pairs(s.folded),
     "monthly_price_by_property_type": lambda s: prices.monthly_prices(s.folded, "property_type"),
     "monthly_price_by_room_type": lambda s: prices.monthly_prices(s.folded, "room_type"),
     "monthly_price_by_policy": lambda s: prices.monthly_prices(s.folded, "cancellation_policy"),
@@ -123,7 +133,7 @@ REGRESSION_TABLES: Tables = {
 HOST_TABLES: Tables = {
     "host_price_summaries": lambda s: hosts.price_summaries(s.host_price_counts),
     "host_price_densities": lambda s: hosts.price_densities(s.host_price_counts),
-    "monthly_booked_by_host_type": lambda s: hosts.booked_percents(s.market),
+    "monthly_booked_by_host_type": lambda s: hosts.booked_percents(s.monthly),
     "host_type_shares": lambda s: hosts.host_type_shares(s.folded),
     "monthly_price_by_host_type": lambda s: hosts.monthly_host_prices(s.folded),
     "monthly_price_by_property_and_host": lambda s: hosts.property_and_host_prices(s.folded),
@@ -148,17 +158,17 @@ REPORT_TABLES: Tables = {
     "ratio_by_policy": lambda s: popularity.mean_ratios(s.bookings, "cancellation_policy"),
     "minimum_stay_points": lambda s: popularity.minimum_stay_points(s.bookings),
     "minimum_stay_profile": lambda s: popularity.minimum_stay_profile(s.bookings),
-    "daily_property_types": lambda s: prices.daily_type_profile(s.market),
-    "daily_price_by_room_type": lambda s: prices.daily_room_prices(s.market),
+    "daily_property_types": lambda s: prices.daily_type_profile(s.priced_days),
+    "daily_price_by_room_type": lambda s: prices.daily_room_prices(s.priced_days),
 }
 
 
 def headline(study: Study) -> DataFrame:
     """One row with the main figure of each question."""
-    folded = study.folded
+    folded, monthly = study.folded, study.inputs.monthly
     parts = [
         study.inputs.listings.agg(F.count("*").alias("listings")),
-        study.inputs.calendar.agg(F.count("*").alias("listing_days")),
+        monthly.agg(count_of(monthly).alias("listing_days")),
         folded.agg(
             count_of(folded).alias("priced_days"),
             F.count_distinct("listing_id").alias("priced_listings"),
@@ -172,6 +182,16 @@ def headline(study: Study) -> DataFrame:
     return stacked.agg(*(F.max(name).alias(name) for name in stacked.columns))
 
 
+FULL_REPORT: Tables = {
+    "headline": headline,
+    **INPUT_TABLES,
+    **REPORT_TABLES,
+    **HOST_TABLES,
+    **PRICE_TABLES,
+    **RANKING_TABLES,
+}
+
+
 def run_price_study(
     spark: SparkSession,
     calendar_csv: str,
@@ -211,5 +231,4 @@ def run_full_report(
     study = Study.of_files(
         spark, calendar_csv, listings_csv, output, neighbourhoods=FULL_REPORT_NEIGHBOURHOODS
     )
-    tables = {**INPUT_TABLES, **REPORT_TABLES, **HOST_TABLES, **PRICE_TABLES, **RANKING_TABLES}
-    return study.write({"headline": headline, **tables})["headline"]
+    return study.write(FULL_REPORT)["headline"]

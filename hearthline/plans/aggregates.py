@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.operators import profile
 from hearthline.operators.aggregate import aggregate, pivot_table
 from hearthline.operators.ranking import percent_of_total
-from hearthline.operators.rows import recode_values
+from hearthline.operators.rows import count_copies, recode_values
 from hearthline.rentals.fields import FLAG_WORDS, MONTH, NEIGHBOURHOOD
 from hearthline.rentals.hosts import HOST_FLAG, HOST_TYPES, with_host_type
 from hearthline.rentals.market import Market, typed_listings
 from hearthline.rentals.prices import listing_counts
+from hearthline.rentals.reporting import as_price_statistics
 from hearthline.sources.datasets import load
 from hearthline.stats.distribution import Distribution
+from hearthline.stats.moments import group_moments, mean_of
 from hearthline.stats.ttest import two_sample_t_test
 
 
@@ -21,6 +25,10 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_listings(load(spark, data_dir, "listings"))
 
 
+def _monthly_means(folded: DataFrame, category: str) -> DataFrame:
+    return pivot_table(folded, MONTH, [category], "price", ("mean", partial(mean_of, folded)))
+
+
 def message_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percent missing in each column of the messages."""
     return profile.missing_profile(load(spark, data_dir, "messages"))
@@ -55,8 +63,9 @@ def days_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_range_by_host_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, least and greatest nightly price of each host type."""
-    days = with_host_type(Market.load(spark, data_dir).priced_days(HOST_FLAG))
-    return aggregate(days, ["host_type"], ["price"], ["mean", "min", "max"])
+    folded = with_host_type(Market.load(spark, data_dir).folded_prices(HOST_FLAG))
+    moments = group_moments(folded, "price", ["host_type"])
+    return as_price_statistics(moments.select("host_type", "mean", "min", "max"))
 
 
 def fees_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,8 +82,8 @@ def room_type_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean prices, a column per cancellation policy."""
-    days = Market.load(spark, data_dir).priced_days("cancellation_policy")
-    return pivot_table(days, MONTH, ["cancellation_policy"], "price")
+    folded = Market.load(spark, data_dir).folded_prices("cancellation_policy", per=MONTH)
+    return _monthly_means(folded, "cancellation_policy")
 
 
 def listings_by_policy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +107,10 @@ def day_states_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_states_by_host_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar rows by month, a column per combination of host type and state."""
-    dated = Market.load(spark, data_dir).days(HOST_FLAG, required=["date"])
-    days = recode_values(dated, FLAG_WORDS)
-    return pivot_table(days, MONTH, [HOST_FLAG, "available"], "price", "len")
+    market = Market.load(spark, data_dir)
+    states = count_copies(market.calendar_rows("date").select("listing_id", *MONTH, "available"))
+    days = recode_values(market.attach(states, HOST_FLAG), FLAG_WORDS)
+    return pivot_table(days, MONTH, [HOST_FLAG, "available"], "copies", "sum")
 
 
 def price_by_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +133,8 @@ def price_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_by_host_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean prices, a column per host type."""
-    days = with_host_type(Market.load(spark, data_dir).priced_days(HOST_FLAG))
-    return pivot_table(days, MONTH, ["host_type"], "price")
+    folded = Market.load(spark, data_dir).folded_prices(HOST_FLAG, per=MONTH)
+    return _monthly_means(with_host_type(folded), "host_type")
 
 
 def overall_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.jobs.rental_models import study_host_earnings
 from hearthline.rentals import hosts
 from hearthline.rentals.fields import MONTH
 from hearthline.rentals.hosts import HOST_FLAG
 from hearthline.rentals.market import Market
+from hearthline.sources.datasets import load_all
 from hearthline.sources.reports import ReportFolder
 
 
@@ -56,3 +58,8 @@ def host_price_ttest_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     """The superhost price gap tested in every property type and month."""
     folded = Market.load(spark, data_dir).folded_prices("property_type", HOST_FLAG, per=MONTH)
     return hosts.segment_gap_tests(folded)
+
+
+def host_earnings_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether superhosts' listings earn more in a year, judging by price and booked ratio."""
+    return study_host_earnings(**load_all(spark, data_dir, "calendar", "listings"), output=output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.jobs.rental_models import study_booking_drivers
 from hearthline.rentals import popularity
 from hearthline.rentals.fields import MONEY_COLUMNS, RESPONSE_RATE
 from hearthline.rentals.market import bookings, typed_listings
@@ -58,3 +59,10 @@ def min_nights_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def min_nights_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and distinct count of ratio and of listed price for each minimum stay."""
     return popularity.minimum_stay_profile(_bookings(spark, data_dir))
+
+
+def booking_drivers_study(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """How much of the booked ratio each listing feature explains, alone and beyond the others."""
+    return study_booking_drivers(**load_all(spark, data_dir, "calendar", "listings"), output=output)

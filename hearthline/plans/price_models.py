@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.jobs.rental_models import compare_price_models
 from hearthline.rentals import price_models as models
 from hearthline.rentals.market import Market
 from hearthline.rentals.price_models import POLICY_AND_TYPE, SIZE, STRONG_PREDICTORS
 from hearthline.rentals.reporting import round_p_values
+from hearthline.sources.datasets import load_all
 from hearthline.stats import correlation
 from hearthline.stats.selection import prune_collinear
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric columns, each pair over its own complete rows."""
-    return correlation.correlation_matrix(*models.folded_numbers(Market.load(spark, data_dir)))
+    folded = models.folded_numbers(Market.load(spark, data_dir))
+    return correlation.correlation_matrix(folded, models.day_numbers(folded))
 
 
 def strong_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of numeric columns correlated above 0.6, marking those that involve price."""
-    return models.strong_pairs(Market.load(spark, data_dir))
+    return models.strong_pairs(models.folded_numbers(Market.load(spark, data_dir)))
 
 
 def price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +46,17 @@ def price_regression_no_intercept(spark: SparkSession, data_dir: str) -> DataFra
 
 def price_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-normality and serial correlation in the residuals of price on capacity and bedrooms."""
-    return models.size_model_diagnostics(Market.load(spark, data_dir))
+    market = Market.load(spark, data_dir)
+    fit = models.fit_price(market.folded_prices(*SIZE))
+    checks = models.diagnostics(models.counted_days(market, SIZE), SIZE, fit)
+    return checks.drop("jarque_bera_p", "omnibus_p")
+
+
+def price_model_comparison(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Explained variance and residual checks of the four standard price models, side by side."""
+    return compare_price_models(**load_all(spark, data_dir, "calendar", "listings"), output=output)
 
 
 def price_regression_by_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,14 +101,14 @@ def daily_property_type_profile(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Each property type's mean price and priced listings by day, also stored wide."""
-    profile = prices.daily_type_profile(Market.load(spark, data_dir))
+    profile = prices.daily_type_profile(Market.load(spark, data_dir).priced_days("property_type"))
     reports = ReportFolder(spark, output)
     return reports.write_long_and_wide("daily_property_type", profile, ["date"], "property_type")
 
 
 def daily_price_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily price series with a column for each of the usual room types."""
-    return prices.daily_room_prices(Market.load(spark, data_dir))
+    return prices.daily_room_prices(Market.load(spark, data_dir).priced_days("room_type"))
 
 
 def property_type_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthline.jobs.calendar_intake import load_calendar_uploads
 from hearthline.jobs.message_intake import ingest_uploads
+from hearthline.scratch import scratch_folder
 from hearthline.sources import uploads
 from hearthline.sources.datasets import load
 
@@ -22,3 +24,11 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_message_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return the good records of the message files, and quarantine the bad ones."""
     return ingest_uploads(load(spark, data_dir, "csv_uploads"), output)
+
+
+def calendar_upload_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the typed rows of the faultless calendar files, and say what became of each file."""
+    target = output or scratch_folder(spark)
+    return load_calendar_uploads(load(spark, data_dir, "csv_uploads"), f"{target}/")

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.scalars import part_ratio, recode
 from hearthline.operators.aggregate import widen
+from hearthline.operators.joins import attach_aggregates
 from hearthline.operators.ranking import percent_of_total
 from hearthline.operators.rows import keep_values
 from hearthline.rentals.fields import BOOKED, FLAG_WORDS, FREE, MONTH, REGULAR, SUPERHOST
-from hearthline.rentals.market import Market, day_counts
+from hearthline.rentals.market import Market, day_counts, with_booked_ratio
 from hearthline.rentals.prices import listing_counts, mean_prices, monthly_prices
 from hearthline.rentals.reporting import as_price_statistics, round_p_values
 from hearthline.stats.distribution import Distribution
@@ -22,6 +23,7 @@ from hearthline.stats.ttest import two_sample_t_test
 HOST_FLAG = "host_is_superhost"
 HOST_TYPES = {"superhost": SUPERHOST, "regular": REGULAR}
 COMPARED_PROPERTY_TYPES = ("Apartment", "House")
+NIGHTS_PER_YEAR = 365
 
 # Densities below this are reported as 0.
 NEGLIGIBLE_DENSITY = 1e-12
@@ -65,7 +67,7 @@ def booked_percents(market: Market) -> DataFrame:
     A combination without days is null, and so is the percent that would need it.
     """
     days = keep_values(market.calendar_rows("date"), "available", (BOOKED, FREE))
-    per_listing = days.groupBy("listing_id", *MONTH).agg(*day_counts())
+    per_listing = days.groupBy("listing_id", *MONTH).agg(*day_counts(days))
     counts, percents = [], {}
     for host_type, flag in sorted(HOST_TYPES.items()):
         for state in ("booked", "free"):
@@ -104,3 +106,30 @@ def segment_gap_tests(prices: DataFrame) -> DataFrame:
     tests = price_gap_test(prices, ["property_type", *MONTH])
     testable = tests.where(F.least("superhost_days", "regular_days") >= 2)
     return testable.drop("superhost_mean", "regular_mean")
+
+
+def earnings(market: Market) -> DataFrame:
+    """Every listing's estimated yearly ``earnings``: its booked share of a year at its mean price.
+
+    A listing without priced days is taken at its usual price. What is unknown is null.
+    """
+    asked = F.avg(F.when(F.isnotnull("date"), F.col("price"))).alias("asked")
+    counted = attach_aggregates(
+        market.listings, market.calendar, {"id": "listing_id"}, *day_counts(market.calendar), asked
+    )
+    price = F.coalesce("asked", "price")
+    return with_host_type(with_booked_ratio(counted)).select(
+        "id",
+        HOST_FLAG,
+        "host_type",
+        "booked_ratio",
+        price.alias("mean_price"),
+        (NIGHTS_PER_YEAR * F.col("booked_ratio") * price).alias("earnings"),
+    )
+
+
+def earnings_gap_test(listing_earnings: DataFrame) -> DataFrame:
+    """Test whether superhosts' listings have other mean :func:`earnings` than regular hosts'."""
+    test = two_sample_t_test(listing_earnings, "earnings", HOST_FLAG, HOST_TYPES)
+    sizes = {f"{host_type}_n": f"{host_type}_listings" for host_type in HOST_TYPES}
+    return round_p_values(test.withColumnsRenamed(sizes))

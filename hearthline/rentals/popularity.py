@@ -24,8 +24,12 @@ from hearthline.operators.ranking import (
 )
 from hearthline.operators.rows import drop_missing, keep_between
 from hearthline.rentals.fields import MAIN_PROPERTY_TYPES, NEIGHBOURHOOD, RESPONSE_RATE
+from hearthline.sources.tables import small_table
+from hearthline.stats.effects import AdditiveModel
 
 RANKED_DIMENSIONS = ("property_type", "room_type", NEIGHBOURHOOD, "cancellation_policy")
+NUMERIC_FACTORS = ("accommodates", "minimum_nights")
+EXPLAINED_DECIMALS = 9
 # Listings for this many guests, or with this minimum stay, and beyond are too rare to compare.
 RARE_CAPACITY = 7
 RARE_MINIMUM_NIGHTS = 100
@@ -106,3 +110,20 @@ def minimum_stay_profile(bookings: DataFrame) -> DataFrame:
     priced = bookings.withColumn("price", parse_money(F.col("price")))
     profile = aggregate(priced, ["minimum_nights"], ["booked_ratio", "price"], ["mean", "nunique"])
     return with_place(profile, by_value("mean_booked_ratio"), "minimum_nights")
+
+
+def explained_ratios(bookings: DataFrame) -> DataFrame:
+    """Per factor, the R-squared of the booked ratio with it alone, without it, and with all.
+
+    Every model has the same ``n`` listings: those with a ratio and both numeric factors.
+    """
+    model = AdditiveModel(bookings, "booked_ratio", NUMERIC_FACTORS, RANKED_DIMENSIONS)
+    factors = [*RANKED_DIMENSIONS, *NUMERIC_FACTORS]
+    names = ["r_squared_alone", "r_squared_without", "r_squared_all"]
+    rows = [
+        (factor, model.n, *map(model.r_squared, ([factor], set(factors) - {factor}, factors)))
+        for factor in factors
+    ]
+    schema = ", ".join(["factor string, n bigint", *(f"{name} double" for name in names)])
+    table = small_table(bookings.sparkSession, rows, schema)
+    return table.withColumns({name: F.round(name, EXPLAINED_DECIMALS) for name in names})

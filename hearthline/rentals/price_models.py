@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.operators.columns import numeric_columns
+from hearthline.operators.columns import numeric_columns, require_columns
 from hearthline.operators.indicators import Level, with_indicators
+from hearthline.operators.rows import count_copies
 from hearthline.rentals.fields import (
     DAY_NUMBERS,
     LISTING_CATEGORIES,
@@ -20,8 +22,8 @@ from hearthline.rentals.market import Market
 from hearthline.rentals.prices import listing_counts
 from hearthline.scratch import materialize
 from hearthline.stats.correlation import strong_correlations
-from hearthline.stats.effects import with_fitted_values
-from hearthline.stats.moments import WEIGHT, value_counts
+from hearthline.stats.effects import AdditiveModel
+from hearthline.stats.moments import WEIGHT
 from hearthline.stats.regression import INTERCEPT, LeastSquaresFit, complete_rows, fit_least_squares
 from hearthline.stats.residuals import residual_diagnostics
 from hearthline.stats.selection import backward_elimination
@@ -36,6 +38,24 @@ POLICY_AND_TYPE = (
 )
 # The columns that correlate strongly with price, and with one another.
 STRONG_PREDICTORS = (*SIZE, "beds", "weekly_price", "cleaning_fee")
+DAY_ORDER = ("listing_id", "date", "price")
+
+
+class PriceModel(NamedTuple):
+    """A candidate regression of the nightly price."""
+
+    predictors: Sequence[Predictor]
+    intercept: bool = True
+
+
+STANDARD_MODELS = {
+    "size": PriceModel(SIZE),
+    "initial": PriceModel(["accommodates", *POLICY_AND_TYPE]),
+    "reduced": PriceModel(
+        ["accommodates", *(p for p in POLICY_AND_TYPE if p.value not in ("House", "Townhouse"))]
+    ),
+    "origin": PriceModel(["accommodates", *POLICY_AND_TYPE], intercept=False),
+}
 
 
 def source_columns(predictors: Sequence[Predictor]) -> list[str]:
@@ -63,7 +83,7 @@ def fit_price(
 
 def fit_through_origin(prices: DataFrame) -> LeastSquaresFit:
     """Regress price on capacity, strict cancellation and the main types, with no intercept."""
-    return fit_price(prices, ["accommodates", *POLICY_AND_TYPE], intercept=False)
+    return fit_price(prices, *STANDARD_MODELS["origin"])
 
 
 def eliminate_predictors(prices: DataFrame, predictors: Sequence[Predictor]) -> DataFrame:
@@ -72,16 +92,20 @@ def eliminate_predictors(prices: DataFrame, predictors: Sequence[Predictor]) ->
     return backward_elimination(encoded, "price", names)
 
 
-def folded_numbers(market: Market) -> tuple[DataFrame, list[str]]:
-    """The priced days folded per listing with all the numbers they have, and those names."""
+def folded_numbers(market: Market) -> DataFrame:
+    """The priced days folded per listing, with all the numbers they have."""
     of_listing = [name for name in numeric_columns(market.listings) if name not in ("id", "price")]
-    folded = market.folded_prices(*of_listing, values=("price", *MONTH))
-    return folded, [name for name in DAY_NUMBERS if name in folded.columns]
+    return market.folded_prices(*of_listing, values=("price", *MONTH))
 
 
-def strong_pairs(market: Market) -> DataFrame:
+def day_numbers(prices: DataFrame) -> list[str]:
+    """The numeric columns that the priced days have."""
+    return [name for name in DAY_NUMBERS if name in prices.columns]
+
+
+def strong_pairs(prices: DataFrame) -> DataFrame:
     """The strongly correlated numbers of the priced days, marking the pairs with price."""
-    pairs = strong_correlations(*folded_numbers(market))
+    pairs = strong_correlations(prices, day_numbers(prices))
     return pairs.withColumn("with_price", F.lit("price").isin(F.col("col_a"), F.col("col_b")))
 
 
@@ -100,21 +124,33 @@ def neighbourhood_fits(market: Market) -> DataFrame:
     )
 
 
-def size_model_diagnostics(market: Market) -> DataFrame:
-    """Check the residuals of price on size, in the order of listing, date and price."""
-    residual = fit_price(market.folded_prices(*SIZE)).residual()
-    # Equal rows are neighbours in that order with equal residuals, so they can be folded. That
-    # also lets the sort divide a listing that resends the same days over and over.
-    days = value_counts(market.calendar_rows("date", "price"), "price", ["listing_id", "date"])
-    fitted = complete_rows(market.look_up(days, *SIZE), SIZE)
-    return residual_diagnostics(fitted, residual, ["listing_id", "date", "price"])
+def counted_days(market: Market, predictors: Sequence[Predictor]) -> DataFrame:
+    """The priced days with the sources of these predictors, equal rows being folded.
+
+    Equal rows have equal residuals and are neighbours in :func:`diagnostics`. Folding them lets its
+    sort divide a listing that resends the same days over and over.
+    """
+    days, sources = market.calendar_rows("date", "price"), source_columns(predictors)
+    of_day = [name for name in days.columns if name in (*DAY_ORDER, *sources)]
+    of_listing = [name for name in sources if name not in (*of_day, "id")]
+    require_columns(market.listings, of_listing, source="the listings")
+    return market.look_up(count_copies(days.select(of_day), WEIGHT), *of_listing)
+
+
+def diagnostics(
+    days: DataFrame, predictors: Sequence[Predictor], fit: LeastSquaresFit
+) -> DataFrame:
+    """Check the residuals of any fit on :func:`counted_days`, by listing, date and price."""
+    encoded, names = _with_predictors(days, predictors)
+    order = list(dict.fromkeys([*DAY_ORDER, *names]))
+    return residual_diagnostics(complete_rows(encoded, names), fit.residual(), order)
 
 
 def expected_prices(market: Market) -> DataFrame:
     """Each listing's mean price next to the price that its size and categories predict."""
     prices = materialize(market.folded_prices(*SIZE, *LISTING_CATEGORIES))
-    fitted = with_fitted_values(prices, "expected_price", "price", SIZE, LISTING_CATEGORIES)
-    return fitted.select(
+    model = AdditiveModel(prices, "price", SIZE, LISTING_CATEGORIES)
+    return model.with_fitted_values("expected_price").select(
         "id",
         F.col(WEIGHT).alias("priced_days"),
         F.col("price").alias("mean_price"),

@@ -71,14 +71,14 @@ def policy_profile(prices: DataFrame) -> DataFrame:
     return monthly.join(overall, policy).select(*monthly.columns, "policy_listings")
 
 
-def daily_type_profile(market: Market) -> DataFrame:
+def daily_type_profile(prices: DataFrame) -> DataFrame:
     """The price profile of each property type, day by day."""
-    return price_profile(market.priced_days("property_type"), ["date", "property_type"])
+    return price_profile(prices, ["date", "property_type"])
 
 
-def daily_room_prices(market: Market) -> DataFrame:
+def daily_room_prices(prices: DataFrame) -> DataFrame:
     """A daily series with a column for each usual room type and one for all others together."""
-    prices, room_type = market.priced_days("room_type"), F.col("room_type")
+    room_type = F.col("room_type")
     cells = {name: room_type == level for name, level in ROOM_TYPES.items()}
     cells["other_rooms"] = ~room_type.isin(*ROOM_TYPES.values())
     means = [

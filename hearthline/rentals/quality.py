@@ -16,6 +16,7 @@ from hearthline.operators.pruning import drop_sparse_columns
 from hearthline.operators.rows import count_copies
 from hearthline.rentals.fields import MONEY_COLUMNS, RESPONSE_RATE
 from hearthline.rentals.market import CALENDAR_TO_LISTING
+from hearthline.stats.moments import WEIGHT, count_of
 
 
 def _parse_flag(text: Column) -> Column:
@@ -81,18 +82,27 @@ def require_parsable(bad_rows: DataFrame, parsers: Mapping[str, ColumnFunction])
         raise ValueError(f"bad value {example.bad_value!r} in column {example.column_name}")
 
 
+def require_money(raw: DataFrame) -> None:
+    """Fail on the first amount of money in a raw table that doesn't parse."""
+    parsers = {name: parse_money for name in raw.columns if name in ("price", *MONEY_COLUMNS)}
+    if parsers:
+        require_parsable(rows_with_bad_values(raw, parsers), parsers)
+
+
 def joined_missing_profile(calendar: DataFrame, listings: DataFrame) -> DataFrame:
-    """The missing profile of the calendar left-joined to the listings' non-sparse columns.
+    """The missing profile of the calendar, plain or folded, joined to the non-sparse listings.
 
     Only whether a value is there matters, so both sides shrink to such marks, and the calendar to
     a few counted rows per listing, before they are joined.
     """
 
-    def marks(df: DataFrame, key: str) -> DataFrame:
-        return df.withColumns({f.name: presence_mark(f) for f in df.schema if f.name != key})
+    def marks(df: DataFrame, key: str) -> list[Column]:
+        fields = df.drop(WEIGHT).schema
+        return [F.col(key) if f.name == key else presence_mark(f).alias(f.name) for f in fields]
 
-    days = count_copies(marks(calendar, "listing_id"), "_days")
-    pruned = marks(drop_sparse_columns(listings, keep=["id"]), "id")
+    days = calendar.groupBy(marks(calendar, "listing_id")).agg(count_of(calendar).alias("_days"))
+    filled = drop_sparse_columns(listings, keep=["id"])
+    pruned = filled.select(marks(filled, "id"))
     joined = merge(days, pruned, CALENDAR_TO_LISTING, "left", match_nulls=False, skewed="neither")
     return missing_profile(joined, copies="_days").drop("total_rows")
 

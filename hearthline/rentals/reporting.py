@@ -11,7 +11,7 @@ PRICE_STATISTICS = ("mean", "std", "min", "max")
 
 def round_p_values(df: DataFrame) -> DataFrame:
     """Cut p-values to the precision at which they are reported."""
-    names = [name for name in df.columns if name.endswith("p_value")]
+    names = [name for name in df.columns if name.endswith(("p_value", "_p"))]
     return df.withColumns({name: F.round(name, P_VALUE_DECIMALS) for name in names})
 
 

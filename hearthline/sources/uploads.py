@@ -19,7 +19,7 @@ from hearthline.operators.rows import evaluate_once
 IDENTIFIER = r"\A[0-9]{1,18}\z"
 
 
-def _files(uploads: DataFrame) -> DataFrame:
+def split_files(uploads: DataFrame) -> DataFrame:
     """Each upload with the fields of its ``header`` and the raw text of its later ``records``."""
     records = F.col("records")
     split = uploads.select("upload_id", "dataset", csv_text.records(F.col("body")).alias("records"))
@@ -40,7 +40,7 @@ def audit(uploads: DataFrame) -> DataFrame:
         return F.size(items).cast("bigint")
 
     missing = F.filter(F.flatten(records_where(operator.eq)), csv_text.is_marker)
-    files = _files(uploads).withColumn("records", F.transform("records", csv_text.fields))
+    files = split_files(uploads).withColumn("records", F.transform("records", csv_text.fields))
     counts = files.select(
         "upload_id",
         "dataset",
@@ -58,7 +58,7 @@ def infer_schemas(uploads: DataFrame) -> DataFrame:
     """The type of each dataset's columns, judged by every record that is as wide as its header."""
     fields = csv_text.fields(F.col("record"))
     records = (
-        _files(uploads)
+        split_files(uploads)
         .select("dataset", "header", F.explode_outer("records").alias("record"))
         .withColumn("fields", fields)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ SLICE_SUMMARY = "slice int, first double, last double, jumps double, power_sums
 
 
 def residual_diagnostics(df: DataFrame, residual: Column, order: Sequence[str]) -> DataFrame:
-    """One row: ``n, skew, kurtosis, jarque_bera, omnibus, durbin_watson``.
+    """One row: ``n, skew, kurtosis``, two normality tests with p-values, and ``durbin_watson``.
 
     All but ``n`` are null if the residuals are null, constant or too few. Folded rows must stand
     for rows with equal residuals.
@@ -52,14 +53,13 @@ def residual_diagnostics(df: DataFrame, residual: Column, order: Sequence[str])
     )
     skew, kurtosis = F.col("skew"), F.col("kurtosis")
     size = F.when(skew.isNotNull(), F.col("n"))
-    return shape.select(
-        F.col("n").cast("bigint"),
-        skew,
-        kurtosis,
-        (size / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4)).alias("jarque_bera"),
-        (_skew_score(skew, size) ** 2 + _kurtosis_score(kurtosis, size) ** 2).alias("omnibus"),
-        "durbin_watson",
-    )
+    statistics = {
+        "jarque_bera": size / 6 * (skew**2 + (kurtosis - 3) ** 2 / 4),
+        "omnibus": _skew_score(skew, size) ** 2 + _kurtosis_score(kurtosis, size) ** 2,
+    }
+    # Both follow chi-squared with two degrees of freedom, whose upper tail is exponential.
+    tests = ((x.alias(name), F.exp(-x / 2).alias(f"{name}_p")) for name, x in statistics.items())
+    return shape.select(F.col("n").cast("bigint"), skew, kurtosis, *chain(*tests), "durbin_watson")
 
 
 def _summarise_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,14 +6,15 @@ import pytest
 
 from hearthline import cli
 from hearthline.jobs.message_classifier import run_training
-from hearthline.jobs.message_intake import store_message_table
+from hearthline.jobs.message_intake import discover_labels, store_message_table
+from hearthline.jobs.rental_studies import FULL_REPORT, Study
 from hearthline.messages.labels import LABELS
 from hearthline.ml.search import grid
 from hearthline.plans import hosts_sql, popularity_sql, price_models, price_models_sql, prices_sql
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.datasets import load, load_all
 from tests.data_folders import packed
-from tests.support import assert_matches_sql, assert_same_rows, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, configured, plan_of, rows_of
 
 CALENDAR = """listing_id,date,available,price
 1,2024-03-01,t,"$1,250.00"
@@ -54,10 +55,10 @@ REPORT_TABLES = {
 }
 
 
-def run(job: str, folder, **files: str) -> None:
+def run(job: str, folder, *options: str, **files: str) -> None:
     for name, text in files.items():
         (folder / f"{name}.csv").write_text(text)
-    cli.main([job, *(f"{folder}/{name}.csv" for name in files), f"{folder}/out"])
+    cli.main([job, *(f"{folder}/{name}.csv" for name in files), f"{folder}/out", *options])
 
 
 @pytest.fixture(scope="module")
@@ -101,6 +102,51 @@ def test_the_full_report_writes_every_table(spark, tiny_dir, rental_files, tmp_p
     assert_same_rows(stored, rows_of(price_models.price_regression_no_intercept(spark, tiny_dir)))
 
 
+def test_the_full_report_reads_single_calendar_rows_twice_and_joins_them_once(
+    spark, rental_files, tmp_path, monkeypatch, no_broadcast
+):
+    plans, writer = [], type(spark.range(0)).write
+
+    def noting_the_plan(df):
+        plans.append(plan_of(df))
+        return writer.fget(df)
+
+    monkeypatch.setattr(type(spark.range(0)), "write", property(noting_the_plan))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        study = Study.of_files(spark, *rental_files, str(tmp_path))
+        plans += [plan_of(build(study)) for build in FULL_REPORT.values()]
+    (folder,) = {path.split("/")[-3] for path in study.inputs.calendar.inputFiles()}
+    assert sorted("Join" in plan for plan in plans if folder in plan) == [False, True]
+
+
+def test_strict_jobs_fail_before_they_write(spark, tmp_path):
+    calendar = f"{CALENDAR}1,2024-03-02,t,ten\n"
+    with pytest.raises(ValueError, match="bad value 'ten' in column price"):
+        run("listing-days", tmp_path, "--strict", calendar=calendar, listings=LISTINGS)
+    files = {"messages": "id,message\n1,x\n", "categories": "id,categories\n1,a-1\n2,a-0;b-1\n"}
+    with pytest.raises(ValueError, match="label 2 of id 1 is missing"):
+        run("discover-labels", tmp_path, "--strict", **files)
+    assert not (tmp_path / "out").exists()
+
+
+def test_labels_are_discovered_from_the_longest_text(spark, tmp_path):
+    (tmp_path / "m.csv").write_text("id,message,original,genre\n1,x,,\n3,y,,\n4,ragged\n")
+    categories = "id,categories\n2,p-0;q-2;r-1;\n1,id-1;ID-x\n1,id-1;ID-y\n0,NA\n"
+    (tmp_path / "c.csv").write_text(categories)
+    paths = [f"{tmp_path}/{name}" for name in ("m.csv", "c.csv", "out")]
+    report = discover_labels(spark, *paths, quarantine=f"{tmp_path}/aside")
+    expected = [
+        (1, "id", 4, 2, 1, 0),
+        (2, "ID", 4, 3, 1, 1),
+        (3, "label_3", 4, 3, 1, 0),
+        (4, "label_4", 4, 4, 0, 0),
+    ]
+    assert_same_rows(report, expected)
+    stored = spark.read.parquet(f"{tmp_path}/out/messages")
+    assert stored.columns[4:] == ["id_2", "ID_3", "label_3", "label_4"]
+    assert spark.read.parquet(f"{tmp_path}/aside/ragged_message_records").count() == 1
+
+
 def test_indicators_can_be_chosen_as_predictors(spark, rental_files, tmp_path):
     chosen = ["accommodates", "room_type_Entire home/apt", "host_is_superhost_superhost"]
     cli.main(["price-study", *rental_files, str(tmp_path), "--predictors", *chosen])
