@@ -5,9 +5,10 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from hearthline.sources import filesystem
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,6 +47,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return _stored(df, _table_folder(df.sparkSession))
 
 
+def with_settings(table: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """A materialized table in a copy of its session, so that only its own queries are retuned."""
+    spark = table.sparkSession
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session.read.schema(table.schema).parquet(f"{_table_folders[table]}/rows")
+
+
+def discard(table: DataFrame) -> None:
+    """Remove a table that :func:`materialize` returned, such as the last round of an iteration."""
+    filesystem.remove_temporary_folder(table.sparkSession, _table_folders.pop(table))
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, when the block ends, the tables that :func:`materialize` wrote inside it."""
@@ -75,4 +92,6 @@ def _table_folder(spark: SparkSession) -> str:
 def _stored(df: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _table_folders[table] = folder
+    return table
