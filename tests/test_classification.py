@@ -98,13 +98,33 @@ def test_deeper_forests_get_more_messages_wholly_right(spark, small_dir):
     assert ranking.groupby("max_depth")["mean_score"].mean().is_monotonic_increasing
 
 
-def test_the_full_search_ranks_every_setting_and_saves_the_best(spark, tiny_dir, tmp_path):
-    ranking = classification.classifier_grid_search(spark, tiny_dir, str(tmp_path)).toPandas()
+def positives_in(data_dir: str) -> np.ndarray:
+    examples = duck(data_dir).sql(f"{WITH_EXAMPLES} SELECT targets FROM examples").df()
+    return np.stack(examples["targets"]) > 0
+
+
+def test_the_best_of_all_settings_beats_the_majority_and_is_saved(spark, small_dir, tmp_path):
+    ranking = classification.classifier_grid_search(spark, small_dir, str(tmp_path)).toPandas()
     ranking = ranking.sort_values("place")
     assert list(ranking["place"]) == list(range(1, 49))
     assert ranking["mean_score"].is_monotonic_decreasing
+
+    best, positive = ranking.iloc[0], positives_in(small_dir)
+    assert best.examples == len(positive)
+    assert best.mean_score > (positive == (positive.mean(axis=0) > 0.5)).all(axis=1).mean() + 0.02
     forest = PipelineModel.load(f"{tmp_path}/model").stages[-1]
-    assert forest.trees.count() == ranking["trees"].iloc[0]
+    assert forest.nodes.select("tree").distinct().count() == best.trees
+
+
+def test_the_tuned_classifier_beats_the_majority_class(spark, small_dir):
+    positive = positives_in(small_dir)
+    metrics = classification.message_classifier_training(spark, small_dir).toPandas()
+    metrics = metrics.set_index("label_no").sort_index()
+    assert (metrics["examples"] == len(positive)).all()
+    assert list(metrics["positives"]) == list(positive.sum(axis=0))
+    (held_out,) = set(metrics[["tp", "fp", "fn", "tn"]].sum(axis=1))
+    assert gain_over_majority(metrics.loc[5]) > 0.05 and held_out > len(positive) / 5
+    assert metrics.loc[36].fp == 0
 
 
 def test_no_held_out_word_enters_the_vocabulary(spark, tiny_dir):

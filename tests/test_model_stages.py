@@ -16,18 +16,16 @@ from hearthline.ml.classifier import (
     train_classifier,
 )
 from hearthline.ml.forest import MultiLabelForest
-from hearthline.ml.growth import ForestPlan
 from hearthline.ml.metrics import PairedLabels, confusion_counts, subset_accuracy, with_scores
 from hearthline.ml.search import FULL_GRID, best_setting, cross_validate, grid
 from hearthline.ml.splits import fold_number, is_held_out
 from hearthline.ml.text_stages import TextMeasure, WordTerms
-from hearthline.ml.trees import Block, Tree
 from hearthline.ml.vectorizer import TfidfVectorizer, feature_rows
 from hearthline.scratch import materialize
 from hearthline.sources.tables import small_table
 from hearthline.text.keywords import Lexicon
 from hearthline.text.tokens import token_lists
-from tests.support import area_under_roc, assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 LABELS = ["water", "shelter", "never"]
 TEXTS = "id bigint, message string"
@@ -112,9 +110,11 @@ def test_a_saved_classifier_scores_the_same_and_replaces_its_predecessor(
 
 
 def test_row_order_partitioning_and_passes_do_not_change_scores(features):
-    plain = MultiLabelForest(labelNames=LABELS, numTrees=9).fit(features)
+    plain = MultiLabelForest(labelNames=LABELS, numTrees=9, maxDepth=5).fit(features)
     reordered = features.repartition(5).sortWithinPartitions(F.desc("message"))
-    in_passes = MultiLabelForest(labelNames=LABELS, numTrees=9, broadcastNodes=400).fit(reordered)
+    forest = MultiLabelForest(labelNames=LABELS, numTrees=9, maxDepth=5, broadcastNodes=200)
+    in_passes = forest.fit(reordered)
+    assert in_passes.nodes.count() > 400
     np.testing.assert_allclose(
         [row[3] for row in scores_of(in_passes, features)],
         [row[3] for row in scores_of(plain, features)],
@@ -122,39 +122,10 @@ def test_row_order_partitioning_and_passes_do_not_change_scores(features):
     )
 
 
-def test_the_shards_of_a_forest_hold_every_row(features):
-    model = MultiLabelForest(labelNames=LABELS, numTrees=12, shardRows=250).fit(features)
-    per_label = [sum(tree.rows) // len(LABELS) for tree in model.trees.orderBy("tree").collect()]
-    assert per_label == per_label[:3] * 4
-    assert sum(per_label[:3]) == features.count()
-    _, _, targets, scores = map(np.array, zip(*scores_of(model, features)))
-    assert area_under_roc(targets[:, 1], scores[:, 1]) > 0.95
-
-
-def test_shards_too_large_for_a_task_are_split_by_aggregates(spark):
-    # Two features, so both are drawn at every level. Label 0 is "both are high", label 1 is noise.
-    examples = spark.range(3000).selectExpr(
-        "xxhash64(id) AS key",
-        "struct(array(0L, 1L) AS indices, array(id % 5 * 1D, id % 7 * 1D) AS values) AS features",
-        "array(id % 5 > 1 AND id % 7 > 3, hash(id) % 3 = 0) AS targets",
-    )
-    table = examples.toArrow().combine_chunks()
-    block, targets = Block(table["features"].chunk(0)), np.array(table["targets"].to_pylist())
-    grown = ForestPlan(trees=3, depth=3, seed=1, shard_rows=20).grow(examples).collect()
-    assert len(grown) == 3
-    for number, *arrays in grown:
-        tree = Tree(*map(np.array, arrays))
-        nodes, own = tree.route(block), table["key"].to_numpy() % 3 == number
-        np.testing.assert_array_equal(tree.shares(2)[nodes][:, 0], targets[:, 0])
-        np.testing.assert_array_equal(tree.rows, np.bincount(nodes[own].ravel()))
-        counted = np.bincount(nodes[own].ravel(), targets[own].ravel())
-        np.testing.assert_array_equal(tree.positives, counted)
-        assert tree.rows.min() >= 50
-
-
-def test_the_search_equals_fitting_each_setting_on_its_own(examples):
-    settings = grid(max_features=(0, 40, 900), max_depth=(2, 9), trees=(3, 8))
-    ranking = cross_validate(examples, LABELS, settings)
+@pytest.mark.parametrize("bound", [1000, 120])
+def test_the_search_equals_fitting_each_setting_on_its_own(examples, bound):
+    settings = grid(max_features=(0, 40, 900), max_depth=(2, 5), trees=(3, 8))
+    ranking = cross_validate(examples, LABELS, settings, max_training_rows=bound)
     rows = ranking.orderBy("place").collect()
     assert [row.mean_score for row in rows] == sorted((r.mean_score for r in rows), reverse=True)
     assert best_setting(ranking) == Setting(*rows[0][:5])
@@ -164,7 +135,7 @@ def test_the_search_equals_fitting_each_setting_on_its_own(examples):
     accuracy = subset_accuracy(F.col("targets"), F.col("predicted"))
     found = {Setting(*row[:5]): row.fold2_score for row in rows}
     for setting in (settings[0], settings[5], settings[10]):
-        model = train_classifier(examples.where(~in_second), LABELS, setting)
+        model = train_classifier(examples.where(~in_second), LABELS, setting, None, bound)
         assert classify(model, examples.where(in_second)).agg(accuracy).first()[0] == found[setting]
 
 
