@@ -21,14 +21,17 @@ WITH texts AS (
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ),
-sizes AS (SELECT list(DISTINCT least(len(words), 13)) AS sizes FROM texts WHERE is_item),
-runs AS (
-    SELECT is_item, id, number, size, unnest(list_transform(range(1, len(words) - size + 2),
-        first -> {'first': first, 'run': array_to_string(words[first:first + size - 1], ' ')}),
-        recursive := true)
-    FROM (SELECT *, unnest(if(is_item, [least(len(words), 13)], (SELECT sizes FROM sizes))) AS size
+ahead AS (
+    SELECT *, list(word) OVER (PARTITION BY number ORDER BY first
+                               ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS following
+    FROM (SELECT is_item, id, number, least(len(words), 13) AS window_size,
+                 unnest(words) AS word, unnest(range(len(words))) AS first
           FROM texts)
-    WHERE size > 0
+),
+runs AS (
+    SELECT is_item, id, number, first, size, array_to_string(following[:size], ' ') AS run
+    FROM ahead JOIN (SELECT DISTINCT window_size AS size FROM ahead WHERE is_item)
+        ON len(following) >= size AND (size = window_size OR NOT is_item)
 ),
 hits AS (
     SELECT number, count(DISTINCT word) AS n_hit, list_sort(list_distinct(list(item))) AS items
