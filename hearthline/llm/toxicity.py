@@ -207,8 +207,9 @@ def _counterfactual_rows(
     ]
     schema = "number int, term string, other string, weight double"
     sentences = texts.select(F.explode(F.split(F.lower("text"), SENTENCE_END)).alias("sentence"))
+    # Stored in between, so that a task never needs more than one Python worker.
     mentions = (
-        sentences.withColumn("before", _feature_numbers("sentence", features))
+        materialize(sentences.withColumn("before", _feature_numbers("sentence", features)))
         .withColumn("number", F.explode("before"))
         .join(F.broadcast(small_table(texts.sparkSession, swaps, schema)), "number")
     )
