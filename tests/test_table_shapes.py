@@ -100,7 +100,7 @@ def test_there_is_a_column_for_each_item_of_the_longest_text(spark, awkward_dir)
 
     def digits(text):
         ends = [item[-1:] for item in (text or "").split(";")] + [""] * len(names)
-        return [int(end) if end.isdigit() else None for end in ends[: len(names)]]
+        return [int(end) if end in set("0123456789") else None for end in ends[: len(names)]]
 
     found = table_shapes.expand_packed_labels(spark, awkward_dir)
     assert found.columns == ["id", *names]
