@@ -121,7 +121,7 @@ def test_a_fit_that_cannot_be_judged_gives_only_its_size(spark, source):
     fit, n = fit_least_squares(table, "y", ["a", "b"]).materialized(), table.count()
     assert rows_of(fit.coefficients()) == [(term, n, *[None] * 7) for term in ("a", "b", "const")]
     assert rows_of(fit.summary()) == [(n, *[None] * 8)]
-    assert rows_of(residual_diagnostics(table, fit.residual(), ["a"])) == [(n, *[None] * 5)]
+    assert rows_of(residual_diagnostics(table, fit.residual(), ["a"])) == [(n, *[None] * 7)]
 
 
 def test_a_perfect_fit_has_no_tests_or_diagnostics(spark):
@@ -130,7 +130,7 @@ def test_a_perfect_fit_has_no_tests_or_diagnostics(spark):
     slope = fit.coefficients().where("term = 'x'")
     assert_same_rows(slope, [("x", 20, 0.1, 0.0, None, None, 0.1, 0.1, 1.0)])
     assert rows_of(fit.summary())[0][:8] == (20, 1.0, 1.0, *[None] * 5)
-    assert rows_of(residual_diagnostics(table, fit.residual(), ["x"])) == [(20, *[None] * 5)]
+    assert rows_of(residual_diagnostics(table, fit.residual(), ["x"])) == [(20, *[None] * 7)]
 
 
 def test_serial_correlation_runs_on_across_tasks_and_batches(spark, sample):
