@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+from sentencepiece import SentencePieceNormalizer
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -30,3 +31,10 @@ def text_pieces(model: ModelProto) -> dict[str, int]:
         for number, entry in enumerate(model.pieces)
         if entry.type == entry.NORMAL
     }
+
+
+def character_rules(model: ModelProto) -> dict[str, str]:
+    """What the model's normaliser rewrites, and to what. The file has these in a packed form."""
+    if not model.normalizer_spec.precompiled_charsmap:
+        return {}
+    return dict(SentencePieceNormalizer(model_proto=model.SerializeToString()).decompile())

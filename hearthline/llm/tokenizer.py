@@ -1,10 +1,11 @@
 """SentencePiece encoding and decoding as column expressions.
 
 Texts are encoded whole, without begin or end markers, and nothing is shuffled. A null text counts
-as empty and has no ids. Decoding restores every text, except that the model's own space mark
-(U+2581) comes back as a space. Null ids decode to the empty text, control ids to nothing, an id
-that is null or out of range to the model's mark for the unknown, and bytes that are no UTF-8 to
-U+FFFD. Repeated rows, other columns and empty tables need no special care.
+as empty and has no ids. If the model has byte fallback and normalises nothing, decoding restores
+every text, except that its own space mark (U+2581) comes back as a space. Other models give back
+the normalised text. Null ids decode to the empty text, control ids to nothing, an id that is null
+or out of range to the model's mark for the unknown, and bytes that are no UTF-8 to U+FFFD. Repeated
+rows, other columns and empty tables need no special care.
 """
 
 from __future__ import annotations

@@ -18,8 +18,9 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 from hearthline.llm.batches import chunks, offsets_of
 from hearthline.llm.lattice import LATTICE_BYTES, Lattice, PieceTrie
 from hearthline.llm.merge_order import MergeOrder
-from hearthline.llm.piece_model import SPACE_MARK, text_pieces
-from hearthline.llm.words import Words
+from hearthline.llm.normaliser import CharacterRules, Normaliser
+from hearthline.llm.piece_model import character_rules, text_pieces
+from hearthline.llm.words import spaced_words
 
 # How much more than its rarest piece a unigram model charges for a character that it lacks.
 FALLBACK_PENALTY = 10.0
@@ -27,27 +28,6 @@ FALLBACK_PENALTY = 10.0
 UTF8_STEPS = (0x80, 0x800, 0x10000)
 
 
-class Normaliser(NamedTuple):
-    """The first transducer. It is deterministic, so composing with it just rewrites the input."""
-
-    adds_prefix: bool
-    squeezes_spaces: bool
-
-    def apply(self, texts: pa.Array) -> pa.Array:
-        """The texts as the pieces spell them, with a space for the space mark."""
-        if self.squeezes_spaces:
-            texts = pc.replace_substring_regex(texts, "  +", " ")
-            texts = pc.utf8_rtrim(pc.utf8_ltrim(texts, " "), f" {SPACE_MARK}")
-        if self.adds_prefix:
-            prefixed = pc.binary_join_element_wise("", texts, " ")
-            texts = pc.if_else(pc.equal(texts, ""), texts, prefixed)
-        return pc.replace_substring(texts, SPACE_MARK, " ")
-
-    def invert(self, spelled: bytes) -> str:
-        """The text of a run of pieces."""
-        return spelled.removeprefix(b" " * self.adds_prefix).decode(errors="replace")
-
-
 class PieceTransducer(NamedTuple):
     """The compiled tables. Their size depends only on the model file."""
 
@@ -55,16 +35,17 @@ class PieceTransducer(NamedTuple):
     trie: PieceTrie
     weights: np.ndarray
     merge_order: MergeOrder | None
-    byte_ids: np.ndarray
+    byte_ids: np.ndarray | None
     surfaces: pa.Array
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. No arc spans two words, so each spelling is searched once."""
-        words = _spaced_words(self.normaliser.apply(texts.cast(pa.string())))
+        words = spaced_words(self.normaliser.apply(texts.cast(pa.string())))
         counts, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        fall_back = self._with_unknown_runs if self.byte_ids is None else self._with_byte_fallback
         for rows in chunks(words.spellings, LATTICE_BYTES):
             lattice = self.trie.compose(words.spellings[rows])
-            ends, pieces = self._with_byte_fallback(lattice, *self._shortest_path(lattice))
+            ends, pieces = fall_back(lattice, *self._shortest_path(lattice))
             counts.append(np.diff(np.searchsorted(ends, lattice.word_offsets, "right")))
             ids.append(pieces)
         offsets, values = words.substitute(offsets_of(np.concatenate(counts)), np.concatenate(ids))
@@ -119,11 +100,19 @@ class PieceTransducer(NamedTuple):
         ids[ids == self.trie.fallback] = self.byte_ids[np.frombuffer(encoded, np.uint8)]
         return np.repeat(ends, repeats), ids
 
+    def _with_unknown_runs(
+        self, lattice: Lattice, ends: np.ndarray, pieces: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A model without byte pieces has one unknown piece for a word's run of fallback arcs."""
+        is_fallback = pieces == self.trie.fallback
+        goes_on = is_fallback & np.roll(is_fallback, -1) & ~np.isin(ends, lattice.word_offsets)
+        return ends[~goes_on], pieces[~goes_on]
+
 
 def compile_transducer(model: ModelProto) -> PieceTransducer:
     """Compile a BPE or unigram model. One that the cascade would encode wrongly is refused."""
-    pieces = text_pieces(model)
-    _require_supported(model, pieces)
+    pieces, rules = text_pieces(model), character_rules(model)
+    _require_supported(model, pieces, rules)
     trainer, spec = model.trainer_spec, model.normalizer_spec
     scores = np.array([entry.score for entry in model.pieces])
     if trainer.model_type == trainer.BPE:
@@ -133,7 +122,8 @@ def compile_transducer(model: ModelProto) -> PieceTransducer:
         merge_order, weights = None, -scores
         weights[trainer.unk_id] = weights[list(pieces.values())].max() + FALLBACK_PENALTY
 
-    surfaces, byte_ids = [b""] * len(scores), np.zeros(256, np.int32)
+    byte_ids = np.zeros(256, np.int32) if trainer.byte_fallback else None
+    surfaces = [b""] * len(scores)
     surfaces[trainer.unk_id] = trainer.unk_surface.encode()
     for piece, number in pieces.items():
         surfaces[number] = piece.encode()
@@ -142,37 +132,24 @@ def compile_transducer(model: ModelProto) -> PieceTransducer:
             byte = int(entry.piece.strip("<>"), 16)
             surfaces[number], byte_ids[byte] = bytes([byte]), number
 
-    normaliser = Normaliser(spec.add_dummy_prefix, spec.remove_extra_whitespaces)
+    rewriting = CharacterRules(rules) if rules else None
+    normaliser = Normaliser(rewriting, spec.add_dummy_prefix, spec.remove_extra_whitespaces)
     trie = PieceTrie(pieces, trainer.unk_id)
     return PieceTransducer(normaliser, trie, weights, merge_order, byte_ids, pa.array(surfaces))
 
 
-def _require_supported(model: ModelProto, pieces: dict[str, int]) -> None:
+def _require_supported(model: ModelProto, pieces: dict[str, int], rules: dict[str, str]) -> None:
     trainer, spec = model.trainer_spec, model.normalizer_spec
     obstacles = {
         "is neither BPE nor unigram": trainer.model_type not in (trainer.BPE, trainer.UNIGRAM),
-        "has no byte fallback": not trainer.byte_fallback,
-        "has character rewriting rules": bool(spec.precompiled_charsmap),
+        "has rewriting rules that span words": any(" " in source for source in rules),
+        "has rewriting rules for decoding": bool(model.denormalizer_spec.precompiled_charsmap),
         "does not mark spaces": not spec.escape_whitespaces or trainer.treat_whitespace_as_suffix,
         "has pieces that span words": any(" " in piece.lstrip(" ") for piece in pieces),
-        "lacks characters of its own pieces": not set("".join(pieces)) <= pieces.keys(),
+        "lacks characters of its own pieces": not set(" ".join(pieces)) <= pieces.keys(),
         "has user-defined or unused pieces": any(
             entry.type in (entry.USER_DEFINED, entry.UNUSED) for entry in model.pieces
         ),
     }
     if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
         raise ValueError(f"can't compile a model that {' and '.join(found)}")
-
-
-def _spaced_words(texts: pa.Array) -> Words:
-    """Cut the texts before each run of spaces, so that a word keeps the spaces that precede it."""
-    text_offsets = offsets_of(pc.binary_length(texts).to_numpy())
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0].as_buffer()
-    is_space = np.frombuffer(joined, np.uint8) == ord(" ")
-    is_cut = np.zeros(len(is_space) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), joined)
-    offsets, encoded = np.searchsorted(cuts, text_offsets), words.dictionary_encode()
-    return Words(offsets, encoded.indices.to_numpy(), encoded.dictionary)

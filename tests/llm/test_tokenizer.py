@@ -5,9 +5,9 @@ import random
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from hearthline.llm.piece_model import read_model, text_pieces
+from hearthline.llm.piece_model import character_rules, read_model, text_pieces
 from hearthline.llm.queries import token_report
 from hearthline.llm.tokenizer import PieceTokenizer
 from hearthline.llm.transducer import compile_transducer
@@ -59,10 +59,55 @@ def test_shortest_path_is_as_likely_as_the_unigram_encoding():
         assert processor.decode(ids) == processor.decode(expected)
 
 
-def test_models_that_would_be_encoded_wrongly_are_refused():
+def with_rules(name):
+    model = read_model()
+    spec = SentencePieceNormalizer(rule_name=name).serialized_normalizer_spec()
+    packed = type(model.normalizer_spec).FromString(spec).precompiled_charsmap
+    model.normalizer_spec.precompiled_charsmap = packed
+    return model
+
+
+def assert_same_as_library(model, texts):
+    transducer, processor = compile_transducer(model), library(model)
+    found = transducer.encode(pa.array(texts))
+    for text, ids, expected in zip(texts, found.to_pylist(), processor.encode(texts), strict=True):
+        assert ids == expected, text
+    assert transducer.decode(found).to_pylist() == list(map(processor.decode, found.to_pylist()))
+
+
+@pytest.mark.parametrize(("name", "squeezes"), [("nmt_nfkc", True), ("nmt_nfkc_cf", False)])
+def test_character_rules_rewrite_as_in_the_library(name, squeezes):
+    model, rng = with_rules(name), random.Random(2)
+    model.normalizer_spec.remove_extra_whitespaces = squeezes
+    sources = list(character_rules(model))
+    singles = [source for source in sources if len(source) == 1]
+    parts = rng.sample(sources, 3000) + singles + [*" \t\x01ae\u0301\u0323"] * 500
+    glued = ["".join(rng.choices(parts, k=rng.randint(2, 9))) for _ in range(4000)]
+    assert_same_as_library(model, [*singles, *glued, *ODD_TEXTS[1:]])
+
+
+@pytest.mark.parametrize("adds_prefix", [True, False])
+def test_without_byte_pieces_a_run_of_strange_characters_is_one_unknown(adds_prefix):
     model = read_model()
     model.trainer_spec.byte_fallback = False
-    with pytest.raises(ValueError, match="no byte fallback"):
+    model.normalizer_spec.add_dummy_prefix = adds_prefix
+    for entry in model.pieces:
+        entry.type = entry.CONTROL if entry.type == entry.BYTE else entry.type
+    assert_same_as_library(model, ["🧬🧬", "🧬", "🧬a🧬ߐ 🧬", *hard_texts()[-3000:]])
+
+
+def test_a_model_file_with_rules_decodes_to_the_normalised_text(spark, tmp_path):
+    (tmp_path / "folding.model").write_bytes(with_rules("nmt_nfkc_cf").SerializeToString())
+    folding = PieceTokenizer(str(tmp_path / "folding.model"))
+    docs = texts_frame(spark, ["Ｆｕｌｌ\twidth ①", "Cafe\u0301", "", None])
+    assert values(docs, folding.decode(folding.encode("text"))) == ["full width 1", "café", "", ""]
+
+
+def test_models_that_would_be_encoded_wrongly_are_refused():
+    model = read_model()
+    model.trainer_spec.treat_whitespace_as_suffix = True
+    model.pieces.add(piece="<turn>", type="USER_DEFINED")
+    with pytest.raises(ValueError, match="does not mark spaces and has user-defined"):
         compile_transducer(model)
 
 
