@@ -48,3 +48,14 @@ SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
 FROM texts LEFT JOIN hits USING (number)
 WHERE NOT is_item
 """
+
+ARCHIVE_REPORT = """
+WITH payloads AS (
+    SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+           max(page_id) OVER (PARTITION BY payload) AS stored
+    FROM (SELECT page_id, coalesce(html, '') AS payload FROM pages)
+)
+SELECT page_id, payload_bytes, payload_digest,
+       if(revisits, 'revisit', 'response') AS record_type, if(revisits, stored, NULL) AS refers_to
+FROM (SELECT *, payload_bytes >= 1000 AND page_id IS DISTINCT FROM stored AS revisits FROM payloads)
+"""

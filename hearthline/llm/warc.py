@@ -110,6 +110,25 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     return archives.mapInArrow(unpack, from_arrow_schema(schema))
 
 
+def read_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """``page_id, url, html`` for each record, a revisit having the HTML of its response.
+
+    That is null if the response is not in the folder. Broken UTF-8 becomes U+FFFD.
+    """
+    records = materialize(read_warc(spark, folder))
+    is_revisit = F.col("record_type") == "revisit"
+    responses = records.where(~is_revisit).select(
+        "page_id", "url", "record_id", text_or_empty("payload").alias("html")
+    )
+    revisits = records.where(is_revisit).select(
+        "page_id", "url", F.col("refers_to_record").alias("record_id")
+    )
+    revisited = responses.join(materialize(revisits.select("record_id").distinct()), "record_id")
+    originals = materialize(revisited.select("record_id", "html").dropDuplicates(["record_id"]))
+    restored = attach_lookup(revisits, originals, ["record_id"])
+    return responses.unionByName(restored).drop("record_id")
+
+
 def _train_dictionary(captures: DataFrame, date: str, sample_records: int) -> bytes:
     draw, payload, half = F.xxhash64("page_id", "url"), F.col("payload"), SAMPLE_BYTES // 2
     ends = F.concat(F.substring(payload, 1, half), F.substring(payload, -half, half))

@@ -23,6 +23,10 @@ EMPTY_FRAME = struct.pack(FRAME_HEADER, EXTENSION_MAGIC, 0)
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_END = b"\r\n\r\n"
+# Zstandard's reader ends quietly inside a frame that is cut short. So this frame is put after an
+# archive for reading, and its header comes out only if all frames before it were whole.
+LAST_FRAME = zstandard.compress(b"END\r\nis: whole\r\n")
+LAST_FIELDS = {"is": "whole"}
 
 RECORD = pa.schema(
     [
@@ -74,11 +78,16 @@ def dictionary_frame(dictionary: bytes) -> bytes:
 
 
 def archive_records(archive: bytes) -> Iterator[dict]:
-    """An archive's responses and revisits as ``RECORD`` rows. A damaged record is an error."""
-    source = BytesIO(archive)
+    """An archive's responses and revisits as ``RECORD`` rows.
+
+    A damaged record is an error, and so is an archive that ends inside a frame.
+    """
+    source = BytesIO(archive + LAST_FRAME)
     decompressor = zstandard.ZstdDecompressor(dict_data=_read_dictionary(source))
     stream = BufferedReader(decompressor.stream_reader(source, read_across_frames=True))
-    while fields := _read_header(stream):
+    while (fields := _read_header(stream)) != LAST_FIELDS:
+        if "content-length" not in fields:
+            raise ValueError("the archive is cut short, or a record does not state its length")
         block = stream.read(int(fields["content-length"]))
         if stream.read(len(RECORD_END)) != RECORD_END:
             raise ValueError(f"record {fields['warc-record-id']} does not end where it should")

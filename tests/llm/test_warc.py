@@ -11,13 +11,15 @@ import pytest
 import zstandard
 
 from hearthline.llm.queries import archive_report
-from hearthline.llm.warc import read_warc, write_warc
-from hearthline.llm.warc_format import archive_records, page_record
-from hearthline.sources.datasets import load
+from hearthline.llm.queries_sql import ARCHIVE_REPORT
+from hearthline.llm.warc import read_pages, read_warc, write_warc
+from hearthline.llm.warc_format import archive_records, dictionary_frame, page_record
+from hearthline.sources.datasets import load, table_path
 from tests.llm.corpora import ODD_TEXTS, bag, with_clashing_columns
-from tests.support import configured
+from tests.support import assert_matches_sql, configured
 
 PAGES = "page_id long, url string, html string"
+DATE = "2020-01-01T00:00:00Z"
 SUMMARY = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
 
 
@@ -66,6 +68,16 @@ def test_odd_pages_and_revisits_come_back(spark, tmp_path, threshold):
     assert restored == Counter((page_id, (page or "").encode()) for page_id, _, page in rows)
     assert {"about:blank", "http://x/%0D%0AWARC-Type:%20%C3%A9"} < {row.url for row in found}
 
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        restored = bag(read_pages(spark, str(tmp_path / "out")).drop("url"))
+    assert restored == Counter((page_id, page or "") for page_id, _, page in rows)
+
+
+def test_a_revisit_of_a_missing_response_has_no_html(spark, tmp_path):
+    page = {"page_id": 1, "url": "u", "payload": b"x", "original": {"page_id": 2, "url": "v"}}
+    (tmp_path / "a.warc.zst").write_bytes(zstandard.compress(page_record(page, DATE)))
+    assert bag(read_pages(spark, str(tmp_path))) == Counter([(1, "u", None)])
+
 
 def test_each_archive_has_the_dictionary_and_each_record_its_own_frame(spark, tmp_path):
     rng = random.Random(0)
@@ -87,7 +99,7 @@ def test_the_dictionary_makes_records_smaller(spark, small_dir, tmp_path):
 
 
 def test_a_damaged_record_is_an_error():
-    record = page_record({"page_id": 1, "url": "u", "payload": b"sound"}, "2020-01-01T00:00:00Z")
+    record = page_record({"page_id": 1, "url": "u", "payload": b"sound"}, DATE)
     assert [row["payload"] for row in archive_records(zstandard.compress(record))] == [b"sound"]
     # Corrupted on purpose: one changed payload and one record that is cut short.
     for damaged in (record.replace(b"sound", b"wrong"), record[:-6]):
@@ -95,10 +107,25 @@ def test_a_damaged_record_is_an_error():
             list(archive_records(zstandard.compress(damaged)))
 
 
+def test_an_archive_that_ends_inside_a_frame_is_an_error():
+    records = [page_record({"page_id": n, "url": "u", "payload": b"x"}, DATE) for n in range(20)]
+    dictionary = zstandard.train_dictionary(1024, records)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    archive = b""
+    for frame in (dictionary_frame(dictionary.as_bytes()), *map(compressor.compress, records[:2])):
+        # Corrupted on purpose: cut after each byte of the frame.
+        for size in range(1, len(frame)):
+            with pytest.raises((ValueError, zstandard.ZstdError)):
+                list(archive_records(archive + frame[:size]))
+        archive += frame
+    assert [row["page_id"] for row in archive_records(archive)] == [0, 1]
+
+
 def test_an_empty_table_and_a_folder_that_exists(spark, tmp_path):
     pages = spark.createDataFrame([], PAGES)
     write_warc(pages, str(tmp_path / "out"))
     assert read_warc(spark, str(tmp_path / "out")).count() == 0
+    assert read_pages(spark, str(tmp_path / "out")).count() == 0
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_warc(pages, str(tmp_path / "out"))
 
@@ -106,3 +133,10 @@ def test_an_empty_table_and_a_folder_that_exists(spark, tmp_path):
 def test_report_describes_every_page(spark, small_dir):
     rows = load(spark, small_dir, "pages").collect()
     assert bag(archive_report(spark, small_dir)) == expected_summary(rows)
+
+
+def test_report_matches_its_sql_on_pages_that_were_crawled_twice(spark, tiny_dir, tmp_path):
+    pages = load(spark, tiny_dir, "pages")
+    again = pages.selectExpr("-1 - page_id", "url", "html")
+    pages.union(again).toPandas().to_parquet(table_path(tmp_path, "pages"))
+    assert_matches_sql(archive_report(spark, str(tmp_path)), ARCHIVE_REPORT, str(tmp_path))
