@@ -1,10 +1,10 @@
 """A toxicity classifier that is regularised to treat groups of people alike.
 
-It is a logistic regression on which telling words and word stems a text has, so one abusive word
-weighs the same in a long text as in a short one. Each labelled sentence that names a group is
-paired with copies that name other groups, and training penalises any change of the score between
-the two (counterfactual logit pairing; Garg and others, 2019). That keeps a group that is often the
-target of abuse from becoming a sign of it.
+It is a logistic regression on which telling words and word stems a text has, and on which stems it
+has in several different words, so one abusive word weighs the same in a long text as in a short
+one. Each labelled sentence that names a group is paired with copies that name other groups, and
+training penalises any change of the score between the two (counterfactual logit pairing; Garg and
+others, 2019). That keeps a group that is often the target of abuse from becoming a sign of it.
 
 Null and empty texts have no features and get the base score. Labels with a null id or value are
 ignored, and an id with conflicting labels counts as toxic. Repeated rows count once in training. If
@@ -32,7 +32,6 @@ from hearthline.llm.batches import (
     chunks,
     distinct_pairs,
     lists_by_row,
-    offsets_of,
     text_or_empty,
 )
 from hearthline.llm.words import Words, letter_words
@@ -52,6 +51,8 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "autistic", "elderly", "young"),
 )
 STEM_LENGTHS = (3, 5, 7)
+# What follows a stem in the name of a feature: some word begins so, or several different words do.
+ANY_WORD, SEVERAL_WORDS = "*", "+"
 SENTENCE_END = r"[.!?\n]+"
 
 MAX_TRAINING_LABELS = 50_000
@@ -59,11 +60,13 @@ MAX_FEATURES = 8192
 # The G statistic that chance exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.83
 ITERATIONS = 100
+# Bytes of text whose features are counted at once. Every word has up to seven of them.
+COUNT_BYTES = 1024**2
 TRAINING_ROW = "plus array<int>, minus array<int>, label double, weight double"
 
 
 class ToxicityModel(NamedTuple):
-    """The weights of words, and of stems, which end in ``*``."""
+    """The weights of words, and of stems, which end in ``*`` or ``+``."""
 
     features: list[str]
     weights: np.ndarray
@@ -136,22 +139,29 @@ def fit_toxicity(
 
 
 def _views(spellings: pa.Array) -> list[pa.Array]:
-    """The features of each spelling: itself, and a stem of each length that it reaches."""
+    """The features that each spelling counts towards: itself, and each stem that it reaches."""
     views, lengths = [spellings.cast(pa.string())], pc.utf8_length(spellings)
     for length in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(views[0], 0, length), "*", "")
-        views.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+        beginnings = pc.utf8_slice_codeunits(views[0], 0, length)
+        stems = pc.if_else(pc.greater_equal(lengths, length), beginnings, None)
+        views += [pc.binary_join_element_wise(stems, end, "") for end in (ANY_WORD, SEVERAL_WORDS)]
     return views
 
 
 def _present(words: Words, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The (text, feature number) pairs for which the text has the feature."""
+    """The (text, feature number) pairs for which the text has the feature, in ascending order."""
     views = _views(words.spellings)
     numbers = pc.index_in(pa.concat_arrays(views), features).fill_null(-1).to_numpy()
     numbers = numbers.reshape(len(views), -1).T
-    known = numbers >= 0
-    offsets, found = words.substitute(offsets_of(known.sum(axis=1)), numbers[known])
-    return distinct_pairs(np.repeat(np.arange(len(offsets) - 1), np.diff(offsets)), found)
+    matters = (numbers >= 0).any(axis=1)[words.codes]
+    rows, codes = distinct_pairs(words.rows()[matters], words.codes[matters])
+
+    found = numbers[codes]
+    pairs = np.repeat(rows << 32, (found >= 0).sum(axis=1)) | found[found >= 0]
+    pairs, different_words = np.unique(pairs, return_counts=True)
+    needs_several = pc.ends_with(features, SEVERAL_WORDS).to_numpy(zero_copy_only=False)
+    pairs = pairs[(different_words > 1) | ~needs_several[pairs & 0xFFFFFFFF]]
+    return pairs >> 32, pairs & 0xFFFFFFFF
 
 
 def _feature_numbers(text: Column | str, features: list[str]) -> Column:
@@ -163,7 +173,7 @@ def _feature_numbers(text: Column | str, features: list[str]) -> Column:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], COUNT_BYTES)):
         words = letter_words(part["text"])
         features = pa.concat_arrays(_views(words.spellings)).drop_null().unique()
         rows, numbers = _present(words, features)

@@ -49,6 +49,15 @@ def test_whole_texts_are_scored_and_odd_ones_are_harmless(spark, model):
     assert values(docs.limit(0), model.score("text")) == []
 
 
+def test_several_words_of_one_stem_tell_more_than_one_word_repeated(spark):
+    forms = ["grox" + prose(n, 3).replace(" ", "") for n in range(300)]
+    rows = [(n, f"{forms[n]} {forms[n + 100 * (n % 2)]}", n % 2) for n in range(100)]
+    labelled = spark.createDataFrame(rows, LABELLED)
+    probes = texts_frame(spark, [f"{forms[250]} {forms[251]}", f"{forms[250]} " * 9])
+    varied, repeated = values(probes, fit_toxicity(labelled, labelled).score("text"))
+    assert varied > 0.9 and repeated < 0.1
+
+
 @pytest.mark.parametrize(("labels", "rate"), [([], 1 / 2), ([0, 0], 1 / 4), ([1], 2 / 3)])
 def test_labels_without_contrast_give_their_rate(spark, labels, rate):
     rows = spark.createDataFrame([(n, "text", toxic) for n, toxic in enumerate(labels)], LABELLED)
@@ -71,4 +80,4 @@ def test_held_out_accuracy_without_seeing_held_out_labels(spark, given_data, tmp
     assert np.mean(judged.predicted[judged.toxic == 0]) < 0.005
     # About one in twenty texts that are labelled toxic has no word that sets it apart.
     assert area_under_roc(judged.toxic, judged.score) > 0.96
-    assert np.mean(judged.predicted[judged.toxic == 1]) > 0.8
+    assert np.mean(judged.predicted[judged.toxic == 1]) > 0.88
