@@ -37,6 +37,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
+def scoped_folder(spark: SparkSession) -> str:
+    """A :func:`scratch_folder` that goes sooner if an enclosing :func:`scratch_scope` ends."""
+    folder = scratch_folder(spark)
+    if (made := _scoped_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and continue from the written copy.
 
@@ -44,7 +52,7 @@ def materialize(df: DataFrame) -> DataFrame:
     executors, lets readers prune columns and tells the optimiser its true size. It lasts until the
     enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
-    return _stored(df, _table_folder(df.sparkSession))
+    return _stored(df, scoped_folder(df.sparkSession))
 
 
 def with_settings(table: DataFrame, settings: Mapping[str, object]) -> DataFrame:
@@ -77,18 +85,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """:func:`materialize` what ``compute`` returns, and remove the tables it needed on the way."""
-    folder = _table_folder(spark)
+    folder = scoped_folder(spark)
     with scratch_scope(spark):
         return _stored(compute(), folder)
 
 
-def _table_folder(spark: SparkSession) -> str:
-    folder = scratch_folder(spark)
-    if (made := _scoped_folders.get()) is not None:
-        made.append(folder)
-    return folder
-
-
 def _stored(df: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/rows"
     df.write.parquet(path)

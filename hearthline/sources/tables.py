@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from hearthline.sources.filesystem import require_replaceable
+from hearthline.scratch import materialize, scratch_scope
+from hearthline.sources.filesystem import exists, require_replaceable
 
 
 def _is_folder(name: str) -> bool:
@@ -31,22 +32,27 @@ def replace_table(
 ) -> DataFrame:
     """Store ``df`` in place of any earlier table of that name, and return the stored rows.
 
-    Nothing is ever appended, so running again after a stop leaves one complete table.
-    ``location`` keeps the files of a catalog table outside the warehouse folder.
+    Nothing is ever appended, so running again after a stop leaves one complete table. An earlier
+    table is touched only once all new rows are in the shared folder. So it survives a computation
+    that fails, and ``df`` may read from it. ``location`` keeps the files of a catalog table outside
+    the warehouse folder.
     """
-    folder = name if _is_folder(name) else location
+    spark, folder = df.sparkSession, name if _is_folder(name) else location
     if folder:
-        require_replaceable(df.sparkSession, folder, "a stored table", "part-*.parquet", "*=*")
-    writer = df.write.format("parquet").mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if _is_folder(name):
-        writer.save(name)
-        return df.sparkSession.read.schema(df.schema).parquet(name)
-    if location:
-        writer = writer.option("path", location)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
+        require_replaceable(spark, folder, "a stored table", "part-*.parquet", "*=*")
+    is_taken = exists(spark, name) if _is_folder(name) else spark.catalog.tableExists(name)
+    with scratch_scope(spark):
+        writer = (materialize(df) if is_taken else df).write.format("parquet")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if _is_folder(name):
+            writer.save(name)
+            return spark.read.schema(df.schema).parquet(name)
+        if location:
+            writer = writer.option("path", location)
+        writer.saveAsTable(name)
+        return spark.table(name)
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

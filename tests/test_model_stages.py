@@ -109,6 +109,18 @@ def test_a_saved_classifier_scores_the_same_and_replaces_its_predecessor(
         assert_same_rows(predicted, [(1, [0, int(words is lexicon), 0]), (2, [1, 0, 0])])
 
 
+def test_a_model_survives_a_failed_save_and_can_be_saved_over_itself(spark, examples, tmp_path):
+    path = f"{tmp_path}/model"
+    model = train_classifier(examples, LABELS, Setting(trees=4, max_depth=3))
+    expected = scores_of(model, examples)
+    save_model(model, path)
+    model.stages[-1].nodes = spark.range(1).selectExpr("int(raise_error('stop')) AS tree")
+    with pytest.raises(Exception, match="stop"):
+        save_model(model, path)
+    save_model(load_model(path), path)
+    assert scores_of(load_model(path), examples) == expected
+
+
 def test_row_order_partitioning_and_passes_do_not_change_scores(features):
     plain = MultiLabelForest(labelNames=LABELS, numTrees=9, maxDepth=5).fit(features)
     reordered = features.repartition(5).sortWithinPartitions(F.desc("message"))

@@ -29,6 +29,17 @@ def test_no_row_of_a_replaced_table_survives(spark, tmp_path, in_catalog):
     assert rows_of(read_table(spark, name)) == [(3, "b")]
 
 
+@pytest.mark.parametrize("in_catalog", [False, True])
+def test_a_table_survives_a_failed_rerun_and_can_be_made_from_itself(spark, tmp_path, in_catalog):
+    name = "default.rerun" if in_catalog else f"{tmp_path}/rerun"
+    replace_table(small_table(spark, [(1, "a"), (2, "b")], PAIRS), name)
+    failing = spark.range(8).selectExpr("int(id) key", "if(id < 7, 'c', raise_error('stop')) value")
+    with pytest.raises((PySparkException, Py4JJavaError), match="stop"):
+        replace_table(failing, name)
+    assert_same_rows(read_table(spark, name), [(1, "a"), (2, "b")])
+    assert rows_of(replace_table(read_table(spark, name).where("key = 2"), name)) == [(2, "b")]
+
+
 def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "messages.csv").write_text("id\n1\n")
     for target in (tmp_path, tmp_path / "messages.csv"):
