@@ -32,6 +32,7 @@ from hearthline.llm.batches import (
     chunks,
     distinct_pairs,
     lists_by_row,
+    offsets_of,
     text_or_empty,
 )
 from hearthline.llm.words import Words, letter_words
@@ -60,8 +61,6 @@ MAX_FEATURES = 8192
 # The G statistic that chance exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.83
 ITERATIONS = 100
-# Bytes of text whose features are counted at once. Every word has up to seven of them.
-COUNT_BYTES = 1024**2
 TRAINING_ROW = "plus array<int>, minus array<int>, label double, weight double"
 
 
@@ -138,30 +137,36 @@ def fit_toxicity(
     return ToxicityModel([features[number] for number in used], np.take(weights, used), float(bias))
 
 
-def _views(spellings: pa.Array) -> list[pa.Array]:
-    """The features that each spelling counts towards: itself, and each stem that it reaches."""
-    views, lengths = [spellings.cast(pa.string())], pc.utf8_length(spellings)
+def _occurrences(
+    spellings: pa.Array, rows: np.ndarray, codes: np.ndarray
+) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+    """From (text, spelling) pairs, each kind of feature's names and distinct (text, name) pairs."""
+    spellings, (rows, codes) = spellings.cast(pa.string()), distinct_pairs(rows, codes)
+    yield spellings, rows, codes
+    lengths = pc.utf8_length(spellings).to_numpy()[codes]
     for length in STEM_LENGTHS:
-        beginnings = pc.utf8_slice_codeunits(views[0], 0, length)
-        stems = pc.if_else(pc.greater_equal(lengths, length), beginnings, None)
-        views += [pc.binary_join_element_wise(stems, end, "") for end in (ANY_WORD, SEVERAL_WORDS)]
-    return views
+        stems = pc.utf8_slice_codeunits(spellings, 0, length).dictionary_encode()
+        pairs = rows << 32 | stems.indices.to_numpy()[codes]
+        pairs, different_words = np.unique(pairs[lengths >= length], return_counts=True)
+        for mark, found in ((ANY_WORD, pairs), (SEVERAL_WORDS, pairs[different_words > 1])):
+            names = pc.binary_join_element_wise(stems.dictionary, mark, "")
+            yield names, found >> 32, found & 0xFFFFFFFF
 
 
 def _present(words: Words, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The (text, feature number) pairs for which the text has the feature, in ascending order."""
-    views = _views(words.spellings)
-    numbers = pc.index_in(pa.concat_arrays(views), features).fill_null(-1).to_numpy()
-    numbers = numbers.reshape(len(views), -1).T
-    matters = (numbers >= 0).any(axis=1)[words.codes]
-    rows, codes = distinct_pairs(words.rows()[matters], words.codes[matters])
-
-    found = numbers[codes]
-    pairs = np.repeat(rows << 32, (found >= 0).sum(axis=1)) | found[found >= 0]
-    pairs, different_words = np.unique(pairs, return_counts=True)
-    needs_several = pc.ends_with(features, SEVERAL_WORDS).to_numpy(zero_copy_only=False)
-    pairs = pairs[(different_words > 1) | ~needs_several[pairs & 0xFFFFFFFF]]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    """The (text, feature number) pairs for which the text has the feature."""
+    # Few spellings have anything to do with a feature, and only those are followed up.
+    wanted = pc.utf8_rtrim(features, ANY_WORD + SEVERAL_WORDS)
+    stems = (pc.utf8_slice_codeunits(words.spellings, 0, length) for length in STEM_LENGTHS)
+    matters = np.any([np.array(pc.is_in(view, wanted)) for view in (words.spellings, *stems)], 0)
+    kept = matters[words.codes]
+    relevant = words.rows()[kept], offsets_of(matters)[words.codes[kept]]
+    found = [
+        (rows, pc.index_in(names, features).fill_null(-1).to_numpy()[codes])
+        for names, rows, codes in _occurrences(words.spellings.filter(matters), *relevant)
+    ]
+    rows, numbers = map(np.concatenate, zip(*found))
+    return distinct_pairs(rows[numbers >= 0], numbers[numbers >= 0])
 
 
 def _feature_numbers(text: Column | str, features: list[str]) -> Column:
@@ -173,13 +178,13 @@ def _feature_numbers(text: Column | str, features: list[str]) -> Column:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], COUNT_BYTES)):
-        words = letter_words(part["text"])
-        features = pa.concat_arrays(_views(words.spellings)).drop_null().unique()
-        rows, numbers = _present(words, features)
-        texts = np.bincount(numbers, minlength=len(features))
-        toxic = np.bincount(numbers[part["label"].to_numpy()[rows] > 0], minlength=len(features))
-        yield pa.record_batch([features, texts, toxic], ["feature", "texts", "toxic"])
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+        words, is_toxic = letter_words(part["text"]), part["label"].to_numpy() > 0
+        for names, rows, numbers in _occurrences(words.spellings, words.rows(), words.codes):
+            texts = np.bincount(numbers, minlength=len(names))
+            toxic = np.bincount(numbers[is_toxic[rows]], minlength=len(names))
+            counts = pa.record_batch([names, texts, toxic], ["feature", "texts", "toxic"])
+            yield counts.filter(texts > 0)
 
 
 def _telling_features(examples: DataFrame, total: int, toxic: int) -> list[str]:
