@@ -22,9 +22,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthline.functions.columns import column
 from hearthline.llm.batches import (
@@ -61,6 +62,8 @@ MAX_FEATURES = 8192
 # The G statistic that chance exceeds once in a thousand times.
 LEAST_EVIDENCE = 10.83
 ITERATIONS = 100
+# Bytes of text whose features are counted at once. Every word has up to seven of them.
+COUNT_BYTES = 1024**2
 TRAINING_ROW = "plus array<int>, minus array<int>, label double, weight double"
 
 
@@ -178,7 +181,7 @@ def _feature_numbers(text: Column | str, features: list[str]) -> Column:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
+    for part in (batch[rows] for batch in batches for rows in chunks(batch["text"], COUNT_BYTES)):
         words, is_toxic = letter_words(part["text"]), part["label"].to_numpy() > 0
         for names, rows, numbers in _occurrences(words.spellings, words.rows(), words.codes):
             texts = np.bincount(numbers, minlength=len(names))
@@ -238,15 +241,19 @@ def _counterfactual_rows(
     )
 
 
-def _regress(rows: DataFrame, size: int, shrinkage: float) -> np.ndarray:
-    """The weights that fit rows that have features valued 1 (``plus``) and -1 (``minus``)."""
+def _signed_vector(size: int) -> Column:
+    """The MLlib vector of ``plus`` and ``minus``. By way of JSON it needs no Python worker."""
+    indices = F.sort_array(F.concat("plus", "minus"))
+    values = F.transform(indices, lambda at: 1 - 2 * F.array_contains("minus", at).cast("double"))
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    sparse = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(sparse)), StructType().add("vector", VectorUDT())).vector
 
-    @F.udf(VectorUDT(), useArrow=False)
-    def signed_vector(plus: list[int], minus: list[int]) -> SparseVector:
-        return SparseVector(size, dict.fromkeys(plus, 1.0) | dict.fromkeys(minus, -1.0))
 
+def _regress(rows: DataFrame, size: int, shrinkage: float) -> np.ndarray:
+    """The weights that fit rows that have features valued 1 (``plus``) and -1 (``minus``)."""
     folded = rows.groupBy("plus", "minus", "label").agg(F.sum("weight").alias("weight"))
-    features = signed_vector("plus", "minus").alias("features")
+    features = _signed_vector(size).alias("features")
     vectors = materialize(folded.select(features, "label", "weight"))
     regression = LogisticRegression(
         weightCol="weight",
