@@ -113,6 +113,3 @@ LOOKALIKES = (
     "The domain is open to the public, as are the library and the park.",
     "Copyright (c) 2020 the authors and contributors.",
 )
-
-# A paragraph grants or withholds rights only if it has one of these.
-CUES = ("licen", "rights", "permi", "under", "public domain")

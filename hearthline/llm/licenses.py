@@ -3,8 +3,8 @@
 A multinomial logistic regression on word unigrams and bigrams names a paragraph's licence family or
 calls it unknown. It learns from distorted copies of the notices, and its probabilities are
 calibrated on copies that it has not seen. A prediction counts only once it is confirmed: the
-paragraph needs a licensing cue, and the key words and enough of the word pairs of one of that
-family's notices. The cue is tested first, which spares most paragraphs the scoring.
+paragraph needs the key words and enough of the word pairs of one of that family's notices. A
+paragraph that has the key words of no notice can't be confirmed, and so is spared the scoring.
 
 Null and empty texts have no licence. Repeated rows and null ids each get their result, other
 columns play no part, and an empty table gives an empty result. Of equally likely findings the
@@ -18,7 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from hearthline.llm.batches import text_or_empty
-from hearthline.llm.license_notices import CUES, LOOKALIKES, NOTICES, RESERVATION, UNKNOWN
+from hearthline.llm.license_notices import LOOKALIKES, NOTICES, RESERVATION, UNKNOWN
 from hearthline.llm.rows import document_key
 from hearthline.operators.rows import evaluate_once
 from hearthline.operators.skew import lookup_join
@@ -94,8 +94,12 @@ def license_findings(
     The other columns of ``paragraphs`` identify a paragraph, and come along.
     """
     keys = [name for name in paragraphs.columns if name != "paragraph"]
-    cued = paragraphs.where(_has_cue(F.lower("paragraph"))).dropDuplicates(keys)
-    words = cued.withColumn("words", _words(F.col("paragraph")))
+    notices = _literal_table(
+        paragraphs.sparkSession, model.notices, "family string, notice string"
+    ).withColumn("key_words", _words(F.regexp_extract("notice", KEY_WORDS, 1)))
+    wordings = {frozenset(row.key_words) for row in notices.collect()}
+    candidates = paragraphs.where(_has_key_words(F.col("paragraph"), wordings))
+    words = candidates.dropDuplicates(keys).withColumn("words", _words(F.col("paragraph")))
     best = F.array_position("odds", F.array_max("odds")).cast("int")
     predicted = (
         _with_logits(words.withColumn("grams", _grams("words")), keys, model)
@@ -105,11 +109,10 @@ def license_findings(
         .transform(evaluate_once, "family")
     )
 
-    notices = _literal_table(paragraphs.sparkSession, model.notices, "family string, notice string")
     templates = notices.select(
         "family",
         F.array_distinct(_pairs(_words(F.col("notice")))).alias("pairs"),
-        _grams(_words(F.regexp_extract("notice", KEY_WORDS, 1))).alias("required"),
+        _grams("key_words").alias("required"),
     )
     resemblance = F.size(F.array_intersect("pairs", "grams")) / F.size("pairs")
     return (
@@ -147,14 +150,33 @@ def scan_licenses(
     )
 
 
-def _has_cue(lowered: Column) -> Column:
-    return F.exists(F.array(lowered), lambda text: reduce(or_, map(text.contains, CUES)))
+def _has_key_words(text: Column, wordings: set[frozenset[str]]) -> Column:
+    """Holds whenever :func:`_words` would give all words of a wording, but splits no text."""
+    least = sorted(sorted(own) for own in wordings if not any(other < own for other in wordings))
+
+    def has_word(spelled: Column, word: str) -> Column:
+        if word.isdigit():
+            return spelled.contains(word)
+        return spelled.contains(word) & spelled.rlike(rf"{word}(?<!\pL{word})(?:v\d|(?!\pL))")
+
+    def has_all(spelled: Column, words: list[str]) -> Column:
+        longest_first = sorted(words, key=len, reverse=True)
+        return reduce(and_, (has_word(spelled, word) for word in longest_first), F.lit(True))
+
+    return F.exists(
+        F.array(_spelled(text)),
+        lambda spelled: reduce(or_, (has_all(spelled, words) for words in least), F.lit(False)),
+    )
+
+
+def _spelled(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
 def _words(text: Column) -> Column:
     """Runs of letters or of digits, in lower case and one spelling, so that GPLv3 is "gpl 3"."""
-    spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(F.regexp_replace(spelled, r"v(?=\d)", " "), F.lit(r"\pL+|\d+"), 0)
+    parted = F.regexp_replace(_spelled(text), r"v(?=\d)", " ")
+    return F.regexp_extract_all(parted, F.lit(r"\pL+|\d+"), 0)
 
 
 def _pairs(words: Column | str) -> Column:

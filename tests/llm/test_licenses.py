@@ -47,6 +47,28 @@ def test_unseen_wordings(spark, model):
     assert dict(zip(UNSEEN, found)) == UNSEEN
 
 
+def test_short_notices_that_only_name_the_licence(spark, model):
+    # These credit lines and sentences are made up for the test.
+    expected = {
+        "Photo: Ann, CC BY-SA 4.0": "CC-BY-SA",
+        "(c) 2021 Ann. CC BY-NC 4.0": "CC-BY-NC",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC",
+        "Map by Ann (CC BY 4.0)": "CC-BY",
+        "Ann teaches at MIT.": "unknown",
+        "Please put Ann in cc by Monday.": "unknown",
+    }
+    found = values(scan_licenses(texts_frame(spark, list(expected)), model), "license")
+    assert dict(zip(expected, found)) == expected
+
+
+def test_own_notices_are_found_by_their_own_key_words(spark):
+    # Both notices are made up for the test.
+    notices = [("tea", "Frei nach der [Teelizenz] verwendbar"), ("owl", "Shared as [Owlware] here")]
+    docs = texts_frame(spark, ["Frei nach der TEELIZENZ verwendbar.", "Shared as owlware.", "Owl"])
+    found = scan_licenses(docs, fit_license_model(spark, notices))
+    assert values(found, "license") == ["tea", "owl", "unknown"]
+
+
 def test_a_finding_needs_both_the_classifier_and_a_notice(spark, model):
     docs = texts_frame(spark, ["Released under the MIT License."])
     other_notices = model._replace(notices=[("MIT", "Some quite different [MIT] wording")])
