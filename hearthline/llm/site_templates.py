@@ -28,6 +28,9 @@ from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize, materialize_result
 
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
+# Templates on this share of a host's pages are so few that each page can be given all of them. The
+# others are joined by hash. The share chooses the physical plan and never changes a text.
+LISTED_SHARE = 0.01
 
 
 class Recurrence(NamedTuple):
@@ -40,37 +43,25 @@ class Recurrence(NamedTuple):
         return (pages >= self.pages) & (pages >= self.share * host_pages)
 
 
+AROUND_ARTICLE = Recurrence(pages=3, share=0.0)
+WITHIN_ARTICLE = Recurrence(pages=5, share=0.9)
+
+
 def site_templates(
     pages: DataFrame,
-    around_article: Recurrence = Recurrence(pages=3, share=0.01),
-    within_article: Recurrence = Recurrence(pages=5, share=0.9),
+    around_article: Recurrence = AROUND_ARTICLE,
+    within_article: Recurrence = WITHIN_ARTICLE,
 ) -> DataFrame:
-    """A stored table of ``host`` and its ``templates``, from pages with ``url`` and ``html``.
+    """A stored table of the templates of pages with ``url`` and ``html``.
 
-    However large a host is, its list is no longer than the mean number of subtrees on its pages
-    divided by the required share.
+    Each has a row of ``host``, the subtree's ``hash`` and its ``share`` of the host's pages. Around
+    the article, three pages suffice by default, however large the host is.
     """
-    # One entry without a hash stands for the page as a whole, and so counts the host's pages.
-    entries = F.array_append("subtrees", F.lit(None))
-    outlines = _outlines(pages.where(_host() != ""))
-    subtrees = outlines.select("host", "content_hash", F.inline(entries))
-    counts = subtrees.groupBy("host", "hash", "is_prose").agg(
-        F.count_distinct("content_hash").alias("pages")
+    return materialize_result(
+        pages.sparkSession,
+        lambda: _recurring(_subtree_hashes(pages), around_article, within_article),
     )
 
-    def recurring() -> DataFrame:
-        least = min(around_article.pages, within_article.pages)
-        repeated = materialize(counts.where(F.col("pages") >= least))
-        hosts = repeated.where(F.isnull("hash")).select("host", F.col("pages").alias("host_pages"))
-        sizes = F.col("pages"), F.col("host_pages")
-        is_template = F.when(F.col("is_prose"), within_article.holds(*sizes)).otherwise(
-            around_article.holds(*sizes)
-        )
-        found = lookup_join(repeated.where(F.isnotnull("hash")), hosts, ["host"]).where(is_template)
-        return found.groupBy("host").agg(F.collect_list("hash").alias("templates"))
-
-    return materialize_result(pages.sparkSession, recurring)
-
 
 def extract_main_text(
     pages: DataFrame, templates: DataFrame | None = None, use_markup: bool = True
@@ -82,9 +73,13 @@ def extract_main_text(
         templates: From :func:`site_templates`; by default those of these same pages.
         use_markup: Whether to drop what the markup sets apart, besides what recurs.
     """
-    templates = site_templates(pages) if templates is None else templates
-    hosts = pages.select(_host().alias("host"))
-    joined = attach_lookup(_outlines(pages, "page_id", "url"), templates, ["host"], probe=hosts)
+    hashes = _subtree_hashes(pages)
+    if templates is None:
+        hashes = materialize(hashes)
+        templates = materialize_result(
+            pages.sparkSession, lambda: _recurring(hashes, AROUND_ARTICLE, WITHIN_ARTICLE)
+        )
+    joined = _outlines_with_templates(pages, hashes, templates)
 
     def blocks_of(subtrees: Column) -> Column:
         ranges = F.transform(subtrees, lambda subtree: F.sequence(subtree.first, subtree.last))
@@ -95,7 +90,7 @@ def extract_main_text(
         kept = F.array_except(F.transform("blocks", lambda _, number: number), dropped)
         return F.array_join(F.transform(kept, lambda number: F.get("blocks", number)), "\n")
 
-    shared = F.array_intersect(F.coalesce("templates", F.array()), "subtrees.hash")
+    shared = F.array_intersect("templates", "subtrees.hash")
     deleted = F.filter("subtrees", lambda subtree: F.array_contains("shared", subtree.hash))
     cleared = (
         joined.withColumn("shared", shared)
@@ -111,6 +106,59 @@ def extract_main_text(
     return cleared.select("page_id", "url", text.alias("text"), blocks.alias("template_blocks"))
 
 
+def _subtree_hashes(pages: DataFrame) -> DataFrame:
+    """The outlines of the pages that have a host, without their text."""
+    entries = F.transform("subtrees", lambda subtree: subtree.dropFields("first", "last"))
+    outlines = _outlines(pages.where(_host() != ""))
+    return outlines.select("host", "source_hash", "content_hash", entries.alias("subtrees"))
+
+
+def _recurring(
+    hashes: DataFrame, around_article: Recurrence, within_article: Recurrence
+) -> DataFrame:
+    # One entry without a hash stands for the page as a whole, and so counts the host's pages.
+    entries = F.array_append("subtrees", F.lit(None))
+    subtrees = hashes.select("host", "content_hash", F.inline(entries))
+    counts = subtrees.groupBy("host", "hash", "is_prose").agg(
+        F.count_distinct("content_hash").alias("pages")
+    )
+    least = min(around_article.pages, within_article.pages)
+    repeated = materialize(counts.where(F.col("pages") >= least))
+    hosts = repeated.where(F.isnull("hash")).select("host", F.col("pages").alias("host_pages"))
+    pages, host_pages = F.col("pages"), F.col("host_pages")
+    is_template = F.when(F.col("is_prose"), within_article.holds(pages, host_pages)).otherwise(
+        around_article.holds(pages, host_pages)
+    )
+    found = lookup_join(repeated.where(F.isnotnull("hash")), hosts, ["host"]).where(is_template)
+    return found.select("host", "hash", (pages / host_pages).alias("share"))
+
+
+def _outlines_with_templates(
+    pages: DataFrame, hashes: DataFrame, templates: DataFrame
+) -> DataFrame:
+    """Each outline with ``templates``, a list that includes all those that its page has.
+
+    No list grows with a host: its common templates are at most the mean number of subtrees on its
+    pages divided by ``LISTED_SHARE``, and of the rare ones a page is given only its own.
+    """
+    is_common = F.col("share") >= LISTED_SHARE
+    common = templates.where(is_common).groupBy("host").agg(F.collect_list("hash").alias("common"))
+    subtrees = hashes.select("host", "source_hash", F.explode("subtrees.hash").alias("hash"))
+    matches = lookup_join(subtrees, templates.where(~is_common), ["host", "hash"], "semi")
+    rare = matches.groupBy("source_hash").agg(F.collect_set("hash").alias("rare"))
+
+    hosts = pages.select(_host().alias("host"))
+    sources = pages.select(_source_hash().alias("source_hash"))
+    joined = _outlines(pages, "page_id", "url")
+    joined = attach_lookup(joined, materialize(rare), ["source_hash"], probe=sources)
+    joined = attach_lookup(joined, materialize(common), ["host"], probe=hosts)
+    return joined.withColumn("templates", F.flatten(F.array_compact(F.array("common", "rare"))))
+
+
+def _source_hash() -> Column:
+    return F.xxhash64(_host(), text_or_empty("html"))
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract(text_or_empty("url"), HOST, 1))
 
@@ -120,5 +168,6 @@ def _outlines(pages: DataFrame, *carried: str) -> DataFrame:
         return pa.array([outline(html) for html in sources.to_pylist()], OUTLINE)
 
     outlines = chunked_udf(outline_pages, OUTLINE)(text_or_empty("html"))
-    parsed = pages.select(*carried, _host().alias("host"), outlines.alias("outline"))
-    return parsed.select(*carried, "host", "outline.*")
+    keys = _host().alias("host"), _source_hash().alias("source_hash")
+    parsed = pages.select(*carried, *keys, outlines.alias("outline"))
+    return parsed.select(*carried, "host", "source_hash", "outline.*")

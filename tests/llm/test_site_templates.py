@@ -44,6 +44,20 @@ def test_recurrence_alone_removes_a_template_that_no_markup_marks(spark, thresho
     assert lone.startswith("Home\nShop\nOffer number 0\n")
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_the_sidebar_of_a_small_section_goes_on_a_large_host(spark, threshold):
+    sidebars = ["Garden hours"] * 3 + ["Only twice"] * 2 + [""] * 395
+    bodies = [
+        f"<div>Welcome</div><div>{sidebar}</div><div><p>{prose(n, 20)}</div>"
+        for n, sidebar in enumerate(sidebars)
+    ]
+    rows = site("big.example", bodies) + site("lone.example", bodies[:1], first_id=400)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        *cleared, lone = texts(spark, rows)
+    assert cleared == ["Only twice\n" * (n in (3, 4)) + prose(n, 20) for n in range(400)]
+    assert lone == f"Welcome\nGarden hours\n{prose(0, 20)}"
+
+
 def test_templates_of_one_crawl_apply_to_later_pages(spark):
     crawl = spark.createDataFrame(site("a.example", [unmarked_page(n) for n in range(8)]), PAGES)
     later = [(1, "http://user@A.EXAMPLE:8080/new?x=//y", unmarked_page(70))]
