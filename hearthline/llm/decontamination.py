@@ -4,8 +4,9 @@ A window is a run of ``window_words`` words of an item, or the whole of a shorte
 word is hit if it lies inside an occurrence of any window. Words are runs of ASCII letters, ASCII
 digits and all non-ASCII characters, and A to Z are lower-cased.
 
-The corpus is never shuffled. The benchmark is sent to it in blocks of a bounded size, one pass for
-each block, and the hits of the passes add up to the same result for any block size.
+The corpus is never shuffled. The benchmark is cut into blocks of a bounded size, and tasks index
+them into the shared folder. The corpus gets one pass for each block, and the hits of the passes add
+up to the same result for any block size.
 
 Null texts have no words, and a document without words is clean. An item without words has no
 window. Items that share an id count as one, and one with a null id makes hits but is not listed.
@@ -15,10 +16,14 @@ Repeated documents each get their result. With an empty benchmark all documents
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
@@ -33,12 +38,15 @@ from hearthline.llm.batches import (
 )
 from hearthline.llm.words import Words
 from hearthline.llm.wu_manber import WuManber
-from hearthline.scratch import materialize
+from hearthline.operators.ordered import running_total
+from hearthline.scratch import materialize, scoped_folder, scratch_scope
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 # The search tables take about twenty times the bytes of a block in every running task.
 BLOCK_BYTES = 8 * 1024**2
+PIECE_BYTES = 16 * 1024
+PIECES = "block long, piece long, content binary"
 
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
 OVERLAP = pa.struct(
@@ -68,11 +76,11 @@ def benchmark_overlap(
     overlap = column(output_col)
     spans = F.array().cast(from_arrow_type(pa.list_(SPAN)))
     item_ids = F.array().cast("array<string>")
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
+    for number, index in enumerate(_indexes(benchmark, window_words, block_bytes)):
         if number:
             # Otherwise one task would run all passes, and hold all blocks at once.
             docs, spans, item_ids = materialize(docs), overlap["spans"], overlap["item_ids"]
-        search = chunked_udf(_BenchmarkIndex(items, window_words).overlap, OVERLAP)
+        search = chunked_udf(index.overlap, OVERLAP)
         found = search(text_or_empty(text_col), spans)
         all_ids = F.array_sort(F.array_union(item_ids, F.array_compact(found["item_ids"])))
         docs = docs.withColumn(output_col, found.withField("item_ids", all_ids))
@@ -93,18 +101,70 @@ def drop_contaminated(
     return marked.where(~F.col(name)["contaminated"]).drop(name)
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str | None, str]]]:
-    """At least one list of (id, text). Only a single item can make a list exceed the bound."""
-    text = text_or_empty("text")
-    items = benchmark.select(F.col("item_id").cast("string"), text, F.octet_length(text))
-    block, size = [], 0
-    for item_id, content, length in items.where(text != "").toLocalIterator():
-        if block and size + length > block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, content))
-        size += length
-    yield block
+def _indexes(
+    benchmark: DataFrame, window_words: int, block_bytes: int
+) -> Iterator[_StoredIndex | _BenchmarkIndex]:
+    """At least one index. They travel with the plan only if Arrow can't open the shared folder."""
+
+    def build(items: pa.Table) -> pa.Table:
+        ids, texts = (items[name].combine_chunks().cast(pa.string()) for name in ("id", "text"))
+        data = cloudpickle.dumps(_BenchmarkIndex(ids, texts, window_words))
+        starts = range(0, len(data), PIECE_BYTES)
+        content = [data[start : start + PIECE_BYTES] for start in starts]
+        block = pa.repeat(items["block"][0], len(starts))
+        return pa.table({"block": block, "piece": list(starts), "content": content})
+
+    spark = benchmark.sparkSession
+    folder = f"{scoped_folder(spark)}/indexes"
+    with scratch_scope(spark):
+        pieces = _blocks(benchmark, block_bytes).groupBy("block").applyInArrow(build, PIECES)
+        pieces.write.partitionBy("block").parquet(folder)
+    stored = spark.read.schema(PIECES).parquet(folder)
+    numbers = sorted(row.block for row in stored.select("block").distinct().collect())
+    if not numbers:
+        yield _BenchmarkIndex(pa.array([], pa.string()), pa.array([], pa.string()), window_words)
+    for number in numbers:
+        if _arrow_opens(folder):
+            yield _StoredIndex(f"{folder}/block={number}")
+        else:
+            yield _assembled(stored.where(F.col("block") == number).toArrow())
+
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> DataFrame:
+    """``id, text, block``. Only a block's last item can make it exceed the bound."""
+    item_id, text = F.col("item_id").cast("string"), text_or_empty("text")
+    items = benchmark.select(item_id.alias("id"), text.alias("text")).where(F.col("text") != "")
+    numbered = materialize(items.withColumn("row", F.monotonically_increasing_id()))
+    size = F.octet_length("text")
+    block = F.floor((F.col("end") - size) / block_bytes)
+    return running_total(numbered, "end", size, ["row"]).select("id", "text", block.alias("block"))
+
+
+def _arrow_opens(folder: str) -> bool:
+    try:
+        files, path = FileSystem.from_uri(folder)
+        return files.get_file_info(path).type == FileType.Directory
+    except (OSError, pa.ArrowException):
+        return False
+
+
+def _assembled(pieces: pa.Table) -> _BenchmarkIndex:
+    return cloudpickle.loads(b"".join(pieces.sort_by("piece")["content"].to_pylist()))
+
+
+class _StoredIndex:
+    """An index in the shared folder, which each task loads when it first needs it."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    @cached_property
+    def index(self) -> _BenchmarkIndex:
+        files, path = FileSystem.from_uri(self.folder)
+        return _assembled(pq.read_table(path, filesystem=files, use_threads=False))
+
+    def overlap(self, texts: pa.Array, earlier_spans: pa.ListArray) -> pa.StructArray:
+        return self.index.overlap(texts, earlier_spans)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -136,9 +196,9 @@ class _WindowSet:
 class _BenchmarkIndex:
     """One block of items. Short items get tables of their own, so as not to shorten all shifts."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window_words: int):
-        self.item_ids = pa.array([item_id for item_id, _ in items], pa.string())
-        words = _words(pa.array([text for _, text in items], pa.string()))
+    def __init__(self, item_ids: pa.Array, texts: pa.Array, window_words: int):
+        self.item_ids = item_ids
+        words = _words(texts)
         self.vocabulary = words.spellings
         lengths = np.minimum(np.diff(words.offsets), window_words)
         self.window_sets = [

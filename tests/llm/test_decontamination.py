@@ -1,11 +1,13 @@
 from __future__ import annotations
 
+import os
 import random
 import re
 
 import numpy as np
 import pytest
 
+from hearthline.llm import decontamination
 from hearthline.llm.decontamination import benchmark_overlap, drop_contaminated
 from hearthline.llm.wu_manber import WuManber
 from tests.llm.corpora import ODD_TEXTS, prose, texts_frame, values, with_clashing_columns
@@ -66,6 +68,27 @@ def test_overlap_matches_brute_force_for_any_block_size(spark, block_bytes):
         assert overlap.contaminated == (0 < n_words <= 20 * len(hit))
 
 
+@pytest.mark.parametrize("relayed", [False, True])
+def test_the_benchmark_is_indexed_in_tasks(spark, monkeypatch, relayed):
+    benchmark = spark.createDataFrame([(1, "one leak"), (2, "another")], BENCHMARK)
+    caller, build = os.getpid(), WuManber.__init__
+
+    def build_in_task(matcher, patterns):
+        if os.getpid() == caller:
+            raise AssertionError("indexed outside a task")
+        build(matcher, patterns)
+
+    monkeypatch.setattr(WuManber, "__init__", build_in_task)
+    if relayed:
+        monkeypatch.setattr(decontamination, "_arrow_opens", lambda _: False)
+    else:
+        for name in ("toLocalIterator", "toArrow"):
+            monkeypatch.setattr(type(benchmark), name, lambda *_: pytest.fail("rows were fetched"))
+    docs = texts_frame(spark, ["One leak, another", "clean"])
+    found = values(benchmark_overlap(docs, benchmark, block_bytes=4), "overlap")
+    assert [overlap.item_ids for overlap in found] == [["1", "2"], []]
+
+
 def test_documents_go_from_exactly_one_hit_word_in_twenty(spark):
     benchmark = spark.createDataFrame([(1, "leak")], BENCHMARK)
     docs = with_clashing_columns(texts_frame(spark, ["leak" + " x" * 19, "leak" + " x" * 20, None]))
