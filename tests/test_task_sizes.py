@@ -5,7 +5,8 @@ import re
 import pytest
 
 from hearthline.operators import sizing
-from hearthline.plans import text_features
+from hearthline.operators.skew import JOIN_TYPES, skew_join
+from hearthline.plans import prices, text_features
 from tests.support import assert_same_rows, configured, plan_of, rows_of
 
 
@@ -37,3 +38,44 @@ def test_documents_are_dealt_out_by_the_terms_they_become(spark, texts_dir, shor
         counts = text_features.message_ngram_counts(spark, texts_dir)
         assert task_counts(counts) == [30]
         assert_same_rows(counts, expected)
+
+
+@pytest.fixture(scope="module")
+def rentals_dir(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("rentals")
+    spark.range(0, 4000, 1, 2).selectExpr(
+        "id * 7 % 41 AS listing_id",
+        "string(date_add(DATE '2024-01-01', int(id % 90))) AS date",
+        "if(id % 3 = 0, 't', 'f') AS available",
+        "concat('$', 50 + id % 9, '.00') AS price",
+    ).write.parquet(f"{folder}/calendar.parquet")
+    texts = (
+        "host_is_superhost", "property_type", "room_type", "cancellation_policy",
+        "neighbourhood_cleansed",
+    )
+    levels = (f"string(id % 3) AS {name}" for name in texts)
+    listings = spark.range(40).selectExpr("id", "id % 5 accommodates", "1D bedrooms", *levels)
+    listings.write.parquet(f"{folder}/listings.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("how", "match_nulls"), [*((how, True) for how in JOIN_TYPES), ("full", False), ("anti", False)]
+)
+def test_long_joins_get_more_tasks_and_shuffle_once(spark, short_tasks, how, match_nulls):
+    left = spark.range(4000).selectExpr("if(id % 2 = 0, 7, nullif(id % 97, 1)) AS key", "id AS a")
+    right = spark.range(200).selectExpr("int(nullif(id % 110, 3)) AS key", "id AS b")
+    expected = rows_of(skew_join(left, right, ["key"], how, match_nulls, skewed="neither"))
+    with short_tasks:
+        joined = skew_join(left, right, ["key"], how, match_nulls, skewed="left")
+        assert min(task_counts(joined)) > 4
+        assert plan_of(joined).count("Exchange") == 2
+        assert_same_rows(joined, expected)
+
+
+def test_custom_aggregates_join_in_short_tasks(spark, rentals_dir, short_tasks):
+    expected = rows_of(prices.custom_aggregate_table(spark, rentals_dir))
+    with short_tasks:
+        table = prices.custom_aggregate_table(spark, rentals_dir)
+        assert min(task_counts(table)) > 4
+        assert_same_rows(table, expected)
