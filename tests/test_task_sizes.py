@@ -79,3 +79,11 @@ def test_custom_aggregates_join_in_short_tasks(spark, rentals_dir, short_tasks):
         table = prices.custom_aggregate_table(spark, rentals_dir)
         assert min(task_counts(table)) > 4
         assert_same_rows(table, expected)
+
+
+def test_priced_days_join_in_short_tasks(spark, rentals_dir, short_tasks):
+    expected = rows_of(prices.priced_days(spark, rentals_dir))
+    with short_tasks:
+        days = prices.priced_days(spark, rentals_dir)
+        assert min(task_counts(days)) > 4
+        assert_same_rows(days, expected)
