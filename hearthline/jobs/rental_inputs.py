@@ -14,6 +14,7 @@ from hearthline.concurrency import map_concurrently
 from hearthline.functions.columns import columns, presence_mark
 from hearthline.operators.profile import missing_profile
 from hearthline.operators.rows import stack
+from hearthline.operators.sizing import in_bounded_tasks
 from hearthline.rentals.cleaning import listing_days, prune_listings
 from hearthline.rentals.market import CALENDAR_COLUMNS, Market, typed_calendar, typed_listings
 from hearthline.rentals.quality import joined_missing_profile, require_money
@@ -70,7 +71,9 @@ class RentalInputs:
             typed = materialize(typed_calendar(raw.withColumn("_had", had)))
             coarse = {"date": F.trunc("date", "month"), "_priced": F.isnotnull("price")}
             by = ["listing_id", "available", "_had", *coarse]
-            return [typed.drop("_had"), materialize(fold(typed.withColumns(coarse), by, ["price"]))]
+            # Unless the files are in order, folding before the shuffle only makes the rows wider.
+            months = in_bounded_tasks(typed.withColumns(coarse), ["listing_id", "date"], typed)
+            return [typed.drop("_had"), materialize(fold(months, by, ["price"]))]
 
         def listings() -> list[DataFrame]:
             return [materialize(read("listing", listings_csv, schemas.LISTINGS, ["id"]))]

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from hearthline.jobs.rental_inputs import RentalInputs
 from hearthline.operators import sizing
 from hearthline.operators.skew import JOIN_TYPES, skew_join
 from hearthline.plans import prices, text_features
+from hearthline.sources.csv_files import write_csv
+from hearthline.sources.datasets import load
+from hearthline.stats.moments import WEIGHT
 from tests.support import assert_same_rows, configured, plan_of, rows_of
 
 
@@ -87,3 +91,13 @@ def test_priced_days_join_in_short_tasks(spark, rentals_dir, short_tasks):
         days = prices.priced_days(spark, rentals_dir)
         assert min(task_counts(days)) > 4
         assert_same_rows(days, expected)
+
+
+def test_a_long_calendar_is_folded_in_short_tasks(spark, rentals_dir, short_tasks, tmp_path):
+    for name in ("calendar", "listings"):
+        write_csv(load(spark, rentals_dir, name), f"{tmp_path}/{name}")
+    with short_tasks:
+        monthly = RentalInputs.read(spark, f"{tmp_path}/calendar", f"{tmp_path}/listings").monthly
+    assert len(monthly.inputFiles()) == 8
+    weights = [row[0] for row in rows_of(monthly.select(WEIGHT))]
+    assert (len(weights), sum(weights)) == (41 * 3 * 2, 4000)
