@@ -8,7 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.functions.columns import columns
 from hearthline.operators.rows import latest_per_key
+from hearthline.operators.sizing import bounded_tasks
 from hearthline.operators.skew import lookup_join
 from hearthline.scratch import materialize
 from hearthline.sources.keyed_table import KeyedTable
@@ -42,10 +44,16 @@ class ChangeFeed:
     def store(self, table: KeyedTable, rows: DataFrame, changes: DataFrame) -> None:
         """Start the table afresh from the distinct rows, all with the outcome ``kept``.
 
-        ``changes`` only lends its types to the version columns, which start out null.
+        ``changes`` only lends its types to the version columns, which start out null. A long table
+        is stored in key order, in which it and every later shuffle of it compress far better.
         """
         versions = {name: F.lit(None).cast(changes.schema[name].dataType) for name in self.version}
-        table.replace(rows.distinct().withColumns({**versions, "outcome": F.lit("kept")}))
+        if tasks := bounded_tasks(rows):
+            order = columns(dict.fromkeys([*self.keys, *rows.columns]))
+            distinct = rows.repartitionByRange(tasks, *order).distinct().sortWithinPartitions(order)
+        else:
+            distinct = rows.distinct()
+        table.replace(distinct.withColumns({**versions, "outcome": F.lit("kept")}))
 
     def merge(self, table: KeyedTable, changes: DataFrame) -> None:
         """Upsert the winners, as ``updated`` or ``inserted``, writing no other rows.

@@ -2,12 +2,14 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from hearthline.jobs.rental_inputs import RentalInputs
 from hearthline.operators import sizing
 from hearthline.operators.skew import JOIN_TYPES, skew_join
 from hearthline.plans import prices, text_features
+from hearthline.rentals.upkeep import CALENDAR_FEED
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.datasets import load
 from hearthline.stats.moments import WEIGHT
@@ -101,3 +103,14 @@ def test_a_long_calendar_is_folded_in_short_tasks(spark, rentals_dir, short_task
     assert len(monthly.inputFiles()) == 8
     weights = [row[0] for row in rows_of(monthly.select(WEIGHT))]
     assert (len(weights), sum(weights)) == (41 * 3 * 2, 4000)
+
+
+def test_a_long_table_is_stored_in_key_order(spark, rentals_dir, short_tasks, tmp_path):
+    calendar, table = load(spark, rentals_dir, "calendar"), CALENDAR_FEED.open(spark, str(tmp_path))
+    changes = spark.range(0).selectExpr("now() AS changed_at", "id AS update_id")
+    with short_tasks:
+        CALENDAR_FEED.store(table, calendar, changes)
+    files = sorted(tmp_path.glob("*/part-*"))
+    stored = [row[:4] for file in files for row in rows_of(pq.read_table(file))]
+    assert len(files) == 8
+    assert stored == sorted(set(rows_of(calendar)))
