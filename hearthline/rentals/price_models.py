@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hearthline.operators.columns import numeric_columns, require_columns
 from hearthline.operators.indicators import Level, with_indicators
 from hearthline.operators.rows import count_copies
+from hearthline.operators.sizing import in_bounded_tasks
 from hearthline.rentals.fields import (
     DAY_NUMBERS,
     LISTING_CATEGORIES,
@@ -134,7 +135,8 @@ def counted_days(market: Market, predictors: Sequence[Predictor]) -> DataFrame:
     of_day = [name for name in days.columns if name in (*DAY_ORDER, *sources)]
     of_listing = [name for name in sources if name not in (*of_day, "id")]
     require_columns(market.listings, of_listing, source="the listings")
-    return market.look_up(count_copies(days.select(of_day), WEIGHT), *of_listing)
+    rows = in_bounded_tasks(days.select(of_day), DAY_ORDER, bound=market.calendar)
+    return market.look_up(count_copies(rows, WEIGHT), *of_listing)
 
 
 def diagnostics(

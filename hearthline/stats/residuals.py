@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.functions.columns import columns
+from hearthline.operators.sizing import bounded_tasks
 from hearthline.stats.moments import weight_of
 
 # The skewness test is undefined for fewer residuals.
@@ -29,11 +30,11 @@ def residual_diagnostics(df: DataFrame, residual: Column, order: Sequence[str])
     task reduces its range to a single row, and only those rows are put in line to add the jumps
     from one range to the next.
     """
-    keys = columns(order)
+    keys, tasks = columns(order), bounded_tasks(df)
+    rows = df.select(*keys, residual.alias("_residual"), weight_of(df).alias("_copies"))
+    ranges = rows.repartitionByRange(tasks, *keys) if tasks else rows.repartitionByRange(*keys)
     slices = (
-        df.select(*keys, residual.alias("_residual"), weight_of(df).alias("_copies"))
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(keys)
+        ranges.sortWithinPartitions(keys)
         .select(F.spark_partition_id(), F.coalesce("_residual", F.lit(0.0)), "_copies")
         .toDF("slice", "residual", "copies")
         .mapInArrow(_summarise_slice, SLICE_SUMMARY)

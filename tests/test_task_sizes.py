@@ -9,10 +9,13 @@ from hearthline.jobs.rental_inputs import RentalInputs
 from hearthline.operators import sizing
 from hearthline.operators.skew import JOIN_TYPES, skew_join
 from hearthline.plans import prices, text_features
+from hearthline.rentals.market import Market
+from hearthline.rentals.price_models import DAY_ORDER, counted_days
 from hearthline.rentals.upkeep import CALENDAR_FEED
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.datasets import load
 from hearthline.stats.moments import WEIGHT
+from hearthline.stats.residuals import residual_diagnostics
 from tests.support import assert_same_rows, configured, plan_of, rows_of
 
 
@@ -114,3 +117,17 @@ def test_a_long_table_is_stored_in_key_order(spark, rentals_dir, short_tasks, tm
     stored = [row[:4] for file in files for row in rows_of(pq.read_table(file))]
     assert len(files) == 8
     assert stored == sorted(set(rows_of(calendar)))
+
+
+def test_days_are_counted_and_their_residuals_sorted_in_short_tasks(
+    spark, rentals_dir, short_tasks
+):
+    def checks():
+        days = counted_days(Market.load(spark, rentals_dir), ["accommodates"])
+        return residual_diagnostics(days, days["price"] - 54, DAY_ORDER)
+
+    expected = rows_of(checks())
+    with short_tasks:
+        sliced = checks()
+        assert len(task_counts(sliced)) == 4 and min(task_counts(sliced)) > 4
+        assert_same_rows(sliced, expected)
