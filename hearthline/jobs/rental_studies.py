@@ -13,6 +13,7 @@ from hearthline.jobs.rental_inputs import RentalInputs
 from hearthline.operators.columns import require_columns
 from hearthline.operators.indicators import collect_levels, describe_levels, with_indicators
 from hearthline.operators.rows import recode_values
+from hearthline.operators.sizing import in_bounded_tasks
 from hearthline.rentals import hosts, popularity, price_models, prices
 from hearthline.rentals.fields import DAY_CATEGORIES, FLAG_WORDS, LISTING_CATEGORIES
 from hearthline.rentals.hosts import HOST_FLAG
@@ -158,7 +159,9 @@ REPORT_TABLES: Tables = {
     "ratio_by_policy": lambda s: popularity.mean_ratios(s.bookings, "cancellation_policy"),
     "minimum_stay_points": lambda s: popularity.minimum_stay_points(s.bookings),
     "minimum_stay_profile": lambda s: popularity.minimum_stay_profile(s.bookings),
-    "daily_property_types": lambda s: prices.daily_type_profile(s.priced_days),
+    "daily_property_types": lambda s: prices.daily_type_profile(
+        in_bounded_tasks(s.priced_days, ["listing_id", "date"])
+    ),
     "daily_price_by_room_type": lambda s: prices.daily_room_prices(s.priced_days),
 }
 

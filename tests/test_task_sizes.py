@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthline.jobs.rental_inputs import RentalInputs
+from hearthline.jobs.rental_studies import REPORT_TABLES
 from hearthline.operators import sizing
 from hearthline.operators.skew import JOIN_TYPES, skew_join
 from hearthline.plans import prices, text_features
@@ -131,3 +132,14 @@ def test_days_are_counted_and_their_residuals_sorted_in_short_tasks(
         sliced = checks()
         assert len(task_counts(sliced)) == 4 and min(task_counts(sliced)) > 4
         assert_same_rows(sliced, expected)
+
+
+def test_the_report_counts_daily_listings_in_short_tasks(spark, rentals_dir, short_tasks):
+    class Study:
+        priced_days = Market.load(spark, rentals_dir).priced_days("property_type")
+
+    expected = rows_of(REPORT_TABLES["daily_property_types"](Study))
+    with short_tasks:
+        daily = REPORT_TABLES["daily_property_types"](Study)
+        assert task_counts(daily) == [8]
+        assert_same_rows(daily, expected)
