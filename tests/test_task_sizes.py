@@ -143,3 +143,11 @@ def test_the_report_counts_daily_listings_in_short_tasks(spark, rentals_dir, sho
         daily = REPORT_TABLES["daily_property_types"](Study)
         assert task_counts(daily) == [8]
         assert_same_rows(daily, expected)
+
+
+def test_weights_are_scaled_in_short_tasks(spark, texts_dir, short_tasks):
+    expected = rows_of(text_features.message_tfidf(spark, texts_dir))
+    with short_tasks:
+        weights = text_features.message_tfidf(spark, texts_dir)
+        assert re.search(r"Exchange.*", plan_of(weights))[0].count(", 3), REPARTITION_BY_NUM") == 1
+        assert_same_rows(weights, expected)
