@@ -151,3 +151,12 @@ def test_weights_are_scaled_in_short_tasks(spark, texts_dir, short_tasks):
         weights = text_features.message_tfidf(spark, texts_dir)
         assert re.search(r"Exchange.*", plan_of(weights))[0].count(", 3), REPARTITION_BY_NUM") == 1
         assert_same_rows(weights, expected)
+
+
+def test_approximate_quartiles_join_in_short_tasks(spark, rentals_dir, short_tasks):
+    exact = "room_type", "n", "min_price", "max_price"
+    expected = rows_of(prices.approx_price_quartiles(spark, rentals_dir).select(*exact))
+    with short_tasks:
+        quartiles = prices.approx_price_quartiles(spark, rentals_dir)
+        assert min(task_counts(quartiles)) > 4
+        assert_same_rows(quartiles.select(*exact), expected)
