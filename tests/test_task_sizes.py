@@ -8,6 +8,7 @@ import pytest
 from hearthline.jobs.rental_inputs import RentalInputs
 from hearthline.jobs.rental_studies import REPORT_TABLES
 from hearthline.operators import sizing
+from hearthline.operators.joins import prune_and_merge
 from hearthline.operators.skew import JOIN_TYPES, skew_join
 from hearthline.plans import prices, text_features
 from hearthline.rentals.market import Market
@@ -160,3 +161,12 @@ def test_approximate_quartiles_join_in_short_tasks(spark, rentals_dir, short_tas
         quartiles = prices.approx_price_quartiles(spark, rentals_dir)
         assert min(task_counts(quartiles)) > 4
         assert_same_rows(quartiles.select(*exact), expected)
+
+
+def test_pruned_tables_are_sorted_by_one_number_for_their_join(spark, rentals_dir, short_tasks):
+    tables = [load(spark, rentals_dir, name) for name in ("calendar", "listings")]
+    expected = rows_of(prune_and_merge(*tables, {"listing_id": "id"}))
+    with short_tasks:
+        joined = prune_and_merge(*tables, {"listing_id": "id"})
+        assert re.search(r"Sort \[_left_route#\d+L ASC NULLS FIRST\]", plan_of(joined))
+        assert_same_rows(joined, expected)
