@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hearthline.jobs.rental_inputs import RentalInputs
 from hearthline.jobs.rental_studies import REPORT_TABLES
@@ -170,3 +171,20 @@ def test_pruned_tables_are_sorted_by_one_number_for_their_join(spark, rentals_di
         joined = prune_and_merge(*tables, {"listing_id": "id"})
         assert re.search(r"Sort \[_left_route#\d+L ASC NULLS FIRST\]", plan_of(joined))
         assert_same_rows(joined, expected)
+
+
+def longest_task_of_priced_days(spark, monkeypatch, listings: int) -> int:
+    """The most of 200,000 days, shared by so many listings, in a task that is meant for 4,000."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4000)
+    calendar = spark.range(0, 200_000, 1, 2).selectExpr(
+        f"id % {listings} AS listing_id", "'2024-01-01' date", "'t' available", "string(id) price"
+    )
+    days = Market.from_raw(calendar, spark.range(listings)).priced_days()
+    sizes = [size for _, size in days.select(F.spark_partition_id()).groupBy(1).count().collect()]
+    assert sum(sizes) == 200_000
+    return max(sizes)
+
+
+def test_a_listing_that_fills_many_tasks_is_spread_over_as_many(spark, short_tasks, monkeypatch):
+    with short_tasks:
+        assert longest_task_of_priced_days(spark, monkeypatch, listings=1) < 16_000
