@@ -188,3 +188,8 @@ def longest_task_of_priced_days(spark, monkeypatch, listings: int) -> int:
 def test_a_listing_that_fills_many_tasks_is_spread_over_as_many(spark, short_tasks, monkeypatch):
     with short_tasks:
         assert longest_task_of_priced_days(spark, monkeypatch, listings=1) < 16_000
+
+
+def test_listings_that_outgrow_a_task_are_spread_however_many(spark, short_tasks, monkeypatch):
+    with short_tasks:
+        assert longest_task_of_priced_days(spark, monkeypatch, listings=8) < 16_000
