@@ -173,6 +173,19 @@ def test_pruned_tables_are_sorted_by_one_number_for_their_join(spark, rentals_di
         assert_same_rows(joined, expected)
 
 
+def test_a_long_table_reaches_its_join_without_a_generator_or_a_shuffled_hash(spark, short_tasks):
+    days = spark.range(6000).selectExpr("if(id % 2 = 0, 7, nullif(id, 1)) listing_id", "id day")
+    listings = spark.range(60).selectExpr("nullif(id, 3) AS id", "string(id) AS name")
+    expected = rows_of(days.join(listings, days.listing_id.eqNullSafe(listings.id), "left"))
+    with short_tasks:
+        joined = prune_and_merge(days, listings, {"listing_id": "id"})
+        _, left, right = plan_of(joined).split("Exchange")
+        shuffled = left.split("Range")[0]
+        assert "_salt" in shuffled and "Generate" in right
+        assert "Generate" not in shuffled and "AS _left_route" not in shuffled
+        assert_same_rows(joined, expected)
+
+
 def longest_task_of_priced_days(spark, monkeypatch, listings: int) -> int:
     """The most of 200,000 days, shared by so many listings, in a task that is meant for 4,000."""
     monkeypatch.setattr(sizing, "ROWS_PER_TASK", 4000)
